@@ -25,7 +25,7 @@ def format_amount(c) -> Column:
 
 def format_percent(c, null_text: str = "N/A") -> Column:
     """Ratio times 100 with one decimal and '%', e.g. 0.347 -> '34.7%'."""
-    text = F.format_number(_col(c).cast("double") * 100, "0.0")
+    text = F.call_function("format_number", _col(c).cast("double") * 100, F.lit("0.0"))
     return F.coalesce(F.concat(text, F.lit("%")), F.lit(null_text))
 
 
