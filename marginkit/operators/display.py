@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marginkit.functions import format_amount, format_percent, format_rate, month_label
 from marginkit.operators.coverage import FULL_COVERAGE
+from marginkit.operators.sqlparts import LINES_CTE, summary_sql
 from marginkit.plans.ranking import rank_globally
 
 SUMMARY_ORDER = ["brand", "product", "customer", "item"]
@@ -80,6 +81,10 @@ def run_headline(run: DataFrame, brand_totals: DataFrame) -> DataFrame:
                     rates.alias("rates_text")))
 
 
+# File order of delivery lines, then the remaining columns as tie-breakers.
+ROW_ORDER = ["exported_at", "delivery_no", "line_no", "delivery_ts", "buyer", "brand", "item_code",
+             "description", "qty", "sales"]
+
 ROW_DATA_COLUMNS = ["row_rank", "delivery_no", "line_no", "delivery_ts", "buyer", "brand", "item_code",
                     "description", "qty", "sales", "unit_cost", "cost_amount", "margin", "margin_pct"]
 
@@ -88,8 +93,101 @@ def row_data_display(lines: DataFrame) -> DataFrame:
     """The line sheet of one report, numbered in delivery-file order.
 
     ``lines`` should already be limited to one period and currency.  The
-    numbering is a distributed sort, not a single-task window.
+    numbering is a distributed sort, not a single-task window.  Lines that
+    share the file-order keys are further ordered by their other columns, so
+    the numbering is reproducible; identical copies are interchangeable.
     """
-    ranked = rank_globally(lines, [F.col("exported_at").asc(), F.col("delivery_no").asc(),
-                                   F.col("line_no").asc()], as_long=True)
+    order = [F.col(c).asc() for c in ROW_ORDER]
+    ranked = rank_globally(lines, order, as_long=True)
     return ranked.select(*ROW_DATA_COLUMNS)
+
+
+def _amount_sql(x: str) -> str:
+    return f"coalesce(format('{{:,}}', CAST(round_even({x}, 0) AS BIGINT)), '')"
+
+
+def _pct_sql(x: str) -> str:
+    return f"coalesce(format('{{:.1f}}%', {x} * 100), 'N/A')"
+
+
+def _rate_sql(x: str) -> str:
+    return f"format('{{:,}}', CAST(round_even({x}, 0) AS BIGINT))"
+
+
+_SUMMARIES_SQL = ",".join([
+    summary_sql([("key1", "buyer")], False, "margin", tag="_cu"),
+    summary_sql([("key1", "type3"), ("key2", "type2")], True, "margin", tag="_pr"),
+    summary_sql([("key1", "description")], True, "margin", tag="_it"),
+    summary_sql([("key1", "brand")], False, "sales", tag="_br"),
+]) + """,
+stacked AS (
+  SELECT 'customer' AS summary, period, currency, key1, CAST(NULL AS VARCHAR) AS key2, is_total, row_rank,
+         CAST(NULL AS DOUBLE) AS qty, sales, margin, margin_pct, coverage, sales_ratio, margin_ratio FROM summ_cu
+  UNION ALL SELECT 'product', period, currency, key1, key2, is_total, row_rank, qty, sales, margin, margin_pct,
+         coverage, sales_ratio, margin_ratio FROM summ_pr
+  UNION ALL SELECT 'item', period, currency, key1, NULL, is_total, row_rank, qty, sales, margin, margin_pct,
+         coverage, sales_ratio, margin_ratio FROM summ_it
+  UNION ALL SELECT 'brand', period, currency, key1, NULL, is_total, row_rank, NULL, sales, margin, margin_pct,
+         coverage, sales_ratio, margin_ratio FROM summ_br),
+pc AS (
+  SELECT period, currency, CASE WHEN s = 0 THEN 1.0 ELSE c / s END < 0.9999 AS show_coverage
+  FROM (SELECT period, currency, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS s,
+               CAST(coalesce(sum(costed_amount), 0) AS DOUBLE) AS c FROM line_margins GROUP BY 1, 2))"""
+
+SUMMARY_DISPLAY_SQL = "WITH " + LINES_CTE + "," + _SUMMARIES_SQL + f"""
+SELECT summary, period, currency, row_rank,
+       CASE WHEN is_total THEN 'TOTAL' ELSE key1 END AS key1,
+       CASE WHEN summary <> 'product' THEN NULL WHEN is_total THEN 'ALL' ELSE key2 END AS key2,
+       CASE WHEN summary IN ('product', 'item') THEN {_amount_sql('qty')} END AS qty_text,
+       {_amount_sql('sales')} AS sales_text, {_amount_sql('margin')} AS margin_text,
+       {_pct_sql('margin_pct')} AS margin_pct_text,
+       CASE WHEN show_coverage THEN {_pct_sql('coverage')} END AS coverage_text,
+       {_pct_sql('sales_ratio')} AS sales_ratio_text, {_pct_sql('margin_ratio')} AS margin_ratio_text
+FROM stacked LEFT JOIN pc USING (period, currency)"""
+
+_RUN_SQL = """,
+per AS (SELECT period, currency, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS sales,
+               coalesce(sum(margin), 0) AS margin, CAST(coalesce(sum(costed_amount), 0) AS DOUBLE) AS costed
+        FROM line_margins GROUP BY 1, 2),
+pi AS (SELECT period,
+          CAST(coalesce(sum(CASE WHEN currency = 'IDR' THEN amount END), 0) AS DOUBLE) AS s_idr,
+          CAST(coalesce(sum(CASE WHEN currency = 'USD' THEN amount END), 0) AS DOUBLE) AS s_usd,
+          coalesce(sum(CASE WHEN currency = 'IDR' THEN cost_amount END), 0) AS c_idr,
+          coalesce(sum(CASE WHEN currency = 'USD' THEN cost_amount END), 0) AS c_usd,
+          CAST(coalesce(sum(CASE WHEN currency = 'IDR' AND cost_amount IS NOT NULL THEN amount END), 0) AS DOUBLE)
+            AS k_idr
+       FROM line_margins GROUP BY 1),
+run AS (
+  SELECT per.period, currency, sales, CASE WHEN costed <> 0 THEN margin / costed END AS margin_pct,
+         CASE WHEN s_idr = 0 THEN 1.0 ELSE k_idr / s_idr END AS month_coverage,
+         CASE WHEN s_usd <> 0 THEN s_idr / s_usd END AS sales_rate,
+         CASE WHEN c_usd <> 0 THEN c_idr / c_usd END AS cost_rate
+  FROM per JOIN pi USING (period))"""
+
+REPORT_TITLES_SQL = "WITH " + LINES_CTE + _RUN_SQL + f"""
+SELECT period, currency,
+       'sales analysis report ' || period || CASE WHEN currency = 'USD' THEN ' USD' ELSE '' END AS report_name,
+       'SALES ANALYSIS for ' || strftime(strptime(period || '-01', '%Y-%m-%d'), '%b') || ' ' || substr(period, 1, 4)
+         || ' (' || currency || ')' AS title,
+       strftime(current_date, '%b-%d, %Y') AS run_date_text,
+       CASE WHEN sales_rate <> 0 THEN 'FX Sales (delivery) : ' || {_rate_sql('sales_rate')} || ' IDR/USD' END
+         AS fx_sales_caption,
+       CASE WHEN cost_rate <> 0 THEN 'FX Cost (inventory) : ' || {_rate_sql('cost_rate')} || ' IDR/USD' END
+         AS fx_cost_caption,
+       CASE WHEN month_coverage < 0.9999 THEN round_even(month_coverage * 100, 1) END AS warning_pct
+FROM run"""
+
+RUN_HEADLINE_SQL = "WITH " + LINES_CTE + _RUN_SQL + f"""
+SELECT period, currency, {_amount_sql('sales')} AS sales_text, {_pct_sql('margin_pct')} AS margin_pct_text,
+       {_pct_sql('month_coverage')} AS coverage_text,
+       coalesce({_rate_sql('sales_rate')}, 'N/A') || ' / ' || coalesce({_rate_sql('cost_rate')}, 'N/A') AS rates_text
+FROM run"""
+
+ROW_DATA_DISPLAY_SQL = "WITH " + LINES_CTE + """
+SELECT row_number() OVER (ORDER BY exported_at, delivery_no, line_no, delivery_ts NULLS FIRST, buyer NULLS FIRST,
+         brand NULLS FIRST, item_code NULLS FIRST, description NULLS FIRST, qty NULLS FIRST, sales NULLS FIRST)
+         AS row_rank,
+       delivery_no, line_no, delivery_ts, buyer, brand, item_code, description, qty, sales, unit_cost,
+       cost_amount, margin, margin_pct
+FROM line_margins
+WHERE currency = 'IDR' AND period = (SELECT max(strftime(delivery_ts, '%Y-%m')) FROM deliveries)"""
