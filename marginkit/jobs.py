@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marginkit.operators import audits, costing, coverage, display, fx, margins, summaries
 from marginkit.plans import reports
+from marginkit.sources import ingest, workbooks
 from marginkit.sources.tables import Inputs
 
 
@@ -266,3 +267,41 @@ def late_line_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.export_file_totals(Inputs(spark, data_dir).deliveries)
+
+
+# Ingestion and workbook rows ----------------------------------------------
+
+def delivery_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.delivery_export_ingest(Inputs(spark, data_dir).deliveries)
+
+
+def ledger_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ledger_snapshot_ingest(Inputs(spark, data_dir).ledger)
+
+
+def cost_override_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.cost_override_ingest(Inputs(spark, data_dir).overrides)
+
+
+def ap_invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ap_invoice_ingest(Inputs(spark, data_dir).invoices)
+
+
+def workbook_sheet_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.sheet_choice(Inputs(spark, data_dir).sheet_rows)
+
+
+def workbook_header_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.header_map(Inputs(spark, data_dir).sheet_rows)
+
+
+def workbook_sales_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.sales_scan(Inputs(spark, data_dir).sheet_rows).select(*workbooks.SALES_SCAN_COLUMNS)
+
+
+def workbook_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.date_rejects(workbooks.sales_scan(Inputs(spark, data_dir).sheet_rows))
+
+
+def workbook_ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.ledger_scan(Inputs(spark, data_dir).sheet_rows)
