@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from marginkit.operators import audits, costing, coverage, display, fx, margins, summaries
 from marginkit.plans import reports
+from marginkit.session import new_work_dir
 from marginkit.sources import ingest, workbooks
+from marginkit.streaming import cost_upsert, deliveries as delivery_streams
 from marginkit.sources.tables import Inputs
 
 
@@ -305,3 +307,42 @@ def workbook_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.ledger_scan(Inputs(spark, data_dir).sheet_rows)
+
+
+# Streams ----------------------------------------------------------------------
+# Each run streams the folder's table from the start into a fresh folder under
+# the session's checkpoint folder and returns what it published.
+
+def _delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder, glob = delivery_streams.table_stream_source(data_dir, "deliveries")
+    return delivery_streams.delivery_stream(spark, folder, glob)
+
+
+def delivery_stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "monthly-totals")
+    delivery_streams.run_monthly_totals(_delivery_stream(spark, data_dir), _cost(Inputs(spark, data_dir)),
+                                        f"{work}/out", f"{work}/checkpoint")
+    return delivery_streams.read_monthly_totals(spark, f"{work}/out")
+
+
+def brand_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "brand-summary")
+    delivery_streams.run_brand_summary(_delivery_stream(spark, data_dir), _cost(Inputs(spark, data_dir)),
+                                       f"{work}/out", f"{work}/checkpoint")
+    return delivery_streams.read_brand_summary(spark, f"{work}/out")
+
+
+def uncovered_stream_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "uncovered-watch")
+    delivery_streams.run_uncovered_watch(_delivery_stream(spark, data_dir), _cost(Inputs(spark, data_dir)),
+                                         f"{work}/out", f"{work}/checkpoint")
+    return delivery_streams.read_uncovered_watch(spark, f"{work}/out")
+
+
+def cost_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "cost-upsert")
+    folder, glob = delivery_streams.table_stream_source(data_dir, "stock_ledger")
+    stream = cost_upsert.ledger_stream(spark, folder, glob)
+    cost_upsert.run_cost_table_upsert(spark, stream, Inputs(spark, data_dir).overrides, f"{work}/out",
+                                      f"{work}/checkpoint")
+    return cost_upsert.read_cost_table(spark, f"{work}/out")
