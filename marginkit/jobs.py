@@ -101,6 +101,11 @@ def active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.active_periods(Inputs(spark, data_dir).deliveries)
 
 
+def period_matched_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    inp = Inputs(spark, data_dir)
+    return margins.period_matched_cost(inp.deliveries, inp.ledger, inp.overrides)
+
+
 def margin_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.margin_by_customer(_lines(Inputs(spark, data_dir)))
 

@@ -32,24 +32,43 @@ WATERFALL_STEPS = [
 ]
 
 
+# Names of cost sources; aggregations carry the position in this list (a small
+# integer keeps them on hash aggregation) and name it at the end.
+COST_SOURCES = ["unit", "ending", "beginning", "receipt", "landed", "override"]
+
+
+def source_name(code) -> Column:
+    """Name of a cost-source code; null stays null."""
+    code = F.col(code) if isinstance(code, str) else code
+    return F.element_at(F.array(*[F.lit(n) for n in COST_SOURCES]), code + 1)
+
+
+def source_code(name: str) -> Column:
+    return F.lit(COST_SOURCES.index(name))
+
+
 def waterfall_columns() -> tuple[Column, Column]:
-    """(cost, cost_source) of a ledger row by the fallback order."""
+    """(cost, cost source code) of a ledger row by the fallback order."""
     unit = parse_double("unit_cost")
     candidates = [("unit", F.when(unit > 0, unit))]
     for name, amount, qty in WATERFALL_STEPS:
         candidates.append((name, guarded_ratio(parse_double(amount), parse_double(qty))))
     cost = F.coalesce(*[c for _, c in candidates])
-    source = None
+    code = None
     for name, c in candidates:
-        source = F.when(c.isNotNull(), F.lit(name)) if source is None else source.when(c.isNotNull(), F.lit(name))
-    return cost, source
+        code = F.when(c.isNotNull(), source_code(name)) if code is None else code.when(c.isNotNull(), source_code(name))
+    return cost, code
+
+
+def _waterfall_coded(ledger: DataFrame) -> DataFrame:
+    cost, code = waterfall_columns()
+    return ledger.select("row_no", "snapshot", "currency", "item_code", cost.alias("cost"), code.alias("source_no"))
 
 
 def cost_waterfall(ledger: DataFrame) -> DataFrame:
     """Every ledger row with its first usable unit cost and the step that gave it."""
-    cost, source = waterfall_columns()
-    return ledger.select("row_no", "snapshot", "currency", "item_code",
-                         cost.alias("cost"), source.alias("cost_source"))
+    return _waterfall_coded(ledger).select("row_no", "snapshot", "currency", "item_code", "cost",
+                                           source_name("source_no").alias("cost_source"))
 
 
 def select_snapshot(ledger: DataFrame, snapshot: str | None = None) -> DataFrame:
@@ -67,16 +86,17 @@ def cost_keep_last(ledger: DataFrame) -> DataFrame:
     code, valid or not.  One keyed aggregation; ``max_by`` ignores rows whose
     ordering value is null, which is how invalid rows are left out.
     """
-    w = cost_waterfall(ledger).where(F.col("item_code").isNotNull())
+    w = _waterfall_coded(ledger).where(F.col("item_code").isNotNull())
     valid_row = F.when(F.col("cost").isNotNull(), F.col("row_no"))
     agg = w.groupBy("snapshot", "currency", "item_code").agg(
-        F.max_by(F.struct("cost", "cost_source"), valid_row).alias("kept"),
+        F.max_by("cost", valid_row).alias("cost"),
+        F.max_by("source_no", valid_row).alias("source_no"),
         F.max(valid_row).alias("row_no"),
         F.count(F.lit(1)).alias("rows_seen"),
     )
     return agg.where(F.col("row_no").isNotNull()).select(
-        "snapshot", "currency", "item_code", F.col("kept.cost").alias("cost"),
-        F.col("kept.cost_source").alias("cost_source"), "row_no", "rows_seen")
+        "snapshot", "currency", "item_code", "cost", source_name("source_no").alias("cost_source"),
+        "row_no", "rows_seen")
 
 
 def override_prices(overrides: DataFrame, as_decimal: bool = False) -> DataFrame:
@@ -121,6 +141,28 @@ def cost_table_build(ledger: DataFrame, overrides: DataFrame, snapshot: str | No
     return ledger_cost.unionByName(fills)
 
 
+def cost_tables_by_snapshot(ledger: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The cost table of every snapshot at once, keyed (snapshot, currency, item_code).
+
+    Same rules as ``cost_table_build`` per snapshot.  The override sheet is
+    matched to each (snapshot, currency) of the ledger by an equi-join on
+    currency, a product of two small tables (sheet rows x snapshots).
+    """
+    kept = cost_keep_last(ledger)
+    ledger_cost = kept.select("snapshot", "currency", "item_code", F.col("cost").alias("unit_cost"),
+                              "cost_source", "row_no")
+    last = (override_prices(overrides)
+            .groupBy("currency", "item_code")
+            .agg(F.max_by("price", "row_no").alias("price"), F.max("row_no").alias("row_no")))
+    snaps = kept.select("snapshot", "currency").distinct()
+    ledger_codes = kept.select("snapshot", "currency", clean_code("item_code").alias("item_code"))
+    fills = (last.join(snaps, "currency")
+             .join(ledger_codes, ["snapshot", "currency", "item_code"], "left_anti")
+             .select("snapshot", "currency", "item_code", F.col("price").alias("unit_cost"),
+                     F.lit("override").alias("cost_source"), "row_no"))
+    return ledger_cost.unionByName(fills)
+
+
 def costed_codes(cost_table: DataFrame) -> DataFrame:
     """Distinct trimmed codes that have a unit cost, per currency (case kept)."""
     return cost_table.select("currency", clean_code("item_code").alias("code")).distinct()
@@ -142,7 +184,7 @@ def cost_preview(cost_table: DataFrame, rows: int = 5) -> DataFrame:
 
 def ledger_duplicate_items(ledger: DataFrame) -> DataFrame:
     """Codes listed more than once in one ledger file, with the row whose cost is kept."""
-    w = cost_waterfall(ledger).where(F.col("item_code").isNotNull())
+    w = _waterfall_coded(ledger).where(F.col("item_code").isNotNull())
     valid_row = F.when(F.col("cost").isNotNull(), F.col("row_no"))
     return (w.groupBy("snapshot", "currency", "item_code")
             .agg(F.count(F.lit(1)).alias("rows"),

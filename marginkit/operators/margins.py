@@ -18,9 +18,9 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginkit.functions import day_start, period_of, ratio
-from marginkit.operators.costing import CURRENCIES
-from marginkit.operators.sqlparts import LINES_CTE
+from marginkit.functions import day_start, period_of, ratio, sum0
+from marginkit.operators.costing import COST_SOURCES, CURRENCIES
+from marginkit.operators.sqlparts import KEEP_LAST_CTE, LINES_CTE, num, trim_ws
 
 AMOUNT_COLUMNS = {"IDR": "amount_idr", "USD": "amount_usd"}
 
@@ -53,31 +53,41 @@ def period_filter(deliveries: DataFrame, first_day="2026-06-01", last_day="2026-
     return deliveries.where(in_day_range(first_day, last_day))
 
 
-def wide_costs(cost_table: DataFrame) -> DataFrame:
-    """One row per exact item code with the unit cost and its source per currency."""
+def wide_costs(cost_table: DataFrame, keys: tuple[str, ...] = ("item_code",)) -> DataFrame:
+    """One row per exact item code (and any extra key) with the unit cost and its source per currency."""
+    codes = F.array_position(F.array(*[F.lit(n) for n in COST_SOURCES]), F.col("cost_source")).cast("int")
     aggs = []
     for cur in CURRENCIES:
         hit = F.col("currency") == cur
         aggs.append(F.max(F.when(hit, F.col("unit_cost"))).alias(f"unit_cost_{cur}"))
-        aggs.append(F.max(F.when(hit, F.col("cost_source"))).alias(f"cost_source_{cur}"))
-    return cost_table.groupBy("item_code").agg(*aggs)
+        aggs.append(F.max(F.when(hit, codes)).alias(f"source_no_{cur}"))
+    return cost_table.groupBy(*keys).agg(*aggs)
 
 
 def costed_lines(deliveries: DataFrame, cost_table: DataFrame, first_day=None, last_day=None,
-                 currencies=CURRENCIES) -> DataFrame:
+                 currencies=CURRENCIES, match_period: bool = False) -> DataFrame:
     """Every dated delivery line once per currency, with unit cost, cost amount and margin.
 
     Besides the report columns it keeps ``amount`` (the exact decimal sales),
     ``costed_amount``, ``cost_source``, ``exported_at`` and ``source_file`` so
     that sums stay exact and audits can trace lines.
+
+    With ``match_period`` the cost table carries a ``snapshot`` column and a
+    line takes the cost of the snapshot of its own month.
     """
     d = deliveries.where(F.col("delivery_ts").isNotNull())
     if first_day is not None:
         d = d.where(in_day_range(first_day, last_day))
-    joined = d.join(wide_costs(cost_table), "item_code", "left")
+    if match_period:
+        d = d.withColumn("_month", period_of("delivery_ts"))
+        costs = wide_costs(cost_table.withColumnRenamed("snapshot", "_month"), ("_month", "item_code"))
+        joined = d.join(costs, ["_month", "item_code"], "left").drop("_month")
+    else:
+        joined = d.join(wide_costs(cost_table), "item_code", "left")
     per_currency = F.array(*[
         F.struct(F.lit(cur).alias("currency"), F.col(AMOUNT_COLUMNS[cur]).alias("amount"),
-                 F.col(f"unit_cost_{cur}").alias("unit_cost"), F.col(f"cost_source_{cur}").alias("cost_source"))
+                 F.col(f"unit_cost_{cur}").alias("unit_cost"),
+                 F.element_at(F.array(*[F.lit(n) for n in COST_SOURCES]), F.col(f"source_no_{cur}")).alias("cost_source"))
         for cur in currencies
     ])
     lines = joined.select(
@@ -131,6 +141,21 @@ def active_periods(deliveries: DataFrame, first_month: str | None = None, last_m
             .withColumn("has_report", F.col("lines") > 0))
 
 
+def period_matched_cost(deliveries: DataFrame, ledger: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Monthly margin per currency when each month is costed with its own ledger snapshot.
+
+    A later snapshot distorts earlier months; this costs month P with the
+    cost table of snapshot P, and a month without a snapshot stays uncosted.
+    """
+    from marginkit.operators.costing import cost_tables_by_snapshot
+
+    lines = costed_lines(deliveries, cost_tables_by_snapshot(ledger, overrides), match_period=True)
+    agg = lines.groupBy("period", "currency").agg(
+        sum0("amount").alias("sales"), sum0("costed_amount").alias("costed_sales"), sum0("margin").alias("margin"))
+    return agg.select("*", ratio("margin", "costed_sales").alias("margin_pct"),
+                      ratio("costed_sales", "sales").alias("coverage"))
+
+
 LINE_MARGINS_SQL = "WITH " + LINES_CTE + """
 SELECT delivery_no, line_no, delivery_ts, buyer, brand, item_code, description, type2, type3, qty,
        period, currency, sales, unit_cost, cost_amount, margin, costed_sales, margin_pct
@@ -148,3 +173,37 @@ c AS (SELECT strftime(delivery_ts, '%Y-%m') AS period, count(*) AS lines
       FROM deliveries WHERE delivery_ts IS NOT NULL GROUP BY 1)
 SELECT m.period, coalesce(c.lines, 0) AS lines, coalesce(c.lines, 0) > 0 AS has_report
 FROM m LEFT JOIN c USING (period)"""
+
+PERIOD_MATCHED_COST_SQL = "WITH " + KEEP_LAST_CTE + f""",
+ovr AS (
+  SELECT * FROM (
+    SELECT row_no, 'IDR' AS currency, {trim_ws('item_code')} AS item_code, {num('price_idr')} AS price FROM cost_overrides
+    UNION ALL
+    SELECT row_no, 'USD', {trim_ws('item_code')}, {num('price_usd')} FROM cost_overrides)
+  WHERE price IS NOT NULL AND item_code IS NOT NULL AND item_code <> ''),
+ovr_last AS (
+  SELECT currency, item_code, price FROM (
+    SELECT *, row_number() OVER (PARTITION BY currency, item_code ORDER BY row_no DESC) AS rn FROM ovr) WHERE rn = 1),
+snaps AS (SELECT DISTINCT snapshot, currency FROM keep_last),
+costs AS (
+  SELECT snapshot, currency, item_code, cost AS unit_cost FROM keep_last
+  UNION ALL
+  SELECT s.snapshot, o.currency, o.item_code, o.price FROM ovr_last o JOIN snaps s USING (currency)
+  WHERE NOT EXISTS (SELECT 1 FROM keep_last k WHERE k.snapshot = s.snapshot AND k.currency = o.currency
+                    AND {trim_ws('k.item_code')} = o.item_code)),
+l AS (
+  SELECT strftime(d.delivery_ts, '%Y-%m') AS period, c.currency,
+         CASE WHEN c.currency = 'IDR' THEN d.amount_idr ELSE d.amount_usd END AS amount, d.qty, k.unit_cost
+  FROM deliveries d CROSS JOIN (VALUES ('IDR'), ('USD')) AS c(currency)
+  LEFT JOIN costs k ON k.snapshot = strftime(d.delivery_ts, '%Y-%m') AND k.currency = c.currency
+                   AND k.item_code = d.item_code
+  WHERE d.delivery_ts IS NOT NULL),
+a AS (
+  SELECT period, currency, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS sales,
+         CAST(coalesce(sum(CASE WHEN unit_cost IS NOT NULL THEN amount END), 0) AS DOUBLE) AS costed_sales,
+         coalesce(sum(CAST(amount AS DOUBLE) - unit_cost * CAST(qty AS DOUBLE)), 0) AS margin
+  FROM l GROUP BY 1, 2)
+SELECT period, currency, sales, costed_sales, margin,
+       CASE WHEN costed_sales <> 0 THEN margin / costed_sales END AS margin_pct,
+       CASE WHEN sales <> 0 THEN costed_sales / sales END AS coverage
+FROM a"""
