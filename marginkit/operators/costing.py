@@ -40,11 +40,20 @@ COST_SOURCES = ["unit", "ending", "beginning", "receipt", "landed", "override"]
 def source_name(code) -> Column:
     """Name of a cost-source code; null stays null."""
     code = F.col(code) if isinstance(code, str) else code
-    return F.element_at(F.array(*[F.lit(n) for n in COST_SOURCES]), code + 1)
-
-
-def source_code(name: str) -> Column:
-    return F.lit(COST_SOURCES.index(name))
+    out = None
+    for i, name in enumerate(COST_SOURCES):
+        out = F.when(code == i, F.lit(name)) if out is None else out.when(code == i, F.lit(name))
+    return out
+
+
+def source_code(name) -> Column:
+    """Code of a cost-source name, given as text or as a column."""
+    if isinstance(name, str):
+        return F.lit(COST_SOURCES.index(name))
+    out = None
+    for i, n in enumerate(COST_SOURCES):
+        out = F.when(name == n, F.lit(i)) if out is None else out.when(name == n, F.lit(i))
+    return out
 
 
 def waterfall_columns() -> tuple[Column, Column]:

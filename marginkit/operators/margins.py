@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginkit.functions import day_start, period_of, ratio, sum0
-from marginkit.operators.costing import COST_SOURCES, CURRENCIES
+from marginkit.operators.costing import CURRENCIES, source_code, source_name
 from marginkit.operators.sqlparts import KEEP_LAST_CTE, LINES_CTE, num, trim_ws
 
 AMOUNT_COLUMNS = {"IDR": "amount_idr", "USD": "amount_usd"}
@@ -55,7 +55,7 @@ def period_filter(deliveries: DataFrame, first_day="2026-06-01", last_day="2026-
 
 def wide_costs(cost_table: DataFrame, keys: tuple[str, ...] = ("item_code",)) -> DataFrame:
     """One row per exact item code (and any extra key) with the unit cost and its source per currency."""
-    codes = F.array_position(F.array(*[F.lit(n) for n in COST_SOURCES]), F.col("cost_source")).cast("int")
+    codes = source_code(F.col("cost_source"))
     aggs = []
     for cur in CURRENCIES:
         hit = F.col("currency") == cur
@@ -87,7 +87,7 @@ def costed_lines(deliveries: DataFrame, cost_table: DataFrame, first_day=None, l
     per_currency = F.array(*[
         F.struct(F.lit(cur).alias("currency"), F.col(AMOUNT_COLUMNS[cur]).alias("amount"),
                  F.col(f"unit_cost_{cur}").alias("unit_cost"),
-                 F.element_at(F.array(*[F.lit(n) for n in COST_SOURCES]), F.col(f"source_no_{cur}")).alias("cost_source"))
+                 source_name(f"source_no_{cur}").alias("cost_source"))
         for cur in currencies
     ])
     lines = joined.select(
