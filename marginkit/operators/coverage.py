@@ -12,7 +12,7 @@ them, where ``NOT IN`` would drop them).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginkit.functions import clean_code, period_of, ratio, sum0
@@ -27,32 +27,67 @@ UNCOVERED_COLUMNS = ["period", "code", "delivery_no", "line_no", "item_code", "d
 LISTING_KEYS = ["item_code", "description", "brand", "type3", "type2"]
 
 
+def period_totals(lines: DataFrame) -> DataFrame:
+    """Every sum the report-level figures need, one row per (period, currency).
+
+    Coverage, exchange rates and headline figures are all derived from this
+    small pre-aggregate, so a report reads and aggregates the lines once;
+    Spark reuses the identical aggregation exchange wherever it appears twice.
+    """
+    return lines.groupBy("period", "currency").agg(
+        sum0("amount").alias("sales"),
+        sum0("costed_amount").alias("costed"),
+        sum0(F.when(F.col("cost_amount").isNotNull(), F.col("amount"))).alias("with_cost_amount"),
+        sum0("margin").alias("margin"),
+        sum0("cost_amount").alias("cost"),
+        F.count(F.lit(1)).alias("lines"))
+
+
+def _coverage(costed: str, sales: str):
+    return F.when(F.col(sales) == 0, F.lit(1.0)).otherwise(ratio(costed, sales))
+
+
 def price_coverage(lines: DataFrame) -> DataFrame:
     """Share of revenue with a unit cost per (period, currency); 1 when revenue sums to 0."""
-    return (lines.groupBy("period", "currency")
-            .agg(sum0("amount").alias("sales"), sum0("costed_amount").alias("costed"))
-            .withColumn("coverage", F.when(F.col("sales") == 0, F.lit(1.0))
-                        .otherwise(ratio("costed", "sales"))))
+    return (period_totals(lines)
+            .select("period", "currency", "sales", "costed", _coverage("costed", "sales").alias("coverage")))
+
+
+def month_coverage_of(totals: DataFrame) -> DataFrame:
+    return (totals.where(F.col("currency") == "IDR")
+            .select("period", F.col("sales").alias("sales_idr"), F.col("with_cost_amount").alias("costed_idr"))
+            .withColumn("coverage", _coverage("costed_idr", "sales_idr")))
 
 
 def month_coverage(lines: DataFrame) -> DataFrame:
     """Share of rupiah revenue whose line has a cost amount; drives the report warning."""
-    idr = lines.where(F.col("currency") == "IDR")
-    return (idr.groupBy("period")
-            .agg(sum0("amount").alias("sales_idr"),
-                 sum0(F.when(F.col("cost_amount").isNotNull(), F.col("amount"))).alias("costed_idr"))
-            .withColumn("coverage", F.when(F.col("sales_idr") == 0, F.lit(1.0))
-                        .otherwise(ratio("costed_idr", "sales_idr"))))
+    return month_coverage_of(period_totals(lines))
+
+
+def with_month_figures(totals: DataFrame) -> DataFrame:
+    """Adds the period's rupiah-based month coverage and both implied rates to every currency row.
+
+    A window over the period on the small pre-aggregate: no second pass over lines.
+    """
+    per = Window.partitionBy("period")
+
+    def of(cur: str, col: str):
+        return F.max(F.when(F.col("currency") == cur, F.col(col))).over(per)
+
+    month_cov = F.when(of("IDR", "sales") == 0, F.lit(1.0)).otherwise(ratio(of("IDR", "with_cost_amount"),
+                                                                             of("IDR", "sales")))
+    return totals.select(
+        "*", month_cov.alias("month_coverage"),
+        ratio(F.coalesce(of("IDR", "sales"), F.lit(0.0)), F.coalesce(of("USD", "sales"), F.lit(0.0))).alias("sales_rate"),
+        ratio(F.coalesce(of("IDR", "cost"), F.lit(0.0)), F.coalesce(of("USD", "cost"), F.lit(0.0))).alias("cost_rate"))
 
 
 def coverage_flags(lines: DataFrame, threshold: float = FULL_COVERAGE) -> DataFrame:
     """Whether summaries show a coverage column and whether the report carries a warning."""
-    pc = price_coverage(lines).select("period", "currency", "coverage")
-    mc = month_coverage(lines).select("period", F.col("coverage").alias("month_cov"))
-    return (pc.join(mc, "period", "left")
+    return (with_month_figures(period_totals(lines))
             .select("period", "currency",
-                    (F.col("coverage") < threshold).alias("show_coverage"),
-                    (F.col("month_cov") < threshold).alias("warning")))
+                    (_coverage("costed", "sales") < threshold).alias("show_coverage"),
+                    (F.col("month_coverage") < threshold).alias("warning")))
 
 
 def dated_lines_in_months(deliveries: DataFrame, first_month: str | None = None,

@@ -10,30 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginkit.functions import ratio, sum0
-from marginkit.operators.coverage import FULL_COVERAGE, month_coverage
+from marginkit.functions import ratio
+from marginkit.operators.coverage import FULL_COVERAGE, period_totals, with_month_figures
 from marginkit.operators.sqlparts import LINES_CTE
 
 
-def _by_currency(cur: str, column: str):
-    return F.when(F.col("currency") == cur, F.col(column))
-
-
 def implied_fx(lines: DataFrame) -> DataFrame:
     """Per period: rupiah and dollar sales and cost sums and the two implied rates."""
-    agg = lines.groupBy("period").agg(
-        sum0(_by_currency("IDR", "amount")).alias("sales_idr"),
-        sum0(_by_currency("USD", "amount")).alias("sales_usd"),
-        sum0(_by_currency("IDR", "cost_amount")).alias("cost_idr"),
-        sum0(_by_currency("USD", "cost_amount")).alias("cost_usd"))
+    totals = period_totals(lines)
+
+    def of(cur: str, col: str):
+        return F.coalesce(F.max(F.when(F.col("currency") == cur, F.col(col))), F.lit(0.0))
+
+    agg = totals.groupBy("period").agg(
+        of("IDR", "sales").alias("sales_idr"), of("USD", "sales").alias("sales_usd"),
+        of("IDR", "cost").alias("cost_idr"), of("USD", "cost").alias("cost_usd"))
     return agg.select("*", ratio("sales_idr", "sales_usd").alias("sales_rate"),
                       ratio("cost_idr", "cost_usd").alias("cost_rate"))
 
 
 def fx_sheet(lines: DataFrame, threshold: float = FULL_COVERAGE) -> DataFrame:
     """The report's rate sheet: rounded rates, plus coverage % when below full."""
-    fx = implied_fx(lines).select("period", "sales_rate", "cost_rate")
-    cov = month_coverage(lines).select("period", F.col("coverage").alias("cov"))
+    figures = (with_month_figures(period_totals(lines)).where(F.col("currency") == "IDR")
+               .select("period", "sales_rate", "cost_rate", F.col("month_coverage").alias("cov")))
     rows = F.array(
         F.struct(F.lit("sales_rate").alias("item"), F.lit(1).alias("line"),
                  F.bround("sales_rate", 0).alias("value")),
@@ -41,7 +40,7 @@ def fx_sheet(lines: DataFrame, threshold: float = FULL_COVERAGE) -> DataFrame:
                  F.bround("cost_rate", 0).alias("value")),
         F.struct(F.lit("coverage_pct").alias("item"), F.lit(3).alias("line"),
                  F.when(F.col("cov") < threshold, F.bround(F.col("cov") * 100, 1)).alias("value")))
-    sheet = fx.join(cov, "period", "left").select("period", "cov", F.inline(rows))
+    sheet = figures.select("period", "cov", F.inline(rows))
     return (sheet.where((F.col("item") != "coverage_pct") | (F.col("cov") < threshold))
             .select("period", "item", "line", "value"))
 
@@ -50,23 +49,19 @@ def fx_margin_effect(lines: DataFrame) -> DataFrame:
     """Each month's IDR and USD margin % beside the drift between sales and cost rates.
 
     The margin percentages are those of the brand summary's TOTAL row, which
-    covers every line of the period, so one aggregation gives both.
+    covers every line of the period, so the per-currency totals give both.
     """
-    agg = lines.groupBy("period").agg(
-        sum0(_by_currency("IDR", "margin")).alias("m_idr"),
-        sum0(_by_currency("USD", "margin")).alias("m_usd"),
-        sum0(_by_currency("IDR", "costed_amount")).alias("c_idr"),
-        sum0(_by_currency("USD", "costed_amount")).alias("c_usd"),
-        F.count_if(F.col("currency") == "IDR").alias("n_idr"),
-        F.count_if(F.col("currency") == "USD").alias("n_usd"),
-        sum0(_by_currency("IDR", "amount")).alias("sales_idr"),
-        sum0(_by_currency("USD", "amount")).alias("sales_usd"),
-        sum0(_by_currency("IDR", "cost_amount")).alias("cost_idr"),
-        sum0(_by_currency("USD", "cost_amount")).alias("cost_usd"))
-    pct_idr = F.when(F.col("n_idr") > 0, ratio("m_idr", "c_idr"))
-    pct_usd = F.when(F.col("n_usd") > 0, ratio("m_usd", "c_usd"))
-    sales_rate = ratio("sales_idr", "sales_usd")
-    cost_rate = ratio("cost_idr", "cost_usd")
+    totals = period_totals(lines)
+
+    def of(cur: str, col: str):
+        return F.max(F.when(F.col("currency") == cur, F.col(col)))
+
+    agg = totals.groupBy("period").agg(
+        *[of(cur, c).alias(f"{c}_{cur}") for cur in ("IDR", "USD") for c in ("sales", "cost", "margin", "costed")])
+    pct_idr = ratio("margin_IDR", "costed_IDR")
+    pct_usd = ratio("margin_USD", "costed_USD")
+    sales_rate = ratio(F.coalesce("sales_IDR", F.lit(0.0)), F.coalesce("sales_USD", F.lit(0.0)))
+    cost_rate = ratio(F.coalesce("cost_IDR", F.lit(0.0)), F.coalesce("cost_USD", F.lit(0.0)))
     return agg.select(
         "period", pct_idr.alias("margin_pct_idr"), pct_usd.alias("margin_pct_usd"),
         sales_rate.alias("sales_rate"), cost_rate.alias("cost_rate"),

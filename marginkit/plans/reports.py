@@ -12,8 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginkit.functions import ratio, sum0
-from marginkit.operators import costing, coverage, fx, margins, summaries
+from marginkit.functions import ratio
+from marginkit.operators import costing, coverage, margins, summaries
 from marginkit.operators.sqlparts import LINES_CTE, summary_sql
 from marginkit.sources import sinks
 from marginkit.sources.tables import (
@@ -82,18 +82,16 @@ def run_lines(deliveries: DataFrame, ledger: DataFrame, overrides: DataFrame,
 
 
 def monthly_run_figures(lines: DataFrame) -> DataFrame:
-    """Headline figures per (period, currency) with lines: sales, margin, coverages, rates."""
-    per = lines.groupBy("period", "currency").agg(
-        sum0("amount").alias("sales"), sum0("margin").alias("margin"), sum0("costed_amount").alias("costed"))
-    per = per.select(
-        "period", "currency", "sales", "margin",
-        ratio("margin", "costed").alias("margin_pct"),
-        F.when(F.col("sales") == 0, F.lit(1.0)).otherwise(ratio("costed", "sales")).alias("price_coverage"))
-    mc = coverage.month_coverage(lines).select("period", F.col("coverage").alias("month_coverage"))
-    rates = fx.implied_fx(lines).select("period", "sales_rate", "cost_rate")
-    return (per.join(mc, "period", "left").join(rates, "period", "left")
-            .select("period", "currency", "sales", "margin", "margin_pct", "price_coverage",
-                    "month_coverage", "sales_rate", "cost_rate"))
+    """Headline figures per (period, currency) with lines: sales, margin, coverages, rates.
+
+    One aggregation over the lines; month coverage and rates come from a
+    window over each period's two currency rows.
+    """
+    figures = coverage.with_month_figures(coverage.period_totals(lines))
+    return figures.select(
+        "period", "currency", "sales", "margin", ratio("margin", "costed").alias("margin_pct"),
+        F.when(F.col("sales") == 0, F.lit(1.0)).otherwise(ratio("costed", "sales")).alias("price_coverage"),
+        "month_coverage", "sales_rate", "cost_rate")
 
 
 def monthly_margin_run(deliveries: DataFrame, ledger: DataFrame, overrides: DataFrame,
@@ -128,9 +126,8 @@ def publish_monthly_run(spark: SparkSession, deliveries: DataFrame, ledger: Data
     written = written.join(F.broadcast(periods), "period", "left_semi")
     sinks.publish(summaries.report_summaries(written), f"{out}/summaries", ["period", "currency"])
     sinks.publish(monthly_run_figures(written), f"{out}/headline", ["period", "currency"])
-    fx_cov = (fx.implied_fx(written)
-              .join(coverage.month_coverage(written).select("period", F.col("coverage").alias("month_coverage")),
-                    "period", "left"))
+    fx_cov = (coverage.with_month_figures(coverage.period_totals(written)).where(F.col("currency") == "IDR")
+              .select("period", "sales_rate", "cost_rate", "month_coverage"))
     sinks.publish(fx_cov, f"{out}/fx_rates", ["period"])
     cost = costing.cost_table_build(ledger, overrides, snapshot)
     flagged = coverage.flag_uncovered(deliveries, cost, first_month, last_month)
