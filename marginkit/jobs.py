@@ -200,8 +200,7 @@ def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Display --------------------------------------------------------------------
 
 def summary_display(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = _lines(Inputs(spark, data_dir))
-    return display.summary_display(summaries.report_summaries(lines), coverage.coverage_flags(lines))
+    return display.summary_display(summaries.report_summaries(_lines(Inputs(spark, data_dir))))
 
 
 def report_titles(spark: SparkSession, data_dir: str) -> DataFrame:

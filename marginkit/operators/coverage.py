@@ -121,19 +121,30 @@ def uncovered_lines(deliveries: DataFrame, cost_table: DataFrame, first_month=No
     return d.join(codes, "code", "left_anti").select(*UNCOVERED_COLUMNS)
 
 
-def uncovered_by_code(uncovered: DataFrame) -> DataFrame:
-    """Uncosted rupiah revenue by raw code, description, brand and types; largest first."""
-    keyed = uncovered.where(F.col("item_code").isNotNull() & F.col("description").isNotNull()
-                            & F.col("brand").isNotNull() & F.col("type3").isNotNull() & F.col("type2").isNotNull())
+def _listing_lines(uncovered: DataFrame, keep_null_keys: bool) -> DataFrame:
+    if keep_null_keys:
+        return uncovered
+    present = F.lit(True)
+    for k in LISTING_KEYS:
+        present = present & F.col(k).isNotNull()
+    return uncovered.where(present)
+
+
+def uncovered_by_code(uncovered: DataFrame, keep_null_keys: bool = False) -> DataFrame:
+    """Uncosted rupiah revenue by raw code, description, brand and types; largest first.
+
+    A line with a null in any of the five keys leaves the listing unless
+    ``keep_null_keys`` is set.
+    """
+    keyed = _listing_lines(uncovered, keep_null_keys)
     grouped = keyed.groupBy(*LISTING_KEYS).agg(
         sum0("qty").alias("qty"), sum0("amount_idr").alias("sales_idr"), F.count(F.lit(1)).alias("rows"))
     return rank_globally(grouped, [F.col("sales_idr").desc(), *[F.col(k).asc() for k in LISTING_KEYS]])
 
 
-def uncovered_detail(uncovered: DataFrame) -> DataFrame:
+def uncovered_detail(uncovered: DataFrame, keep_null_keys: bool = False) -> DataFrame:
     """Uncosted rupiah revenue by month, code, description, brand and types."""
-    keyed = uncovered.where(F.col("item_code").isNotNull() & F.col("description").isNotNull()
-                            & F.col("brand").isNotNull() & F.col("type3").isNotNull() & F.col("type2").isNotNull())
+    keyed = _listing_lines(uncovered, keep_null_keys)
     grouped = keyed.groupBy("period", *LISTING_KEYS).agg(
         sum0("qty").alias("qty"), sum0("amount_idr").alias("sales_idr"))
     order = [F.col("period").asc(), F.col("sales_idr").desc(), *[F.col(k).asc() for k in LISTING_KEYS]]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginkit.functions import format_amount, format_percent, format_rate, month_label
@@ -20,18 +20,22 @@ from marginkit.plans.ranking import rank_globally
 SUMMARY_ORDER = ["brand", "product", "customer", "item"]
 
 
-def summary_display(summaries: DataFrame, flags: DataFrame) -> DataFrame:
+def summary_display(summaries: DataFrame, threshold: float = FULL_COVERAGE) -> DataFrame:
     """Stacked summaries (see ``report_summaries``) formatted for print.
 
-    ``flags`` is ``coverage_flags``: the coverage text is shown only where the
-    currency's price coverage is below full.
+    The coverage text is shown only where the currency's price coverage is
+    below full.  The brand summary never drops a line, so its TOTAL row's
+    coverage is the price coverage of the month; it is spread over the
+    month's rows with a window instead of a second pass over the lines.
     """
+    month = Window.partitionBy("period", "currency")
+    price_cov = F.max(F.when((F.col("summary") == "brand") & F.col("is_total"), F.col("coverage"))).over(month)
     key1 = F.when(F.col("is_total"), F.lit("TOTAL")).otherwise(F.col("key1"))
     key2 = (F.when(F.col("summary") != "product", F.lit(None).cast("string"))
             .when(F.col("is_total"), F.lit("ALL")).otherwise(F.col("key2")))
     with_qty = F.col("summary").isin("product", "item")
-    joined = summaries.join(flags.select("period", "currency", "show_coverage"), ["period", "currency"], "left")
-    return joined.select(
+    shown = summaries.withColumn("show_coverage", F.coalesce(price_cov < threshold, F.lit(False)))
+    return shown.select(
         "summary", "period", "currency", "row_rank",
         key1.alias("key1"), key2.alias("key2"),
         F.when(with_qty, format_amount("qty")).alias("qty_text"),

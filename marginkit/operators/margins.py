@@ -15,10 +15,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginkit.functions import day_start, period_of, ratio, sum0
+from marginkit.functions import clean_code, day_start, period_of, ratio, sum0
 from marginkit.operators.costing import CURRENCIES, source_code, source_name
 from marginkit.operators.sqlparts import KEEP_LAST_CTE, LINES_CTE, num, trim_ws
 
@@ -65,7 +65,7 @@ def wide_costs(cost_table: DataFrame, keys: tuple[str, ...] = ("item_code",)) ->
 
 
 def costed_lines(deliveries: DataFrame, cost_table: DataFrame, first_day=None, last_day=None,
-                 currencies=CURRENCIES, match_period: bool = False) -> DataFrame:
+                 currencies=CURRENCIES, match_period: bool = False, trim_keys: bool = False) -> DataFrame:
     """Every dated delivery line once per currency, with unit cost, cost amount and margin.
 
     Besides the report columns it keeps ``amount`` (the exact decimal sales),
@@ -73,8 +73,17 @@ def costed_lines(deliveries: DataFrame, cost_table: DataFrame, first_day=None, l
     that sums stay exact and audits can trace lines.
 
     With ``match_period`` the cost table carries a ``snapshot`` column and a
-    line takes the cost of the snapshot of its own month.
+    line takes the cost of the snapshot of its own month.  By default codes
+    match exactly, so a padded code finds no cost (the report's behaviour);
+    ``trim_keys`` matches codes trimmed of white space on both sides instead;
+    where two cost codes differ only by padding, the one with the highest
+    ``row_no`` is used.
     """
+    if trim_keys:
+        ranked = Window.partitionBy("currency", "_code").orderBy(F.col("row_no").desc())
+        cost_table = (cost_table.withColumn("_code", clean_code("item_code"))
+                      .withColumn("_n", F.row_number().over(ranked)).where(F.col("_n") == 1)
+                      .drop("item_code", "_n").withColumnRenamed("_code", "item_code"))
     d = deliveries.where(F.col("delivery_ts").isNotNull())
     if first_day is not None:
         d = d.where(in_day_range(first_day, last_day))
@@ -82,6 +91,9 @@ def costed_lines(deliveries: DataFrame, cost_table: DataFrame, first_day=None, l
         d = d.withColumn("_month", period_of("delivery_ts"))
         costs = wide_costs(cost_table.withColumnRenamed("snapshot", "_month"), ("_month", "item_code"))
         joined = d.join(costs, ["_month", "item_code"], "left").drop("_month")
+    elif trim_keys:
+        costs = wide_costs(cost_table).withColumnRenamed("item_code", "_code")
+        joined = d.withColumn("_code", clean_code("item_code")).join(costs, "_code", "left").drop("_code")
     else:
         joined = d.join(wide_costs(cost_table), "item_code", "left")
     per_currency = F.array(*[

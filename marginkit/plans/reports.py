@@ -7,8 +7,6 @@ currency) so that a rerun replaces only the months it covers.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,14 +56,37 @@ def month_report_lines(deliveries: DataFrame, ledger: DataFrame, overrides: Data
         *margins.LINE_COLUMNS)
 
 
-def _month_bounds(first_month: str | None, last_month: str | None):
-    first_day = f"{first_month}-01" if first_month else None
-    last_day = None
-    if last_month:
-        y, m = map(int, last_month.split("-")[:2])
-        nxt = _dt.date(y + (m == 12), m % 12 + 1, 1)
-        last_day = (nxt - _dt.timedelta(days=1)).isoformat()
-    return first_day, last_day
+def publish_month_report(spark: SparkSession, deliveries: DataFrame, ledger: DataFrame, overrides: DataFrame,
+                         out_dir: str, first_day, last_day, currency: str = "IDR",
+                         snapshot: str | None = None) -> DataFrame:
+    """Publish one range's costed lines and its four summaries; return the summaries.
+
+    The costed lines are written once (partitioned by period, read back with
+    their schema so an empty range still has its columns) and the summaries
+    are computed from that written table.
+    """
+    out = out_dir.rstrip("/")
+    cost = costing.cost_table_build(ledger, overrides, snapshot)
+    lines = margins.costed_lines(deliveries, cost, first_day, last_day, currencies=(currency,))
+    sinks.publish(lines, f"{out}/line_margins", ["period"])
+    written = spark.read.schema(lines.schema).parquet(f"{out}/line_margins")
+    summary = summaries.report_summaries(written.withColumn("_range", F.lit("range")), group_cols=["_range"])
+    sinks.publish(summary.select(*REPORT_SUMMARY_COLUMNS), f"{out}/summaries")
+    return spark.read.schema(summary.select(*REPORT_SUMMARY_COLUMNS).schema).parquet(f"{out}/summaries")
+
+
+def publish_uncovered_report(flagged: DataFrame, out_dir: str) -> None:
+    """Publish the uncovered-revenue audit of a run: monthly summary, listings and totals.
+
+    ``flagged`` comes from ``coverage.flag_uncovered``.  Each dataset is
+    replaced as a whole, once per run.
+    """
+    out = out_dir.rstrip("/")
+    unc = flagged.where(F.col("uncovered")).select(*coverage.UNCOVERED_COLUMNS)
+    sinks.publish(coverage.uncovered_summary(flagged), f"{out}/summary")
+    sinks.publish(coverage.uncovered_by_code(unc), f"{out}/by_code")
+    sinks.publish(coverage.uncovered_detail(unc), f"{out}/detail")
+    sinks.publish(coverage.uncovered_stats(unc), f"{out}/stats")
 
 
 def run_lines(deliveries: DataFrame, ledger: DataFrame, overrides: DataFrame,
@@ -130,12 +151,7 @@ def publish_monthly_run(spark: SparkSession, deliveries: DataFrame, ledger: Data
               .select("period", "sales_rate", "cost_rate", "month_coverage"))
     sinks.publish(fx_cov, f"{out}/fx_rates", ["period"])
     cost = costing.cost_table_build(ledger, overrides, snapshot)
-    flagged = coverage.flag_uncovered(deliveries, cost, first_month, last_month)
-    unc = flagged.where(F.col("uncovered")).select(*coverage.UNCOVERED_COLUMNS)
-    sinks.publish(coverage.uncovered_summary(flagged), f"{out}/uncovered/summary")
-    sinks.publish(coverage.uncovered_by_code(unc), f"{out}/uncovered/by_code")
-    sinks.publish(coverage.uncovered_detail(unc), f"{out}/uncovered/detail")
-    sinks.publish(coverage.uncovered_stats(unc), f"{out}/uncovered/stats")
+    publish_uncovered_report(coverage.flag_uncovered(deliveries, cost, first_month, last_month), f"{out}/uncovered")
     return spark.read.parquet(f"{out}/headline").join(F.broadcast(periods), "period", "left_semi").select(
         "period", "currency", "sales", "margin", "margin_pct", "price_coverage", "month_coverage",
         "sales_rate", "cost_rate")

@@ -125,6 +125,20 @@ def read_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("row_no", "item_code", "price_idr", "price_usd")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a fact table over the cluster's cores when its scan yields fewer tasks.
+
+    A large table arrives in many file splits and is returned unchanged; a
+    table stored as a few large row groups (which Parquet cannot split)
+    would otherwise run its whole scan, join and partial aggregation in one
+    task.  Counting splits plans the scan but runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Inputs:
     """The raw tables of one folder, loaded lazily and schema-checked once."""
 
@@ -143,7 +157,9 @@ class Inputs:
 
     @property
     def deliveries(self) -> DataFrame:
-        return self._get("deliveries")
+        if "deliveries_spread" not in self._cache:
+            self._cache["deliveries_spread"] = spread(self._get("deliveries"))
+        return self._cache["deliveries_spread"]
 
     @property
     def ledger(self) -> DataFrame:

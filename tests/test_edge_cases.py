@@ -131,7 +131,7 @@ def test_coverage_column_hidden_at_threshold(spark):
     flags = {(r.period, r.currency): (r.show_coverage, r.warning) for r in coverage_flags(lines).collect()}
     assert flags[("2026-06", "IDR")] == (False, False)
     assert flags[("2026-07", "IDR")] == (True, True)
-    shown = summary_display(summaries.report_summaries(lines), coverage_flags(lines))
+    shown = summary_display(summaries.report_summaries(lines))
     texts = {r.period: r.coverage_text for r in shown.where("summary = 'brand' AND row_rank = 1 AND currency='IDR'")
              .collect()}
     assert texts == {"2026-06": None, "2026-07": "100.0%"}

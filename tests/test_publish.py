@@ -85,3 +85,34 @@ def test_delivery_ingest_keeps_every_row(spark, sf001):
     assert typed.drop("period", "quarantined").exceptAll(dlv).count() == 0
     assert dlv.exceptAll(typed.drop("period", "quarantined")).count() == 0
     assert typed.where("quarantined").count() == dlv.where("delivery_ts IS NULL").count()
+
+
+def test_month_report_publishes_lines_and_summaries(spark, inputs, tmp_out):
+    dlv, led, ovr = inputs
+    got = reports.publish_month_report(spark, dlv, led, ovr, tmp_out, "2026-05-01", "2026-05-31")
+    assert got.where("summary = 'brand' AND is_total").collect()[0].sales == 20.0
+    assert spark.read.parquet(f"{tmp_out}/line_margins").count() == 1
+    empty = reports.publish_month_report(spark, dlv, led, ovr, f"{tmp_out}/empty", "2025-01-01", "2025-01-31")
+    assert empty.count() == 0 and "row_rank" in empty.columns
+
+
+def test_switches_keep_null_keys_and_trim_codes(spark):
+    from marginkit.operators import costing, coverage, margins, summaries
+    cost = costing.cost_table_build(ledger_df(spark, [{"row_no": 1, "item_code": "A", "unit_cost": "2"}]),
+                                    overrides_df(spark, []))
+    d = deliveries_df(spark, [{"delivery_ts": ts("2026-06-01"), "buyer": None, "item_code": " A\t", "qty": 1,
+                               "amount_idr": 10},
+                              {"delivery_ts": ts("2026-06-01"), "buyer": "K", "item_code": "A", "qty": 1,
+                               "amount_idr": 5}])
+    exact = margins.costed_lines(d, cost).where("currency = 'IDR'")
+    trimmed = margins.costed_lines(d, cost, trim_keys=True).where("currency = 'IDR'")
+    assert exact.where("unit_cost IS NOT NULL").count() == 1
+    assert trimmed.where("unit_cost IS NOT NULL").count() == 2
+    default = summaries.summarize(exact, ["buyer"]).where("is_total").collect()[0]
+    kept = summaries.summarize(exact, ["buyer"], keep_null_keys=True)
+    assert default.sales == 5.0
+    assert kept.where("is_total").collect()[0].sales == 15.0
+    assert kept.where("NOT is_total AND buyer IS NULL").collect()[0].sales == 10.0
+    unc = coverage.uncovered_lines(d.withColumn("brand", F.lit(None).cast("string")), cost.where("item_code = 'Z'"))
+    assert coverage.uncovered_by_code(unc).count() == 0
+    assert coverage.uncovered_by_code(unc, keep_null_keys=True).count() == 2
