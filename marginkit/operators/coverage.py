@@ -19,6 +19,7 @@ from marginkit.functions import clean_code, period_of, ratio, sum0
 from marginkit.operators.costing import costed_codes
 from marginkit.operators.sqlparts import COST_TABLE_CTE, LINES_CTE, trim_ws
 from marginkit.plans.ranking import rank_globally
+from marginkit.plans.sizing import checked_broadcast
 
 FULL_COVERAGE = 0.9999
 
@@ -38,8 +39,8 @@ def period_totals(lines: DataFrame) -> DataFrame:
         sum0("amount").alias("sales"),
         sum0("costed_amount").alias("costed"),
         sum0(F.when(F.col("cost_amount").isNotNull(), F.col("amount"))).alias("with_cost_amount"),
-        sum0("margin").alias("margin"),
-        sum0("cost_amount").alias("cost"),
+        sum0("margin_amount").alias("margin"),
+        sum0("cost_value").alias("cost"),
         F.count(F.lit(1)).alias("lines"))
 
 
@@ -104,8 +105,8 @@ def dated_lines_in_months(deliveries: DataFrame, first_month: str | None = None,
 
 def flag_uncovered(deliveries: DataFrame, cost_table: DataFrame, first_month=None, last_month=None) -> DataFrame:
     """Dated lines with ``period``, trimmed ``code`` and ``uncovered`` (no rupiah cost for the code)."""
-    codes = costed_codes(cost_table.where(F.col("currency") == "IDR")).select(
-        "code", F.lit(True).alias("_costed"))
+    codes = checked_broadcast(costed_codes(cost_table.where(F.col("currency") == "IDR")).select(
+        "code", F.lit(True).alias("_costed")))
     d = dated_lines_in_months(deliveries, first_month, last_month).select(
         "*", period_of("delivery_ts").alias("period"), clean_code("item_code").alias("code"))
     return (d.join(codes, "code", "left")
@@ -115,7 +116,7 @@ def flag_uncovered(deliveries: DataFrame, cost_table: DataFrame, first_month=Non
 
 def uncovered_lines(deliveries: DataFrame, cost_table: DataFrame, first_month=None, last_month=None) -> DataFrame:
     """Dated lines whose trimmed code has no rupiah cost, null codes included, raw columns."""
-    codes = costed_codes(cost_table.where(F.col("currency") == "IDR")).select("code")
+    codes = checked_broadcast(costed_codes(cost_table.where(F.col("currency") == "IDR")).select("code"))
     d = dated_lines_in_months(deliveries, first_month, last_month).select(
         "*", period_of("delivery_ts").alias("period"), clean_code("item_code").alias("code"))
     return d.join(codes, "code", "left_anti").select(*UNCOVERED_COLUMNS)

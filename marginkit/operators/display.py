@@ -151,13 +151,13 @@ FROM stacked LEFT JOIN pc USING (period, currency)"""
 
 _RUN_SQL = """,
 per AS (SELECT period, currency, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS sales,
-               coalesce(sum(margin), 0) AS margin, CAST(coalesce(sum(costed_amount), 0) AS DOUBLE) AS costed
+               CAST(coalesce(sum(margin_amount), 0) AS DOUBLE) AS margin, CAST(coalesce(sum(costed_amount), 0) AS DOUBLE) AS costed
         FROM line_margins GROUP BY 1, 2),
 pi AS (SELECT period,
           CAST(coalesce(sum(CASE WHEN currency = 'IDR' THEN amount END), 0) AS DOUBLE) AS s_idr,
           CAST(coalesce(sum(CASE WHEN currency = 'USD' THEN amount END), 0) AS DOUBLE) AS s_usd,
-          coalesce(sum(CASE WHEN currency = 'IDR' THEN cost_amount END), 0) AS c_idr,
-          coalesce(sum(CASE WHEN currency = 'USD' THEN cost_amount END), 0) AS c_usd,
+          CAST(coalesce(sum(CASE WHEN currency = 'IDR' THEN cost_value END), 0) AS DOUBLE) AS c_idr,
+          CAST(coalesce(sum(CASE WHEN currency = 'USD' THEN cost_value END), 0) AS DOUBLE) AS c_usd,
           CAST(coalesce(sum(CASE WHEN currency = 'IDR' AND cost_amount IS NOT NULL THEN amount END), 0) AS DOUBLE)
             AS k_idr
        FROM line_margins GROUP BY 1),

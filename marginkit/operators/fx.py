@@ -77,8 +77,8 @@ fx AS (
   FROM (SELECT period,
           CAST(coalesce(sum(CASE WHEN currency = 'IDR' THEN amount END), 0) AS DOUBLE) AS sales_idr,
           CAST(coalesce(sum(CASE WHEN currency = 'USD' THEN amount END), 0) AS DOUBLE) AS sales_usd,
-          coalesce(sum(CASE WHEN currency = 'IDR' THEN cost_amount END), 0) AS cost_idr,
-          coalesce(sum(CASE WHEN currency = 'USD' THEN cost_amount END), 0) AS cost_usd
+          CAST(coalesce(sum(CASE WHEN currency = 'IDR' THEN cost_value END), 0) AS DOUBLE) AS cost_idr,
+          CAST(coalesce(sum(CASE WHEN currency = 'USD' THEN cost_value END), 0) AS DOUBLE) AS cost_usd
         FROM line_margins GROUP BY period)),
 mc AS (
   SELECT period, CASE WHEN s = 0 THEN 1.0 ELSE c / s END AS cov
@@ -97,9 +97,9 @@ UNION ALL SELECT period, 'coverage_pct', 3, round_even(cov * 100, 1) FROM mc WHE
 FX_MARGIN_EFFECT_SQL = "WITH " + LINES_CTE + "," + _FX + """,
 pct AS (
   SELECT period,
-    coalesce(sum(CASE WHEN currency = 'IDR' THEN margin END), 0)
+    CAST(coalesce(sum(CASE WHEN currency = 'IDR' THEN margin_amount END), 0) AS DOUBLE)
       / nullif(CAST(coalesce(sum(CASE WHEN currency = 'IDR' THEN costed_amount END), 0) AS DOUBLE), 0) AS margin_pct_idr,
-    coalesce(sum(CASE WHEN currency = 'USD' THEN margin END), 0)
+    CAST(coalesce(sum(CASE WHEN currency = 'USD' THEN margin_amount END), 0) AS DOUBLE)
       / nullif(CAST(coalesce(sum(CASE WHEN currency = 'USD' THEN costed_amount END), 0) AS DOUBLE), 0) AS margin_pct_usd
   FROM line_margins GROUP BY period)
 SELECT fx.period, margin_pct_idr, margin_pct_usd, sales_rate, cost_rate,

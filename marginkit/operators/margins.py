@@ -6,9 +6,9 @@ on the exact, untrimmed item code.  Margin divides by costed revenue only.
 Scale: deliveries are the fact table.  The cost table is turned into one row
 per item with a column per currency before the join, so the fact side is
 read and joined once and only then split into its two currency rows.  The
-join is a plain equi-join; Spark broadcasts the item-sized cost side when its
-estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and adaptive
-execution converts or splits skewed sort-merge joins at runtime otherwise.
+item-sized side is materialised and counted first and broadcast only under
+a row bound (``plans.sizing``); above it the join stays a sort-merge join
+whose skewed partitions (hot items) adaptive execution splits.
 """
 
 from __future__ import annotations
@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from marginkit.functions import clean_code, day_start, period_of, ratio, sum0
 from marginkit.operators.costing import CURRENCIES, source_code, source_name
 from marginkit.operators.sqlparts import KEEP_LAST_CTE, LINES_CTE, num, trim_ws
+from marginkit.plans.sizing import checked_broadcast
 
 AMOUNT_COLUMNS = {"IDR": "amount_idr", "USD": "amount_usd"}
 
+# Money amounts summed exactly: six decimals, as the source amounts carry.
+MONEY = "decimal(38,6)"
+
 LINE_COLUMNS = ["delivery_no", "line_no", "delivery_ts", "buyer", "brand", "item_code", "description",
                 "type2", "type3", "qty", "period", "currency", "sales", "unit_cost", "cost_amount",
                 "margin", "costed_sales", "margin_pct"]
@@ -69,8 +73,10 @@ def costed_lines(deliveries: DataFrame, cost_table: DataFrame, first_day=None, l
     """Every dated delivery line once per currency, with unit cost, cost amount and margin.
 
     Besides the report columns it keeps ``amount`` (the exact decimal sales),
-    ``costed_amount``, ``cost_source``, ``exported_at`` and ``source_file`` so
-    that sums stay exact and audits can trace lines.
+    ``costed_amount``, ``margin_amount`` and ``cost_value`` (margin and cost
+    amount fixed to six decimals), ``cost_source``, ``exported_at`` and
+    ``source_file``.  Sums run over the decimals, so totals are exact and do
+    not depend on how lines are partitioned or ordered.
 
     With ``match_period`` the cost table carries a ``snapshot`` column and a
     line takes the cost of the snapshot of its own month.  By default codes
@@ -89,13 +95,14 @@ def costed_lines(deliveries: DataFrame, cost_table: DataFrame, first_day=None, l
         d = d.where(in_day_range(first_day, last_day))
     if match_period:
         d = d.withColumn("_month", period_of("delivery_ts"))
-        costs = wide_costs(cost_table.withColumnRenamed("snapshot", "_month"), ("_month", "item_code"))
+        costs = checked_broadcast(
+            wide_costs(cost_table.withColumnRenamed("snapshot", "_month"), ("_month", "item_code")))
         joined = d.join(costs, ["_month", "item_code"], "left").drop("_month")
     elif trim_keys:
-        costs = wide_costs(cost_table).withColumnRenamed("item_code", "_code")
+        costs = checked_broadcast(wide_costs(cost_table).withColumnRenamed("item_code", "_code"))
         joined = d.withColumn("_code", clean_code("item_code")).join(costs, "_code", "left").drop("_code")
     else:
-        joined = d.join(wide_costs(cost_table), "item_code", "left")
+        joined = d.join(checked_broadcast(wide_costs(cost_table)), "item_code", "left")
     per_currency = F.array(*[
         F.struct(F.lit(cur).alias("currency"), F.col(AMOUNT_COLUMNS[cur]).alias("amount"),
                  F.col(f"unit_cost_{cur}").alias("unit_cost"),
@@ -118,6 +125,8 @@ def costed_lines(deliveries: DataFrame, cost_table: DataFrame, first_day=None, l
         sales.alias("sales"),
         cost_amount.alias("cost_amount"),
         margin.alias("margin"),
+        margin.cast(MONEY).alias("margin_amount"),
+        cost_amount.cast(MONEY).alias("cost_value"),
         F.when(costed, sales).alias("costed_sales"),
         F.when(costed, F.col("amount")).alias("costed_amount"),
         ratio(margin, sales).alias("margin_pct"),
@@ -163,7 +172,8 @@ def period_matched_cost(deliveries: DataFrame, ledger: DataFrame, overrides: Dat
 
     lines = costed_lines(deliveries, cost_tables_by_snapshot(ledger, overrides), match_period=True)
     agg = lines.groupBy("period", "currency").agg(
-        sum0("amount").alias("sales"), sum0("costed_amount").alias("costed_sales"), sum0("margin").alias("margin"))
+        sum0("amount").alias("sales"), sum0("costed_amount").alias("costed_sales"),
+        sum0("margin_amount").alias("margin"))
     return agg.select("*", ratio("margin", "costed_sales").alias("margin_pct"),
                       ratio("costed_sales", "sales").alias("coverage"))
 
@@ -213,7 +223,8 @@ l AS (
 a AS (
   SELECT period, currency, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS sales,
          CAST(coalesce(sum(CASE WHEN unit_cost IS NOT NULL THEN amount END), 0) AS DOUBLE) AS costed_sales,
-         coalesce(sum(CAST(amount AS DOUBLE) - unit_cost * CAST(qty AS DOUBLE)), 0) AS margin
+         CAST(coalesce(sum(CAST(CAST(amount AS DOUBLE) - unit_cost * CAST(qty AS DOUBLE) AS DECIMAL(38,6))), 0) AS DOUBLE)
+           AS margin
   FROM l GROUP BY 1, 2)
 SELECT period, currency, sales, costed_sales, margin,
        CASE WHEN costed_sales <> 0 THEN margin / costed_sales END AS margin_pct,

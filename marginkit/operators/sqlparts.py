@@ -99,6 +99,8 @@ line_margins AS (
          sales - unit_cost * CAST(qty AS DOUBLE) AS margin,
          CASE WHEN unit_cost IS NOT NULL THEN sales END AS costed_sales,
          CASE WHEN unit_cost IS NOT NULL THEN amount END AS costed_amount,
+         CAST(sales - unit_cost * CAST(qty AS DOUBLE) AS DECIMAL(38,6)) AS margin_amount,
+         CAST(unit_cost * CAST(qty AS DOUBLE) AS DECIMAL(38,6)) AS cost_value,
          CASE WHEN sales <> 0 THEN (sales - unit_cost * CAST(qty AS DOUBLE)) / sales END AS margin_pct
   FROM lines)"""
 
@@ -119,17 +121,17 @@ def summary_sql(keys: list[tuple[str, str]], with_qty: bool, sort: str, source:
     qty_out = "qty," if with_qty else ""
     order_keys = ", ".join(f"{n} ASC" for n in names)
     return f"""
-base{tag} AS (SELECT period, currency, {sel}, qty, amount, costed_amount, margin FROM {source} WHERE {notnull}),
+base{tag} AS (SELECT period, currency, {sel}, qty, amount, costed_amount, margin_amount FROM {source} WHERE {notnull}),
 grp{tag} AS (
   SELECT period, currency, {gcols}, false AS is_total, {qty_sel}
          CAST(coalesce(sum(amount), 0) AS DOUBLE) AS sales,
          CAST(coalesce(sum(costed_amount), 0) AS DOUBLE) AS costed,
-         coalesce(sum(margin), 0) AS margin
+         CAST(coalesce(sum(margin_amount), 0) AS DOUBLE) AS margin
   FROM base{tag} GROUP BY period, currency, {gcols}
   UNION ALL
   SELECT period, currency, {nulls}, true AS is_total, {qty_sel}
          CAST(coalesce(sum(amount), 0) AS DOUBLE), CAST(coalesce(sum(costed_amount), 0) AS DOUBLE),
-         coalesce(sum(margin), 0)
+         CAST(coalesce(sum(margin_amount), 0) AS DOUBLE)
   FROM base{tag} GROUP BY period, currency),
 summ{tag} AS (
   SELECT period, currency, {gcols}, is_total,
