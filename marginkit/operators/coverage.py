@@ -180,7 +180,7 @@ def uncovered_summary(flagged: DataFrame) -> DataFrame:
 
 def padded_code_gap(lines: DataFrame, cost_table: DataFrame) -> DataFrame:
     """Revenue left uncosted only because its code carries white space."""
-    codes = costed_codes(cost_table)
+    codes = checked_broadcast(costed_codes(cost_table))
     gap = (lines.where(F.col("unit_cost").isNull())
            .withColumn("code", clean_code("item_code"))
            .join(codes, ["currency", "code"], "left_semi"))

@@ -9,8 +9,9 @@ a decoy sheet, so the data sheet is the first whose name carries the
 report's prefix, else the first sheet.
 
 All of it is joins and aggregations over the rows: files are scanned in
-parallel, and the per-file header bindings (one row per file) are joined
-back to the data rows.
+parallel, and the per-file sheet choices and header bindings (one row per
+file) are broadcast to the data rows behind a size check, so the rows of a
+large workbook are never shuffled to one task for the binding.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginkit.functions import parse_decimal
+from marginkit.plans.sizing import checked_broadcast
 
 SALES_PREFIX = "6.2.1"
 LEDGER_PREFIX = "9.2"
@@ -78,8 +80,14 @@ def sheet_choice(sheet_rows: DataFrame) -> DataFrame:
 
 
 def _chosen_rows(sheet_rows: DataFrame, kind: str) -> DataFrame:
-    choice = sheet_choice(sheet_rows).where(F.col("kind") == kind).select("file_name", "sheet_no")
-    return unique_rows(sheet_rows).join(choice, ["file_name", "sheet_no"], "left_semi")
+    """Rows of the chosen sheet of each file, copies removed.
+
+    The choice has one row per file and is broadcast behind a size check, so
+    the sheet rows are filtered where they are read; only the kept rows are
+    shuffled to drop copies.
+    """
+    choice = checked_broadcast(sheet_choice(sheet_rows).where(F.col("kind") == kind).select("file_name", "sheet_no"))
+    return unique_rows(sheet_rows.join(choice, ["file_name", "sheet_no"], "left_semi"))
 
 
 def _header_cells(rows: DataFrame, header_row: int) -> DataFrame:
@@ -130,8 +138,8 @@ def sales_scan(sheet_rows: DataFrame) -> DataFrame:
     delivery-date text (``raw_delivery``) for quarantine.
     """
     rows = _chosen_rows(sheet_rows, "sales")
-    positions = (header_map(sheet_rows).groupBy("file_name")
-                 .pivot("field", SALES_FIELDS).agg(F.first("position")))
+    positions = checked_broadcast(header_map(sheet_rows).groupBy("file_name")
+                                  .pivot("field", SALES_FIELDS).agg(F.first("position")))
     data = rows.where((F.col("row_no") > SALES_HEADER_ROW) & _non_empty_row()).join(positions, "file_name", "left")
 
     def cell(field: str) -> Column:
@@ -164,8 +172,8 @@ def date_rejects(scanned: DataFrame) -> DataFrame:
 def ledger_scan(sheet_rows: DataFrame) -> DataFrame:
     """Ledger rows out of inventory-ledger workbooks, measures by position."""
     rows = _chosen_rows(sheet_rows, "ledger")
-    code_pos = (_header_cells(rows, LEDGER_HEADER_ROW).where(F.col("heading") == "Item Code")
-                .groupBy("file_name").agg(F.min("position").alias("code_pos")))
+    code_pos = checked_broadcast(_header_cells(rows, LEDGER_HEADER_ROW).where(F.col("heading") == "Item Code")
+                                 .groupBy("file_name").agg(F.min("position").alias("code_pos")))
     data = rows.where((F.col("row_no") > LEDGER_HEADER_ROW) & _non_empty_row()).join(code_pos, "file_name", "left")
     b = base_name()
     snapshot = F.regexp_extract(b, r"([0-9]{4}-[0-9]{2})", 1)
