@@ -125,16 +125,23 @@ def read_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select("row_no", "item_code", "price_idr", "price_usd")
 
 
+# A table read by fewer tasks than this is spread over the cores before its
+# first join.  Such a table is at most a few splits, so the extra shuffle is
+# small, while leaving it would run the scan, the cost join and the partial
+# aggregation of a large Parquet row group (which cannot be split) in one task.
+SPREAD_BELOW_PARTITIONS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a fact table over the cluster's cores when its scan yields fewer tasks.
+    """Round-robin a table read by only a handful of tasks over the cluster's cores.
 
-    A large table arrives in many file splits and is returned unchanged; a
-    table stored as a few large row groups (which Parquet cannot split)
-    would otherwise run its whole scan, join and partial aggregation in one
-    task.  Counting splits plans the scan but runs no job.
+    A table of many splits is returned unchanged: it already runs in parallel
+    and a repartition would only add a full shuffle.  Counting splits plans
+    the scan but runs no job.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    parts = df.rdd.getNumPartitions()
+    if parts < min(cores, SPREAD_BELOW_PARTITIONS):
         return df.repartition(cores)
     return df
 
