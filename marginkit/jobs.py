@@ -36,103 +36,130 @@ def _uncovered(inp: Inputs) -> DataFrame:
 # Costing --------------------------------------------------------------------
 
 def cost_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ledger row with its first usable unit cost and the fallback step that gave it."""
     return costing.cost_waterfall(Inputs(spark, data_dir).ledger)
 
 
 def cost_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ledger cost per (snapshot, currency, code): the last valid row in file order."""
     return costing.cost_keep_last(Inputs(spark, data_dir).ledger)
 
 
 def override_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Override prices that apply to the latest snapshot: only items the ledger leaves uncosted."""
     inp = Inputs(spark, data_dir)
     kept = costing.cost_keep_last(costing.select_snapshot(inp.ledger))
     return costing.override_fill(inp.overrides, kept)
 
 
 def cost_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit cost per (currency, item) of the latest snapshot, ledger first, overrides filling gaps."""
     return _cost(Inputs(spark, data_dir))
 
 
 def costed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct trimmed codes with a unit cost per currency, for membership tests."""
     return costing.costed_codes(_cost(Inputs(spark, data_dir)))
 
 
 def cost_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First five rows of each currency's cost table, ledger rows in file order first."""
     return costing.cost_preview(_cost(Inputs(spark, data_dir)))
 
 
 def cost_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items and matched revenue per cost source and currency, with uncosted revenue as 'none'."""
     inp = Inputs(spark, data_dir)
     return audits.cost_source_mix(_cost(inp), _lines(inp))
 
 
 def ledger_duplicate_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes listed more than once in one ledger file, with the row whose cost is kept."""
     return costing.ledger_duplicate_items(Inputs(spark, data_dir).ledger)
 
 
 def snapshot_cost_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each item's ledger cost from one month's snapshot to the next."""
     return costing.snapshot_cost_drift(costing.cost_keep_last(Inputs(spark, data_dir).ledger))
 
 
 def cost_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's ledger cost as runs of consecutive months with an equal cost."""
     return costing.cost_history(costing.cost_keep_last(Inputs(spark, data_dir).ledger))
 
 
 def latest_invoice_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit cost per item from its latest supplier invoice line, unfiltered."""
     return costing.latest_invoice_cost(Inputs(spark, data_dir).invoices)
 
 
 def weighted_invoice_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity-weighted invoice price per item, without cancellations and zero lines."""
     return costing.weighted_invoice_cost(Inputs(spark, data_dir).invoices)
 
 
 # Lines and summaries --------------------------------------------------------
 
 def line_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated delivery line in both currencies with unit cost, cost amount and margin."""
     inp = Inputs(spark, data_dir)
     return margins.line_margins(inp.deliveries, _cost(inp))
 
 
 def period_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery lines of June 2026 (whole days), all columns."""
     return margins.period_filter(Inputs(spark, data_dir).deliveries)
 
 
 def active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month from the first to the last delivery, with its line count and whether it gets a report."""
     return margins.active_periods(Inputs(spark, data_dir).deliveries)
 
 
 def period_matched_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly margin per currency when each month is costed with its own ledger snapshot."""
     inp = Inputs(spark, data_dir)
     return margins.period_matched_cost(inp.deliveries, inp.ledger, inp.overrides)
 
 
 def margin_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin by buyer per month and currency, TOTAL first, ranked by margin."""
     return summaries.margin_by_customer(_lines(Inputs(spark, data_dir)))
 
 
 def margin_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin by product group and type, with quantity, per month and currency."""
     return summaries.margin_by_product(_lines(Inputs(spark, data_dir)))
 
 
 def margin_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin by item description, with quantity, per month and currency."""
     return summaries.margin_by_item(_lines(Inputs(spark, data_dir)))
 
 
 def margin_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Margin by brand per month and currency, ranked by sales; its TOTAL is the headline."""
     return summaries.margin_by_brand(_lines(Inputs(spark, data_dir)))
 
 
+def brand_margin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's monthly margin % beside the previous month's, per currency."""
+    return summaries.brand_margin_trend(summaries.margin_by_brand(_lines(Inputs(spark, data_dir))))
+
+
 def margin_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Example of a caller-chosen summary: brand by product group, with quantity, by margin."""
     return summaries.summarize(_lines(Inputs(spark, data_dir)), ["brand", "type3"], with_qty=True)
 
 
 def month_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four summaries of the last month with lines, in rupiah."""
     inp = Inputs(spark, data_dir)
     return reports.month_margin_report(inp.deliveries, inp.ledger, inp.overrides)
 
 
 def monthly_margin_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of every month report in both currencies."""
     inp = Inputs(spark, data_dir)
     return reports.monthly_margin_run(inp.deliveries, inp.ledger, inp.overrides)
 
@@ -140,80 +167,98 @@ def monthly_margin_run(spark: SparkSession, data_dir: str) -> DataFrame:
 # Coverage and FX ------------------------------------------------------------
 
 def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's revenue, per currency, that has a unit cost."""
     return coverage.price_coverage(_lines(Inputs(spark, data_dir)))
 
 
 def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's rupiah revenue whose line has a cost amount."""
     return coverage.month_coverage(_lines(Inputs(spark, data_dir)))
 
 
 def coverage_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each report shows a coverage column and carries a coverage warning."""
     return coverage.coverage_flags(_lines(Inputs(spark, data_dir)))
 
 
 def implied_fx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implied IDR per USD rates of each month from sales and from cost amounts."""
     return fx.implied_fx(_lines(Inputs(spark, data_dir)))
 
 
 def fx_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate sheet of each month: rounded rates and coverage when below full."""
     return fx.fx_sheet(_lines(Inputs(spark, data_dir)))
 
 
 def fx_margin_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IDR and USD margin % of each month beside the drift between the two rates."""
     return fx.fx_margin_effect(_lines(Inputs(spark, data_dir)))
 
 
 def uncovered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated lines whose trimmed code has no rupiah cost, null codes included."""
     return _uncovered(Inputs(spark, data_dir))
 
 
 def uncovered_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncosted rupiah revenue by code, description, brand and types, largest first."""
     return coverage.uncovered_by_code(_uncovered(Inputs(spark, data_dir)))
 
 
 def uncovered_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncosted rupiah revenue by month, code, description, brand and types."""
     return coverage.uncovered_detail(_uncovered(Inputs(spark, data_dir)))
 
 
 def uncovered_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run totals of uncosted rupiah revenue: amount, lines, distinct codes."""
     return coverage.uncovered_stats(_uncovered(Inputs(spark, data_dir)))
 
 
 def uncovered_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly uncosted rupiah revenue and coverage %, with a TOTAL row."""
     inp = Inputs(spark, data_dir)
     return reports.uncovered_revenue_report(inp.deliveries, _cost(inp))
 
 
 def padded_code_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue left uncosted only because its code carries white space."""
     inp = Inputs(spark, data_dir)
     return coverage.padded_code_gap(_lines(inp), _cost(inp))
 
 
 def approx_uncovered_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct uncosted codes per month, cheap enough for every load."""
     return audits.approx_uncovered_codes(_uncovered(Inputs(spark, data_dir)))
 
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of line margin share per month and currency."""
     return audits.approx_margin_quantiles(_lines(Inputs(spark, data_dir)))
 
 
 # Display --------------------------------------------------------------------
 
 def summary_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four summaries as printed: amounts and percentages as text."""
     return display.summary_display(summaries.report_summaries(_lines(Inputs(spark, data_dir))))
 
 
 def report_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names, titles, run date and rate captions of every month report."""
     return display.report_titles(monthly_margin_run(spark, data_dir))
 
 
 def run_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One headline text per month report: sales, margin %, coverage, rates."""
     lines = _lines(Inputs(spark, data_dir))
     brand_totals = summaries.margin_by_brand(lines).where(F.col("is_total"))
     return display.run_headline(reports.monthly_run_figures(lines), brand_totals)
 
 
 def row_data_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line sheet of the last month's rupiah report, numbered in file order."""
     inp = Inputs(spark, data_dir)
     lines = _lines(inp).where((F.col("currency") == "IDR")
                               & (F.col("period") == reports.latest_period(inp.deliveries)))
@@ -223,10 +268,12 @@ def row_data_display(spark: SparkSession, data_dir: str) -> DataFrame:
 # Audits ---------------------------------------------------------------------
 
 def margin_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose margin exceeds half of their sales, both currencies."""
     return audits.margin_outliers(_lines(Inputs(spark, data_dir)))
 
 
 def cost_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rupiah margin, coverage and outliers under ledger and invoice-based costs."""
     inp = Inputs(spark, data_dir)
     sources = {
         "ledger": _cost(inp).where(F.col("currency") == "IDR").select("item_code", "unit_cost"),
@@ -238,78 +285,95 @@ def cost_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw sales per month and currency against each summary's TOTAL."""
     inp = Inputs(spark, data_dir)
     return audits.sales_reconciliation(inp.deliveries, _lines(inp))
 
 
 def margin_variance_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, the margin gap to a costing that books missing ledger costs as zero."""
     inp = Inputs(spark, data_dir)
     booked = costing.ledger_unit_cost_as_booked(costing.select_snapshot(inp.ledger))
     return audits.margin_variance_by_item(inp.deliveries, _cost(inp), booked)
 
 
 def override_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every override row and currency: applied, superseded, has_ledger_cost or no_price."""
     inp = Inputs(spark, data_dir)
     kept = costing.cost_keep_last(costing.select_snapshot(inp.ledger))
     return audits.override_usage(inp.overrides, kept, _lines(inp))
 
 
 def override_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Costed items sharing a description with an uncosted code (renamed codes)."""
     inp = Inputs(spark, data_dir)
     return audits.override_candidates(inp.deliveries, _uncovered(inp), _cost(inp))
 
 
 def ledger_unparsable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger measure cells that are not plain numbers, per snapshot, currency and column."""
     return audits.ledger_unparsable_cells(Inputs(spark, data_dir).ledger)
 
 
 def repeated_delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery lines that occur more than once identically, with their copies."""
     return audits.repeated_delivery_lines(Inputs(spark, data_dir).deliveries)
 
 
 def late_line_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months whose report must be rerun because lines were exported after it."""
     return audits.late_line_months(Inputs(spark, data_dir).deliveries)
 
 
 def export_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line count, undated lines, amount totals and delivery span per export file."""
     return audits.export_file_totals(Inputs(spark, data_dir).deliveries)
 
 
 # Ingestion and workbook rows ----------------------------------------------
 
 def delivery_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery lines typed, with their month and a quarantine flag for undated lines."""
     return ingest.delivery_export_ingest(Inputs(spark, data_dir).deliveries)
 
 
 def ledger_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows with measure cells parsed and bad cells counted."""
     return ingest.ledger_snapshot_ingest(Inputs(spark, data_dir).ledger)
 
 
 def cost_override_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The override sheet as one typed price per row and currency."""
     return ingest.cost_override_ingest(Inputs(spark, data_dir).overrides)
 
 
 def ap_invoice_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplier invoice lines with trimmed codes and each line's kind."""
     return ingest.ap_invoice_ingest(Inputs(spark, data_dir).invoices)
 
 
 def workbook_sheet_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet of each exported workbook that holds the report data."""
     return workbooks.sheet_choice(Inputs(spark, data_dir).sheet_rows)
 
 
 def workbook_header_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell position of each needed heading in every delivery-status workbook."""
     return workbooks.header_map(Inputs(spark, data_dir).sheet_rows)
 
 
 def workbook_sales_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed delivery lines out of delivery-status workbook rows."""
     return workbooks.sales_scan(Inputs(spark, data_dir).sheet_rows).select(*workbooks.SALES_SCAN_COLUMNS)
 
 
 def workbook_date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workbook rows whose delivery date is not a date, with the raw text."""
     return workbooks.date_rejects(workbooks.sales_scan(Inputs(spark, data_dir).sheet_rows))
 
 
 def workbook_ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger rows out of inventory-ledger workbook rows, measures by position."""
     return workbooks.ledger_scan(Inputs(spark, data_dir).sheet_rows)
 
 
@@ -323,6 +387,7 @@ def _delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sums per currency kept current while delivery files stream in."""
     work = new_work_dir(spark, "monthly-totals")
     delivery_streams.run_monthly_totals(_delivery_stream(spark, data_dir), _cost(Inputs(spark, data_dir)),
                                         f"{work}/out", f"{work}/checkpoint")
@@ -330,6 +395,7 @@ def delivery_stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def brand_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand summaries kept current while delivery files stream in; late lines restate their month."""
     work = new_work_dir(spark, "brand-summary")
     delivery_streams.run_brand_summary(_delivery_stream(spark, data_dir), _cost(Inputs(spark, data_dir)),
                                        f"{work}/out", f"{work}/checkpoint")
@@ -337,6 +403,7 @@ def brand_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uncovered_stream_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly uncosted rupiah revenue kept current while delivery files stream in."""
     work = new_work_dir(spark, "uncovered-watch")
     delivery_streams.run_uncovered_watch(_delivery_stream(spark, data_dir), _cost(Inputs(spark, data_dir)),
                                          f"{work}/out", f"{work}/checkpoint")
@@ -344,6 +411,7 @@ def uncovered_stream_watch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published cost table merged snapshot by snapshot as ledger files land."""
     work = new_work_dir(spark, "cost-upsert")
     folder, glob = delivery_streams.table_stream_source(data_dir, "stock_ledger")
     stream = cost_upsert.ledger_stream(spark, folder, glob)

@@ -137,10 +137,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table of many splits is returned unchanged: it already runs in parallel
     and a repartition would only add a full shuffle.  Counting splits plans
-    the scan but runs no job.
+    the scan but runs no job; where a session cannot count them (a remote
+    client), the table is returned unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
     if parts < min(cores, SPREAD_BELOW_PARTITIONS):
         return df.repartition(cores)
     return df
