@@ -5,7 +5,10 @@ are range-partitioned and sorted by Spark (a distributed sort), written once
 to the checkpoint folder so that every later read sees the same partitions
 even after an executor is lost, counted per partition (one small row per
 partition), and numbered by adding each partition's offset to the row's
-position inside it.
+position inside it.  Rows equal in every ordering key may be numbered in
+any order, so a random last key lets the range partitioner split a large
+block of equal keys (many copies of one line) over several tasks; the
+checkpoint fixes the drawn order.
 """
 
 from __future__ import annotations
@@ -19,7 +22,9 @@ from marginkit.session import checkpoint_root
 def rank_globally(df: DataFrame, order: list[Column], name: str = "row_rank", as_long: bool = False) -> DataFrame:
     """``df`` with ``name`` = 1..n in ``order``; ties keep an arbitrary but consistent order."""
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = (df.withColumn("_tie", F.rand(seed=17))
+               .orderBy(*order, F.col("_tie")).drop("_tie")
+               .checkpoint(eager=True))
     local = (ordered
              .withColumn("_pid", F.spark_partition_id())
              .withColumn("_pos", F.monotonically_increasing_id()))

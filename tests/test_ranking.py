@@ -21,3 +21,12 @@ def test_rank_matches_python_sort(spark):
 def test_rank_of_empty_frame(spark):
     df = spark.createDataFrame([], "v int")
     assert rank_globally(df, [F.col("v").asc()]).count() == 0
+
+
+def test_block_of_equal_keys_is_numbered_consecutively(spark):
+    rows = [("hot", 1)] * 3000 + [("a", 0), ("z", 2)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(5)
+    got = rank_globally(df, [F.col("v").asc(), F.col("k").asc()])
+    ranks = sorted(r.row_rank for r in got.where("k = 'hot'").collect())
+    assert ranks == list(range(2, 3002))
+    assert [r.k for r in got.where("row_rank IN (1, 3002)").orderBy("row_rank").collect()] == ["a", "z"]
