@@ -252,9 +252,7 @@ def report_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One headline text per month report: sales, margin %, coverage, rates."""
-    lines = _lines(Inputs(spark, data_dir))
-    brand_totals = summaries.margin_by_brand(lines).where(F.col("is_total"))
-    return display.run_headline(reports.monthly_run_figures(lines), brand_totals)
+    return display.run_headline(reports.monthly_run_figures(_lines(Inputs(spark, data_dir))))
 
 
 def row_data_display(spark: SparkSession, data_dir: str) -> DataFrame:

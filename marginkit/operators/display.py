@@ -71,18 +71,20 @@ def report_titles(run: DataFrame, run_date: _dt.date | None = None, threshold: f
     )
 
 
-def run_headline(run: DataFrame, brand_totals: DataFrame) -> DataFrame:
-    """One headline per report: sales and margin % of the brand TOTAL, coverage and rates."""
+def run_headline(run: DataFrame) -> DataFrame:
+    """One headline per report: sales and margin % of the month, coverage and both rates.
+
+    ``run`` is the monthly run's figures.  The brand summary's TOTAL row
+    covers every line of the month (a null brand counts as ETC), so its sales
+    and margin % are the run's own figures and need no second pass.
+    """
     rates = F.concat(F.coalesce(format_rate("sales_rate"), F.lit("N/A")), F.lit(" / "),
                      F.coalesce(format_rate("cost_rate"), F.lit("N/A")))
-    return (run.select("period", "currency", "month_coverage", "sales_rate", "cost_rate")
-            .join(brand_totals.select("period", "currency", F.col("sales").alias("b_sales"),
-                                      F.col("margin_pct").alias("b_pct")), ["period", "currency"], "left")
-            .select("period", "currency",
-                    format_amount("b_sales").alias("sales_text"),
-                    format_percent("b_pct").alias("margin_pct_text"),
-                    format_percent("month_coverage").alias("coverage_text"),
-                    rates.alias("rates_text")))
+    return run.select("period", "currency",
+                      format_amount("sales").alias("sales_text"),
+                      format_percent("margin_pct").alias("margin_pct_text"),
+                      format_percent("month_coverage").alias("coverage_text"),
+                      rates.alias("rates_text"))
 
 
 # File order of delivery lines, then the remaining columns as tie-breakers.

@@ -148,3 +148,14 @@ def test_uncovered_summary_counts_match_listing(spark, sf001):
     unc = coverage.uncovered_lines(inp.deliveries, cost)
     assert rep["TOTAL"].uncovered_rows == unc.count()
     assert pytest.approx(rep["TOTAL"].uncovered_idr) == float(unc.agg(F.sum("amount_idr")).collect()[0][0] or 0)
+
+
+def test_headline_equals_brand_total_row(spark, sf001):
+    from marginkit.operators import display
+    from marginkit.plans import reports
+    lm = jobs._lines(Inputs(spark, sf001))
+    head = {(r.period, r.currency): r for r in display.run_headline(reports.monthly_run_figures(lm)).collect()}
+    shown = display.summary_display(summaries.report_summaries(lm)).where("summary = 'brand' AND row_rank = 1")
+    for r in shown.collect():
+        h = head[(r.period, r.currency)]
+        assert (h.sales_text, h.margin_pct_text) == (r.sales_text, r.margin_pct_text)
