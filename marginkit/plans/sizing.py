@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from marginkit.session import checkpoint_root
 
 # About 80 bytes per item row: a million rows is a broadcast of roughly 80 MB.
+# A session can change the bound with the setting below.
 BROADCAST_MAX_ROWS = 1_000_000
+MAX_ROWS_SETTING = "marginkit.broadcast.maxRows"
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` materialised; marked for broadcast only when it has at most ``max_rows`` rows."""
     if df.isStreaming:
         return df
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    if max_rows is None:
+        max_rows = int(spark.conf.get(MAX_ROWS_SETTING, str(BROADCAST_MAX_ROWS)))
+    checkpoint_root(spark)
     fixed = df.checkpoint(eager=True)
     return F.broadcast(fixed) if fixed.count() <= max_rows else fixed

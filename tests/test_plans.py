@@ -35,3 +35,24 @@ def test_no_python_evaluation_in_report_plans(spark, sf0001):
 def test_summaries_aggregate_partially_before_the_shuffle(spark, sf0001):
     plan = _plan(jobs.margin_by_customer(spark, sf0001))
     assert "partial_sum" in plan and "Expand" in plan
+
+
+def test_cost_side_over_the_bound_is_not_broadcast(spark, sf0001):
+    from marginkit.plans.sizing import MAX_ROWS_SETTING
+    inp = Inputs(spark, sf0001)
+    cost = jobs._cost(inp)
+    small = margins.costed_lines(inp.deliveries, cost)
+    spark.conf.set(MAX_ROWS_SETTING, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = margins.costed_lines(inp.deliveries, cost)
+        plan = _plan(large)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        cols = ["delivery_no", "line_no", "currency", "unit_cost", "margin_amount"]
+        assert large.select(*cols).exceptAll(small.select(*cols)).count() == 0
+        assert small.count() == large.count()
+    finally:
+        spark.conf.unset(MAX_ROWS_SETTING)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
