@@ -388,7 +388,8 @@ def delivery_stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFr
     """Monthly sums per currency kept current while delivery files stream in."""
     work = new_work_dir(spark, "monthly-totals")
     delivery_streams.run_monthly_totals(_delivery_stream(spark, data_dir), _cost(Inputs(spark, data_dir)),
-                                        f"{work}/out", f"{work}/checkpoint")
+                                        f"{work}/out", f"{work}/checkpoint",
+                                        state_partitions=delivery_streams.STATE_PARTITIONS)
     return delivery_streams.read_monthly_totals(spark, f"{work}/out")
 
 
@@ -396,7 +397,8 @@ def brand_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brand summaries kept current while delivery files stream in; late lines restate their month."""
     work = new_work_dir(spark, "brand-summary")
     delivery_streams.run_brand_summary(_delivery_stream(spark, data_dir), _cost(Inputs(spark, data_dir)),
-                                       f"{work}/out", f"{work}/checkpoint")
+                                       f"{work}/out", f"{work}/checkpoint",
+                                       state_partitions=delivery_streams.STATE_PARTITIONS)
     return delivery_streams.read_brand_summary(spark, f"{work}/out")
 
 
@@ -404,7 +406,8 @@ def uncovered_stream_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly uncosted rupiah revenue kept current while delivery files stream in."""
     work = new_work_dir(spark, "uncovered-watch")
     delivery_streams.run_uncovered_watch(_delivery_stream(spark, data_dir), _cost(Inputs(spark, data_dir)),
-                                         f"{work}/out", f"{work}/checkpoint")
+                                         f"{work}/out", f"{work}/checkpoint",
+                                         state_partitions=delivery_streams.STATE_PARTITIONS)
     return delivery_streams.read_uncovered_watch(spark, f"{work}/out")
 
 
@@ -414,5 +417,5 @@ def cost_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, glob = delivery_streams.table_stream_source(data_dir, "stock_ledger")
     stream = cost_upsert.ledger_stream(spark, folder, glob)
     cost_upsert.run_cost_table_upsert(spark, stream, Inputs(spark, data_dir).overrides, f"{work}/out",
-                                      f"{work}/checkpoint")
+                                      f"{work}/checkpoint", shuffle_partitions=delivery_streams.STATE_PARTITIONS)
     return cost_upsert.read_cost_table(spark, f"{work}/out")

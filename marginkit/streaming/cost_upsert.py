@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from marginkit.operators.costing import cost_keep_last, override_fill
 from marginkit.operators.sqlparts import COST_TABLE_CTE, LATEST_SNAPSHOT
 from marginkit.sources import sinks
+from marginkit.streaming.deliveries import start_stream
 from marginkit.sources.tables import STOCK_LEDGER
 
 PUBLISHED = T.StructType([
@@ -79,7 +80,7 @@ def merge_snapshot(spark: SparkSession, batch: DataFrame, overrides: DataFrame,
 
 
 def run_cost_table_upsert(spark: SparkSession, ledger_stream: DataFrame, overrides: DataFrame, out_dir: str,
-                          checkpoint_dir: str, once: bool = True):
+                          checkpoint_dir: str, once: bool = True, shuffle_partitions: int | None = None):
     """Merge every landing ledger snapshot into ``out_dir/table``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_snapshot(spark, batch, overrides, out_dir)
@@ -87,10 +88,7 @@ def run_cost_table_upsert(spark: SparkSession, ledger_stream: DataFrame, overrid
     writer = (ledger_stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
     if once:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if once:
-        query.awaitTermination()
-    return query
+    return start_stream(writer, spark, shuffle_partitions, once)
 
 
 def ledger_stream(spark: SparkSession, source_dir: str, file_glob: str | None = None,
