@@ -216,6 +216,11 @@ def uncovered_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.uncovered_stats(_uncovered(Inputs(spark, data_dir)))
 
 
+def uncovered_code_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each uncosted code: first and last month sold without a cost, months, lines and revenue."""
+    return coverage.uncovered_code_months(_uncovered(Inputs(spark, data_dir)))
+
+
 def uncovered_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly uncosted rupiah revenue and coverage %, with a TOTAL row."""
     inp = Inputs(spark, data_dir)

@@ -152,6 +152,20 @@ def uncovered_detail(uncovered: DataFrame, keep_null_keys: bool = False) -> Data
     return rank_globally(grouped, order)
 
 
+def uncovered_code_months(uncovered: DataFrame) -> DataFrame:
+    """How long each uncosted code has sold without a cost: first and last month, months, lines, revenue.
+
+    Codes are trimmed (case kept); null codes, which no cost can be
+    registered for, are left out.  Codes selling uncosted month after month
+    are the ones to register first.
+    """
+    return (uncovered.where(F.col("code").isNotNull())
+            .groupBy("code")
+            .agg(F.min("period").alias("first_period"), F.max("period").alias("last_period"),
+                 F.count_distinct("period").alias("months"), F.count(F.lit(1)).alias("lines"),
+                 sum0("amount_idr").alias("sales_idr")))
+
+
 def uncovered_stats(uncovered: DataFrame) -> DataFrame:
     """Run totals of uncosted revenue: amount, lines and distinct trimmed codes."""
     return uncovered.agg(sum0("amount_idr").alias("uncovered_idr"),
@@ -241,6 +255,11 @@ FROM (SELECT period, item_code, description, brand, type3, type2,
         AND type3 IS NOT NULL AND type2 IS NOT NULL
       GROUP BY 1, 2, 3, 4, 5, 6)"""
 
+UNCOVERED_CODE_MONTHS_SQL = "WITH " + UNCOVERED_CTE + """
+SELECT code, min(period) AS first_period, max(period) AS last_period, count(DISTINCT period) AS months,
+       count(*) AS lines, CAST(coalesce(sum(amount_idr), 0) AS DOUBLE) AS sales_idr
+FROM uncovered WHERE code IS NOT NULL GROUP BY code"""
+
 UNCOVERED_STATS_SQL = "WITH " + UNCOVERED_CTE + """
 SELECT CAST(coalesce(sum(amount_idr), 0) AS DOUBLE) AS uncovered_idr, count(*) AS rows,
        count(DISTINCT code) AS codes
