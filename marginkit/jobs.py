@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marginkit.operators import audits, costing, coverage, display, fx, margins, summaries
 from marginkit.plans import reports
+from marginkit.plans.sizing import materialize
 from marginkit.session import new_work_dir
 from marginkit.sources import ingest, workbooks
 from marginkit.streaming import cost_upsert, deliveries as delivery_streams
@@ -22,7 +23,10 @@ from marginkit.sources.tables import Inputs
 
 
 def _cost(inp: Inputs) -> DataFrame:
-    return costing.cost_table_build(inp.ledger, inp.overrides)
+    """The latest snapshot's cost table, built once per job (item-sized) and reused by every step."""
+    if "cost_table" not in inp._cache:
+        inp._cache["cost_table"] = materialize(costing.cost_table_build(inp.ledger, inp.overrides))
+    return inp._cache["cost_table"]
 
 
 def _lines(inp: Inputs) -> DataFrame:
@@ -54,7 +58,8 @@ def override_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit cost per (currency, item) of the latest snapshot, ledger first, overrides filling gaps."""
-    return _cost(Inputs(spark, data_dir))
+    inp = Inputs(spark, data_dir)
+    return costing.cost_table_build(inp.ledger, inp.overrides)
 
 
 def costed_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,12 @@ BROADCAST_MAX_ROWS = 1_000_000
 MAX_ROWS_SETTING = "marginkit.broadcast.maxRows"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small, reused frame once to the checkpoint folder and read it from there."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` materialised; marked for broadcast only when it has at most ``max_rows`` rows."""
     if df.isStreaming:
