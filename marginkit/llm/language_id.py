@@ -93,7 +93,7 @@ def fit_pieces(counts: dict[str, dict[str, int]], pieces: dict[str, int], rounds
     """Expectation maximisation of each language's piece probabilities from its word counts."""
     languages = sorted(counts)
     words = sorted({w for c in counts.values() for w in c}, key=lambda w: (len(w), w))
-    weight = np.array([[counts[g].get(w, 0) for g in languages] for w in words], float).reshape(-1, len(languages))
+    weight = np.array([[counts[g].get(w, 0) for g in languages] for w in words], float).reshape(len(words), len(languages))
     size = max(pieces.values(), default=0) + 1
     model = PieceModels(languages, pieces, np.full((size, len(languages)), 1 / size))
     blocks = [(model.lattice(words[i : i + 8192]), words[i : i + 8192], weight[i : i + 8192]) for i in range(0, len(words), 8192)]
