@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginkit.plans.sizing import materialize
@@ -25,6 +25,8 @@ SHINGLE = 5
 #: Two permutations (two minima, two maxima) make a band: at similarity 0.75 a pair is missed
 #: by all bands once in about nine thousand times.
 BANDS, PER_BAND = 24, 2
+#: Two bits of each extreme under these many permutations estimate a pair's similarity.
+PERMUTATIONS = 256
 SIMILAR = 75
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -63,25 +65,23 @@ class Shingler:
         return out
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """One key per band for each non-empty set, from its smallest and largest values under the
-    band's permutations, and two bits of every such value, packed into three integers."""
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """For each non-empty set one key per band, from its smallest and largest values under the
+    band's permutations, then two bits of the extremes under every permutation."""
     rng = np.random.default_rng(75)
     flat = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    keys = np.zeros((len(sets), BANDS), np.uint64)
-    bits, place = np.zeros((len(sets), BANDS * PER_BAND // 16), np.uint64), 0
-    for band in range(BANDS):
-        key = np.full(len(sets), band, np.uint64)
-        for _ in range(PER_BAND):
-            salt, factor = rng.integers(0, 2**63, 2, np.uint64)
-            dealt = (flat ^ salt) * (factor * np.uint64(2) + np.uint64(1))
-            for extreme in (np.minimum, np.maximum):
-                value = mix(extreme.reduceat(dealt, starts))
-                bits[:, place // 32] |= (value & np.uint64(3)) << np.uint64(place % 32 * 2)
-                key, place = mix(key * PRIME + value), place + 1
-        keys[:, band] = key
-    return keys, bits
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
+    bits = np.zeros((len(sets), PERMUTATIONS // 16), np.uint64)
+    for turn in range(PERMUTATIONS):
+        salt, factor = rng.integers(0, 2**63, 2, np.uint64)
+        dealt = (flat ^ salt) * (factor * np.uint64(2) + np.uint64(1))
+        for side, extreme in enumerate((np.minimum, np.maximum)):
+            value = mix(extreme.reduceat(dealt, starts))
+            bits[:, turn // 16] |= (value & np.uint64(3)) << np.uint64(turn % 16 * 4 + 2 * side)
+            if turn < BANDS * PER_BAND:
+                keys[:, turn // PER_BAND] = mix(keys[:, turn // PER_BAND] * PRIME + value)
+    return np.hstack([keys, bits])
 
 
 def sketch(docs: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def sketch(docs: DataFrame) -> DataFrame:
         def describe(texts: pa.Array) -> list[pa.Array]:
             sets = shingler.sets(texts)
             full = [s for s in sets if len(s)]
-            made = iter(np.hstack(signatures(full)).view(np.int64)) if full else iter(())
+            made = iter(signatures(full).view(np.int64)) if full else iter(())
             return [
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
@@ -124,14 +124,19 @@ def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.select("a", "b", "text", "text_b").mapInArrow(run, "a long, b long")
 
 
-def promising(x: str, y: str) -> Column:
-    """Whether two described sets can be similar enough, by their sizes and signature bits.
+def close_in_size(n: str, m: str) -> str:
+    return f"100 * least({n}, {m}) >= {SIMILAR} * greatest({n}, {m})"
 
-    Of 96 two-bit values about 78 agree at similarity 0.75; fewer than 64 do once in some five
-    thousand such pairs. Most pairs with a similarity under 0.4 are turned away here.
+
+def alike(x: str, y: str) -> str:
+    """Whether two sets can be similar enough by their signature bits.
+
+    Of 512 two-bit values about 96 differ at similarity 0.75, and more than 127 do once in some
+    four thousand such pairs. Most pairs with a similarity under 0.6 are turned away here, and
+    most of those by the first quarter of the values.
     """
-    unlike = lambda i: f"bit_count(({x}.bits[{i}] ^ {y}.bits[{i}] | shiftright({x}.bits[{i}] ^ {y}.bits[{i}], 1)) & {0x5555555555555555}L)"
-    return F.expr(f"100 * least({x}.n, {y}.n) >= {SIMILAR} * greatest({x}.n, {y}.n) and {' + '.join(map(unlike, range(3)))} <= 32")
+    differ = [f"bit_count(({x}[{i}] ^ {y}[{i}] | shiftright({x}[{i}] ^ {y}[{i}], 1)) & {0x5555555555555555}L)" for i in range(PERMUTATIONS // 16)]
+    return f"{' + '.join(differ[:4])} <= 42 and {' + '.join(differ)} <= 127"
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -150,22 +155,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     full = sketches.where("n_shingles > 0")
     same = full.groupBy("digest").agg(F.min("doc_id").alias("rep"))
     one = full.join(same, (full["digest"] == same["digest"]) & (full["doc_id"] == same["rep"]), "left_semi").dropDuplicates(["doc_id"])
-    described = F.struct("doc_id", F.col("n_shingles").alias("n"), F.slice("signature", BANDS + 1, 3).alias("bits"))
-    unique = one.select(described.alias("doc"), F.explode(F.slice("signature", 1, BANDS)).alias("key"))
-    first = unique.groupBy("key").agg(F.min("doc").alias("first"), F.count("*").alias("size")).where("size > 1")
-    members = materialize(unique.join(first, "key").select("key", "doc", "first"))
+    bits = one.select(F.col("doc_id").alias("owner"), F.slice("signature", BANDS + 1, PERMUTATIONS // 16).alias("bits"))
+    unique = one.select("doc_id", F.col("n_shingles").alias("n"), F.explode(F.slice("signature", 1, BANDS)).alias("key"))
+    first = unique.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("size")).where("size > 1")
+    members = materialize(unique.join(first, "key").select("key", "doc_id", "n", "first"))
 
-    pairs = members.where(F.expr("doc.doc_id != first.doc_id") & promising("doc", "first")).selectExpr("first.doc_id as a", "doc.doc_id as b").distinct()
+    pairs = members.where("doc_id != first.doc_id and " + close_in_size("n", "first.n")).selectExpr("first.doc_id as a", "doc_id as b").distinct()
+    pairs = pairs.join(bits.toDF("b", "bits_b"), "b").join(bits.toDF("a", "bits_a"), "a").where(alike("bits_a", "bits_b")).select("a", "b")
     links = materialize(confirm(pairs, docs))
     groups = components(links)
 
-    placed = members.join(groups, members["doc.doc_id"] == groups["node"], "left").select("key", "doc", F.col("first.doc_id").alias("first"), F.coalesce("root", "doc.doc_id").alias("root"))
+    placed = members.join(groups, members["doc_id"] == groups["node"], "left").select("key", "doc_id", "n", F.col("first.doc_id").alias("first"), F.coalesce("root", "doc_id").alias("root"))
     sizes = placed.groupBy("key", "root").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("size", "root")).alias("largest"), F.count("*").alias("groups"), F.sum("size").alias("all")).where("groups > 1 and all > 2")
-    open_buckets = materialize(placed.where("doc.doc_id != first").join(largest.selectExpr("key", "largest.root as main"), "key"))
-    outside = open_buckets.where("root != main").selectExpr("key", "doc as other", "root as own")
-    rest = outside.join(open_buckets, (outside["key"] == open_buckets["key"]) & F.expr("own != root") & promising("other", "doc"))
-    late = confirm(rest.selectExpr("least(doc.doc_id, other.doc_id) as a", "greatest(doc.doc_id, other.doc_id) as b").distinct(), docs)
+    open_buckets = placed.where("doc_id != first").join(largest.selectExpr("key", "largest.root as main"), "key")
+    open_buckets = materialize(open_buckets.join(bits, F.col("doc_id") == F.col("owner")).drop("owner", "first"))
+    outside = open_buckets.where("root != main").selectExpr("key as own_key", "doc_id as other", "n as own_n", "root as own_root", "bits as own_bits")
+    rest = outside.join(open_buckets, F.expr("own_key = key and own_root != root and " + close_in_size("own_n", "n") + " and " + alike("own_bits", "bits")))
+    late = confirm(rest.selectExpr("least(doc_id, other) as a", "greatest(doc_id, other) as b").distinct(), docs)
     groups = components(groups.toDF("a", "b").union(late))
 
     roots = same.join(groups, same["rep"] == groups["node"], "left").select("digest", F.coalesce("root", "rep").alias("root"))

@@ -189,7 +189,7 @@ def fit_toxicity(texts: list[str | None], toxic: list[int], folds: int = 4) -> T
     offsets, flat = split(pa.array(texts, pa.string()))
     words = flat.to_pylist()
     sets = [{plain(w) for w in words[a:b]} - {""} for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-    fold = np.arange(len(texts)) % folds
+    fold = np.random.default_rng(folds).permutation(len(texts)) % folds
     inputs = np.zeros((len(words), FEATURES), np.float32)
     for k in range(folds):
         others = np.flatnonzero(fold != k)

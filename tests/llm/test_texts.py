@@ -120,7 +120,7 @@ def test_forward_algorithm_sums_all_segmentations():
 def test_toxicity_finds_one_word_in_a_long_text(spark):
     rng = random.Random(2)
     text = lambda n, word="": " ".join([*(f"{rng.choice('bcdfg')}{rng.choice('aeiou')}t" for _ in range(n)), word])
-    texts = [text(rng.randrange(5, 80), "horrid" if i % 4 == 0 else "") for i in range(240)]
+    texts = [text(rng.randrange(5, 40), "horrid " if i % 4 == 0 else "") + text(rng.randrange(5, 40)) for i in range(240)]
     model = toxicity.fit_toxicity(texts, [int(i % 4 == 0) for i in range(240)])
     rows = toxicity.score_toxicity(documents(spark, [text(400, "Horrid! ") + text(300), text(700), *ODD]), model).orderBy("doc_id").collect()
     assert [r["predicted"] for r in rows[:4]] == [1, 0, 0, 0]
