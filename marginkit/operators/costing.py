@@ -154,8 +154,7 @@ def cost_tables_by_snapshot(ledger: DataFrame, overrides: DataFrame) -> DataFram
     """The cost table of every snapshot at once, keyed (snapshot, currency, item_code).
 
     Same rules as ``cost_table_build`` per snapshot.  The override sheet is
-    matched to each (snapshot, currency) of the ledger by an equi-join on
-    currency, a product of two small tables (sheet rows x snapshots).
+    repeated for each month that the ledger has a snapshot of.
     """
     kept = cost_keep_last(ledger)
     ledger_cost = kept.select("snapshot", "currency", "item_code", F.col("cost").alias("unit_cost"),
@@ -163,9 +162,10 @@ def cost_tables_by_snapshot(ledger: DataFrame, overrides: DataFrame) -> DataFram
     last = (override_prices(overrides)
             .groupBy("currency", "item_code")
             .agg(F.max_by("price", "row_no").alias("price"), F.max("row_no").alias("row_no")))
-    snaps = kept.select("snapshot", "currency").distinct()
+    # every snapshot of the ledger, also where it holds no usable cost in a currency
+    snapshots = ledger.agg(F.sort_array(F.collect_set("snapshot"))).scalar()
     ledger_codes = kept.select("snapshot", "currency", clean_code("item_code").alias("item_code"))
-    fills = (last.join(snaps, "currency")
+    fills = (last.withColumn("snapshot", F.explode(snapshots))
              .join(ledger_codes, ["snapshot", "currency", "item_code"], "left_anti")
              .select("snapshot", "currency", "item_code", F.col("price").alias("unit_cost"),
                      F.lit("override").alias("cost_source"), "row_no"))

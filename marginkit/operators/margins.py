@@ -206,11 +206,11 @@ ovr AS (
 ovr_last AS (
   SELECT currency, item_code, price FROM (
     SELECT *, row_number() OVER (PARTITION BY currency, item_code ORDER BY row_no DESC) AS rn FROM ovr) WHERE rn = 1),
-snaps AS (SELECT DISTINCT snapshot, currency FROM keep_last),
+snaps AS (SELECT DISTINCT snapshot FROM stock_ledger),
 costs AS (
   SELECT snapshot, currency, item_code, cost AS unit_cost FROM keep_last
   UNION ALL
-  SELECT s.snapshot, o.currency, o.item_code, o.price FROM ovr_last o JOIN snaps s USING (currency)
+  SELECT s.snapshot, o.currency, o.item_code, o.price FROM ovr_last o CROSS JOIN snaps s
   WHERE NOT EXISTS (SELECT 1 FROM keep_last k WHERE k.snapshot = s.snapshot AND k.currency = o.currency
                     AND {trim_ws('k.item_code')} = o.item_code)),
 l AS (

@@ -61,14 +61,15 @@ def publish_month_report(spark: SparkSession, deliveries: DataFrame, ledger: Dat
                          snapshot: str | None = None) -> DataFrame:
     """Publish one range's costed lines and its four summaries; return the summaries.
 
-    The costed lines are written once (partitioned by period, read back with
-    their schema so an empty range still has its columns) and the summaries
-    are computed from that written table.
+    Each range and currency has a folder of its own under ``out_dir``, replaced
+    as a whole, so a report never takes in lines of another one.  The costed
+    lines are written once (and read back with their schema, so an empty range
+    still has its columns) and the summaries are computed from that table.
     """
-    out = out_dir.rstrip("/")
+    out = f"{out_dir.rstrip('/')}/{currency}/{first_day}_{last_day}"
     cost = costing.cost_table_build(ledger, overrides, snapshot)
     lines = margins.costed_lines(deliveries, cost, first_day, last_day, currencies=(currency,))
-    sinks.publish(lines, f"{out}/line_margins", ["period"])
+    sinks.publish(lines, f"{out}/line_margins")
     written = spark.read.schema(lines.schema).parquet(f"{out}/line_margins")
     summary = summaries.report_summaries(written.withColumn("_range", F.lit("range")), group_cols=["_range"])
     sinks.publish(summary.select(*REPORT_SUMMARY_COLUMNS), f"{out}/summaries")
@@ -142,17 +143,18 @@ def publish_monthly_run(spark: SparkSession, deliveries: DataFrame, ledger: Data
     out = out_dir.rstrip("/")
     lines = run_lines(deliveries, ledger, overrides, first_month, last_month, snapshot)
     sinks.publish(lines, f"{out}/line_margins", ["period", "currency"])
-    written = spark.read.parquet(f"{out}/line_margins")
+    written = spark.read.schema(lines.schema).parquet(f"{out}/line_margins")
     periods = lines.select("period").distinct()
     written = written.join(F.broadcast(periods), "period", "left_semi")
     sinks.publish(summaries.report_summaries(written), f"{out}/summaries", ["period", "currency"])
-    sinks.publish(monthly_run_figures(written), f"{out}/headline", ["period", "currency"])
+    headline = monthly_run_figures(written)
+    sinks.publish(headline, f"{out}/headline", ["period", "currency"])
     fx_cov = (coverage.with_month_figures(coverage.period_totals(written)).where(F.col("currency") == "IDR")
               .select("period", "sales_rate", "cost_rate", "month_coverage"))
     sinks.publish(fx_cov, f"{out}/fx_rates", ["period"])
     cost = costing.cost_table_build(ledger, overrides, snapshot)
     publish_uncovered_report(coverage.flag_uncovered(deliveries, cost, first_month, last_month), f"{out}/uncovered")
-    return spark.read.parquet(f"{out}/headline").join(F.broadcast(periods), "period", "left_semi").select(
+    return spark.read.schema(headline.schema).parquet(f"{out}/headline").join(F.broadcast(periods), "period", "left_semi").select(
         "period", "currency", "sales", "margin", "margin_pct", "price_coverage", "month_coverage",
         "sales_rate", "cost_rate")
 

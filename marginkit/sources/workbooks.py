@@ -42,7 +42,8 @@ LEDGER_POSITIONS = [("begin_qty", 3), ("begin_amt", 4), ("receipt_qty", 5), ("re
 
 # Excel day serials count from this day.
 SERIAL_EPOCH = "1899-12-30"
-MAX_SERIAL = 2958465
+# The last day that a timestamp can hold, as a serial.
+MAX_SERIAL = 106_000_000
 
 
 def base_name(c="file_name") -> Column:
@@ -117,14 +118,12 @@ def header_map(sheet_rows: DataFrame) -> DataFrame:
 
 def parse_sheet_timestamp(text: Column) -> Column:
     """'yyyy-MM-dd', 'yyyy-MM-dd HH:mm:ss' or a day serial after 1899-12-30; else null."""
-    day = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
-                 F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
-    stamp = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
-                   F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+    stamp = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"),
+                   text.try_cast("timestamp_ntz"))
     n = text.try_cast("int")
     serial = F.when(text.rlike(r"^[0-9]+\z") & (n <= MAX_SERIAL),
-                    F.date_add(F.to_date(F.lit(SERIAL_EPOCH)), n).cast("timestamp"))
-    return F.coalesce(day, stamp, serial).cast("timestamp_ntz")
+                    F.date_add(F.to_date(F.lit(SERIAL_EPOCH)), n).cast("timestamp_ntz"))
+    return F.coalesce(stamp, serial)
 
 
 def _non_empty_row() -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marginkit.operators.costing import cost_keep_last, override_fill
+from marginkit.operators.costing import cost_table_build
 from marginkit.operators.sqlparts import COST_TABLE_CTE, LATEST_SNAPSHOT
 from marginkit.sources import sinks
 from marginkit.streaming.deliveries import start_stream
@@ -32,51 +32,39 @@ PUBLISHED = T.StructType([
 ])
 
 
-def cost_table_of_rows(ledger_rows: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Cost table of ledger rows holding one snapshot per currency, with that snapshot named."""
-    kept = cost_keep_last(ledger_rows)
-    snaps = kept.select("currency", "snapshot").distinct()
-    ledger_cost = kept.select("currency", "item_code", F.col("cost").alias("unit_cost"), "cost_source", "snapshot")
-    fills = (override_fill(overrides, kept)
-             .join(snaps, "currency")
-             .select("currency", "item_code", F.col("price").alias("unit_cost"),
-                     F.lit("override").alias("cost_source"), "snapshot"))
-    return ledger_cost.unionByName(fills)
-
-
 def merge_snapshot(spark: SparkSession, batch: DataFrame, overrides: DataFrame, out_dir: str) -> None:
-    """Merge the newest snapshot per currency of ``batch`` into the published cost table."""
+    """Bring the published cost table up to the newest snapshot seen, whatever part of it ``batch`` holds.
+
+    The ledger rows of the newest snapshot are kept under ``out_dir/ledger``, so rows that
+    land later for the same snapshot, in any currency, join those already there; a batch that
+    arrives twice changes nothing.  Rows of older snapshots are ignored.  The table is replaced
+    as a whole, which also clears a currency that has no cost left.
+    """
     out = out_dir.rstrip("/")
-    table_dir, log_dir = f"{out}/table", f"{out}/merge_log"
-    published = sinks.read_published(spark, table_dir, PUBLISHED)
-    newest = batch.groupBy("currency").agg(F.max("snapshot").alias("snapshot"))
-    if published is not None:
-        merged_to = published.groupBy("currency").agg(F.max("snapshot").alias("done"))
-        newest = (newest.join(merged_to, "currency", "left")
-                  .where(F.col("done").isNull() | (F.col("snapshot") > F.col("done"))).drop("done"))
-    newest = newest.checkpoint(eager=True)
-    if newest.isEmpty():
+    table_dir, ledger_dir = f"{out}/table", f"{out}/ledger"
+    stored = sinks.read_published(spark, ledger_dir, STOCK_LEDGER)
+    columns = [f.name for f in STOCK_LEDGER.fields]
+    rows = batch.select(*columns) if stored is None else stored.unionByName(batch.select(*columns))
+    newest = rows.agg(F.max("snapshot")).first()[0]
+    if newest is None or batch.where(F.col("snapshot") == newest).isEmpty():
         return
-    rows = batch.join(F.broadcast(newest), ["currency", "snapshot"], "left_semi")
-    new = cost_table_of_rows(rows, overrides)
-    if published is not None:
-        old = published.join(F.broadcast(newest.select("currency")), "currency", "left_semi")
-        j = old.alias("o").join(new.alias("n"), ["currency", "item_code"], "full")
-        action = (F.when(F.col("o.unit_cost").isNull(), "insert")
-                  .when(F.col("n.unit_cost").isNull(), "delete")
-                  .when((F.col("o.unit_cost") != F.col("n.unit_cost"))
-                        | (F.col("o.cost_source") != F.col("n.cost_source")), "update")
-                  .otherwise("keep"))
-        changes = j.groupBy("currency", action.alias("action")).agg(F.count(F.lit(1)).alias("items"))
-    else:
-        changes = new.groupBy("currency").agg(F.count(F.lit(1)).alias("items")).withColumn("action", F.lit("insert"))
-    # Both sides are materialised before the table they read is replaced.
-    changes = changes.checkpoint(eager=True)
-    result = new.checkpoint(eager=True)
-    sinks.publish(result.select(*[f.name for f in PUBLISHED.fields]), table_dir, ["currency"])
-    (changes.join(F.broadcast(newest), "currency")
-     .select("currency", "snapshot", "action", "items", F.current_timestamp().alias("merged_at"))
-     .write.mode("append").parquet(log_dir))
+    rows = rows.where(F.col("snapshot") == newest).dropDuplicates(["currency", "row_no"]).checkpoint(eager=True)
+    new = (cost_table_build(rows, overrides, newest).withColumn("snapshot", F.lit(newest))
+           .select(*[f.name for f in PUBLISHED.fields]).checkpoint(eager=True))
+    published = sinks.read_published(spark, table_dir, PUBLISHED)
+    old = published if published is not None else new.limit(0)
+    j = old.alias("o").join(new.alias("n"), ["currency", "item_code"], "full")
+    action = (F.when(F.col("o.unit_cost").isNull(), "insert")
+              .when(F.col("n.unit_cost").isNull(), "delete")
+              .when((F.col("o.unit_cost") != F.col("n.unit_cost"))
+                    | (F.col("o.cost_source") != F.col("n.cost_source")), "update")
+              .otherwise("keep"))
+    # Materialised before the table that it reads is replaced.
+    changes = j.groupBy("currency", action.alias("action")).agg(F.count(F.lit(1)).alias("items")).checkpoint(eager=True)
+    sinks.publish(rows, ledger_dir)
+    sinks.publish(new, table_dir)
+    (changes.select("currency", F.lit(newest).alias("snapshot"), "action", "items", F.current_timestamp().alias("merged_at"))
+     .write.mode("append").parquet(f"{out}/merge_log"))
 
 
 def run_cost_table_upsert(spark: SparkSession, ledger_stream: DataFrame, overrides: DataFrame, out_dir: str,

@@ -91,7 +91,7 @@ def test_month_report_publishes_lines_and_summaries(spark, inputs, tmp_out):
     dlv, led, ovr = inputs
     got = reports.publish_month_report(spark, dlv, led, ovr, tmp_out, "2026-05-01", "2026-05-31")
     assert got.where("summary = 'brand' AND is_total").collect()[0].sales == 20.0
-    assert spark.read.parquet(f"{tmp_out}/line_margins").count() == 1
+    assert spark.read.parquet(f"{tmp_out}/IDR/2026-05-01_2026-05-31/line_margins").count() == 1
     empty = reports.publish_month_report(spark, dlv, led, ovr, f"{tmp_out}/empty", "2025-01-01", "2025-01-31")
     assert empty.count() == 0 and "row_rank" in empty.columns
 

@@ -102,12 +102,12 @@ def test_cost_table_upsert_follows_snapshots(spark, tmp_path):
                for r in cost_upsert.read_cost_table(spark, out).collect()}
         if snap == "2026-04":
             assert got == {("A", 10.0, "unit", "2026-04"), ("B", 20.0, "unit", "2026-04"),
-                           ("C", 9.0, "override", "2026-04")}
-    # B deleted, A updated, C now costed by the ledger; the older 2026-03 snapshot was ignored
-    assert got == {("A", 11.0, "unit", "2026-05"), ("C", 30.0, "unit", "2026-05")}
+                           ("C", 9.0, "override", "2026-04"), ("C", 1.0, "override", "2026-04")}
+    # B deleted, A updated, C now costed by the ledger in rupiah only; the older 2026-03 snapshot was ignored
+    assert got == {("A", 11.0, "unit", "2026-05"), ("C", 30.0, "unit", "2026-05"), ("C", 1.0, "override", "2026-05")}
     log = spark.read.parquet(f"{out}/merge_log").where("snapshot = '2026-05'")
     actions = {r.action: r.items for r in log.collect()}
-    assert actions == {"update": 2, "delete": 1}
+    assert actions == {"update": 2, "delete": 1, "keep": 1}
 
 
 def test_cost_history_merge_equals_full_build(spark):
