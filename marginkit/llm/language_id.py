@@ -23,7 +23,7 @@ from .words import WordMemo, annotate, split, sums
 UNKNOWN = "und"
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 #: Longer runs of letters are scored in parts of this length; longer pieces are not used.
-WORD_LETTERS, PIECE_LETTERS = 24, 8
+WORD_LETTERS, PIECE_LETTERS = 24, 6
 START = "▁"
 
 
@@ -41,31 +41,37 @@ class PieceModels:
     pieces: dict[str, int]
     chance: np.ndarray
 
+    def __post_init__(self) -> None:
+        self.reach: dict[str, int] = {}  # longest piece, by its first two letters
+        for piece in self.pieces:
+            self.reach[piece[:2]] = max(self.reach.get(piece[:2], 1), len(piece))
+
     def lattice(self, words: list[str]) -> np.ndarray:
         """Piece number of each word's substring by its end and its length; -1 where there is none."""
         size = max(map(len, words), default=1)
         table = np.full((len(words), size + 1, PIECE_LETTERS + 1), -1, np.int32)
-        get = self.pieces.get
-        found = [
-            (k, stop, stop - at, piece)
-            for k, w in enumerate(words)
-            for at in range(len(w))
-            for stop in range(at + 1, min(len(w), at + PIECE_LETTERS) + 1)
-            if (piece := get(w[at:stop], 0 if stop == at + 1 else -1)) >= 0
-        ]
-        if found:
-            k, stop, length, piece = np.array(found, np.int32).T
-            table[k, stop, length] = piece
+        get, reach, found = self.pieces.get, self.reach, []
+        for k, w in enumerate(words):
+            size = len(w)
+            for at in range(size):
+                found += (k, at + 1, 1, get(w[at], 0))
+                for stop in range(at + 2, min(size, at + reach.get(w[at : at + 2], 1)) + 1):
+                    if (piece := get(w[at:stop])) is not None:
+                        found += (k, stop, stop - at, piece)
+        k, stop, length, piece = np.array(found, np.int32).reshape(-1, 4).T
+        table[k, stop, length] = piece
         return table
 
     def forward(self, table: np.ndarray) -> np.ndarray:
         """Probability of each word's first letters up to each end, summed over segmentations."""
-        chance = np.vstack([self.chance, np.zeros(len(self.languages))])  # row -1: no such piece
+        chance = self.chance
         alpha = np.zeros((table.shape[1], len(table), len(self.languages)))
         alpha[0] = 1
         for stop in range(1, table.shape[1]):
             for length in range(1, min(stop, PIECE_LETTERS) + 1):
-                alpha[stop] += alpha[stop - length] * chance[table[:, stop, length]]
+                piece = table[:, stop, length]
+                own = np.flatnonzero(piece >= 0)
+                alpha[stop, own] += alpha[stop - length, own] * chance[piece[own]]
         return alpha
 
     def log_words(self, words: list[str]) -> np.ndarray:
