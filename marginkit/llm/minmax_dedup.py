@@ -156,22 +156,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = full.groupBy("digest").agg(F.min("doc_id").alias("rep"))
     one = full.join(same, (full["digest"] == same["digest"]) & (full["doc_id"] == same["rep"]), "left_semi").dropDuplicates(["doc_id"])
     bits = one.select(F.col("doc_id").alias("owner"), F.slice("signature", BANDS + 1, PERMUTATIONS // 16).alias("bits"))
-    unique = one.select("doc_id", F.col("n_shingles").alias("n"), F.explode(F.slice("signature", 1, BANDS)).alias("key"))
+    unique = one.select("doc_id", F.col("n_shingles").alias("n"), F.posexplode(F.slice("signature", 1, BANDS)).alias("band", "key"))
     first = unique.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("size")).where("size > 1")
-    members = materialize(unique.join(first, "key").select("key", "doc_id", "n", "first"))
+    members = materialize(unique.join(first, "key").select("band", "key", "doc_id", "n", "first"))
 
     pairs = members.where("doc_id != first.doc_id and " + close_in_size("n", "first.n")).selectExpr("first.doc_id as a", "doc_id as b").distinct()
     pairs = pairs.join(bits.toDF("b", "bits_b"), "b").join(bits.toDF("a", "bits_a"), "a").where(alike("bits_a", "bits_b")).select("a", "b")
     links = materialize(confirm(pairs, docs))
     groups = components(links)
 
-    placed = members.join(groups, members["doc_id"] == groups["node"], "left").select("key", "doc_id", "n", F.col("first.doc_id").alias("first"), F.coalesce("root", "doc_id").alias("root"))
+    placed = members.join(groups, members["doc_id"] == groups["node"], "left").select("band", "key", "doc_id", "n", F.col("first.doc_id").alias("first"), F.coalesce("root", "doc_id").alias("root"))
     sizes = placed.groupBy("key", "root").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("size", "root")).alias("largest"), F.count("*").alias("groups"), F.sum("size").alias("all")).where("groups > 1 and all > 2")
     open_buckets = placed.where("doc_id != first").join(largest.selectExpr("key", "largest.root as main"), "key")
-    open_buckets = materialize(open_buckets.join(bits, F.col("doc_id") == F.col("owner")).drop("owner", "first"))
-    outside = open_buckets.where("root != main").selectExpr("key as own_key", "doc_id as other", "n as own_n", "root as own_root", "bits as own_bits")
-    rest = outside.join(open_buckets, F.expr("own_key = key and own_root != root and " + close_in_size("own_n", "n") + " and " + alike("own_bits", "bits")))
+    # the keys of the bands before this one tell whether two documents met there already
+    described = one.select(F.col("doc_id").alias("owner"), F.slice("signature", 1, BANDS).alias("keys"), F.slice("signature", BANDS + 1, PERMUTATIONS // 16).alias("bits"))
+    before = F.slice("keys", F.lit(1), F.col("band")).alias("before")
+    open_buckets = open_buckets.join(described, F.col("doc_id") == F.col("owner"))
+    open_buckets = materialize(open_buckets.select("key", "doc_id", "n", "root", "main", "bits", before))
+    outside = open_buckets.where("root != main").selectExpr("key as own_key", "doc_id as other", "n as own_n", "root as own_root", "bits as own_bits", "before as own_before")
+    rest = outside.join(open_buckets, F.expr("own_key = key and own_root != root and " + close_in_size("own_n", "n") + " and " + alike("own_bits", "bits") + " and not arrays_overlap(own_before, before)"))
     late = confirm(rest.selectExpr("least(doc_id, other) as a", "greatest(doc_id, other) as b").distinct(), docs)
     groups = components(groups.toDF("a", "b").union(late))
 
