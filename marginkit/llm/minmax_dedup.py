@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginkit.plans.sizing import materialize
+from marginkit.plans.sizing import checked_broadcast, materialize
 
 from .components import components
 from .words import WordMemo, annotate
@@ -106,8 +106,14 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs a, b whose full shingle sets are similar enough."""
-    texts = docs.select(F.col("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    """The pairs a, b whose full shingle sets are similar enough.
+
+    Only texts that are in a pair are moved: up to a bound the ids in pairs are sent to where the
+    texts are read.
+    """
+    pairs = materialize(pairs)
+    paired = checked_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = docs.join(paired, "doc_id", "left_semi").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text"), "a")
 
     def run(batches):
@@ -154,7 +160,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = materialize(sketch(docs))
     full = sketches.where("n_shingles > 0")
     same = full.groupBy("digest").agg(F.min("doc_id").alias("rep"))
-    one = full.join(same, (full["digest"] == same["digest"]) & (full["doc_id"] == same["rep"]), "left_semi").dropDuplicates(["doc_id"])
+    one = full.join(same, (full["digest"] == same["digest"]) & (full["doc_id"] == same["rep"]), "left_semi")
+    one = materialize(one.select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"]))
     bits = one.select(F.col("doc_id").alias("owner"), F.slice("signature", BANDS + 1, PERMUTATIONS // 16).alias("bits"))
     unique = one.select("doc_id", F.col("n_shingles").alias("n"), F.posexplode(F.slice("signature", 1, BANDS)).alias("band", "key"))
     first = unique.groupBy("key").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("size")).where("size > 1")
