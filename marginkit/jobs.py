@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginkit.operators import audits, costing, coverage, display, fx, margins, summaries
-from marginkit.plans import reports
+from marginkit.plans import closing, reports
 from marginkit.plans.sizing import materialize
 from marginkit.session import new_work_dir
 from marginkit.sources import ingest, workbooks
@@ -169,6 +169,12 @@ def monthly_margin_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_margin_run(inp.deliveries, inp.ledger, inp.overrides)
 
 
+def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures of every month closed with its own ledger and the lines exported in time."""
+    inp = Inputs(spark, data_dir)
+    return closing.close_months(spark, inp.deliveries, inp.ledger, inp.overrides, new_work_dir(spark, "close"))
+
+
 # Coverage and FX ------------------------------------------------------------
 
 def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,8 +274,7 @@ def run_headline(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_data_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line sheet of the last month's rupiah report, numbered in file order."""
     inp = Inputs(spark, data_dir)
-    lines = _lines(inp).where((F.col("currency") == "IDR")
-                              & (F.col("period") == reports.latest_period(inp.deliveries)))
+    lines = margins.costed_lines(reports.in_latest_month(inp.deliveries), _cost(inp), currencies=("IDR",))
     return display.row_data_display(lines)
 
 

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marginkit.functions import ratio
+from marginkit.functions import period_of, ratio
 from marginkit.operators import costing, coverage, margins, summaries
 from marginkit.operators.sqlparts import LINES_CTE, summary_sql
+from marginkit.plans.sizing import checked_broadcast, materialize
 from marginkit.sources import sinks
 from marginkit.sources.tables import (
     COST_OVERRIDES,
@@ -25,10 +27,10 @@ REPORT_SUMMARY_COLUMNS = ["summary", "key1", "key2", "is_total", "row_rank", "qt
                           "margin_pct", "coverage", "sales_ratio", "margin_ratio"]
 
 
-def latest_period(deliveries: DataFrame):
-    """The last month with a dated line, as a scalar subquery column."""
-    return deliveries.where(F.col("delivery_ts").isNotNull()).select(
-        F.max(F.date_format("delivery_ts", "yyyy-MM"))).scalar()
+def in_latest_month(deliveries: DataFrame) -> DataFrame:
+    """Lines delivered in the last month with a line; the scan gets that month's start as a bound."""
+    start = deliveries.select(F.trunc(F.to_date(F.max("delivery_ts")), "month").cast("timestamp_ntz")).scalar()
+    return deliveries.where(F.col("delivery_ts") >= start)
 
 
 def month_margin_report(deliveries: DataFrame, ledger: DataFrame, overrides: DataFrame,
@@ -40,22 +42,14 @@ def month_margin_report(deliveries: DataFrame, ledger: DataFrame, overrides: Dat
     gives an empty result with the usual columns.
     """
     cost = costing.cost_table_build(ledger, overrides, snapshot)
-    lines = margins.costed_lines(deliveries, cost, first_day, last_day, currencies=(currency,))
     if first_day is None:
-        lines = lines.where(F.col("period") == latest_period(deliveries))
+        deliveries = in_latest_month(deliveries)
+    lines = margins.costed_lines(deliveries, cost, first_day, last_day, currencies=(currency,))
     lines = lines.withColumn("_range", F.lit("range"))
     out = summaries.report_summaries(lines, group_cols=["_range"])
     return out.select(*REPORT_SUMMARY_COLUMNS)
 
 
-def month_report_lines(deliveries: DataFrame, ledger: DataFrame, overrides: DataFrame,
-                       first_day, last_day, currency: str = "IDR", snapshot: str | None = None) -> DataFrame:
-    """The line-margin table of one range and currency (the report's line sheet)."""
-    cost = costing.cost_table_build(ledger, overrides, snapshot)
-    return margins.costed_lines(deliveries, cost, first_day, last_day, currencies=(currency,)).select(
-        *margins.LINE_COLUMNS)
-
-
 def publish_month_report(spark: SparkSession, deliveries: DataFrame, ledger: DataFrame, overrides: DataFrame,
                          out_dir: str, first_day, last_day, currency: str = "IDR",
                          snapshot: str | None = None) -> DataFrame:
@@ -80,10 +74,13 @@ def publish_uncovered_report(flagged: DataFrame, out_dir: str) -> None:
     """Publish the uncovered-revenue audit of a run: monthly summary, listings and totals.
 
     ``flagged`` comes from ``coverage.flag_uncovered``.  Each dataset is
-    replaced as a whole, once per run.
+    replaced as a whole, once per run.  The uncovered lines are written first
+    and the listings and totals computed from them.
     """
     out = out_dir.rstrip("/")
     unc = flagged.where(F.col("uncovered")).select(*coverage.UNCOVERED_COLUMNS)
+    sinks.publish(unc, f"{out}/lines")
+    unc = flagged.sparkSession.read.schema(unc.schema).parquet(f"{out}/lines")
     sinks.publish(coverage.uncovered_summary(flagged), f"{out}/summary")
     sinks.publish(coverage.uncovered_by_code(unc), f"{out}/by_code")
     sinks.publish(coverage.uncovered_detail(unc), f"{out}/detail")
@@ -95,12 +92,7 @@ def run_lines(deliveries: DataFrame, ledger: DataFrame, overrides: DataFrame,
               snapshot: str | None = None) -> DataFrame:
     """Costed lines of every month of a range, both currencies, one snapshot for all months."""
     cost = costing.cost_table_build(ledger, overrides, snapshot)
-    lines = margins.costed_lines(deliveries, cost)
-    if first_month:
-        lines = lines.where(F.col("period") >= first_month)
-    if last_month:
-        lines = lines.where(F.col("period") <= last_month)
-    return lines
+    return margins.costed_lines(coverage.dated_lines_in_months(deliveries, first_month, last_month), cost)
 
 
 def monthly_run_figures(lines: DataFrame) -> DataFrame:
@@ -123,6 +115,29 @@ def monthly_margin_run(deliveries: DataFrame, ledger: DataFrame, overrides: Data
     return monthly_run_figures(run_lines(deliveries, ledger, overrides, first_month, last_month, snapshot))
 
 
+MONTH_LOG = T.StructType([
+    T.StructField("period", T.StringType()),
+    T.StructField("has_lines", T.BooleanType()),
+    T.StructField("run_at", T.TimestampType()),
+])
+
+
+def published_months(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Months that had lines when a run last covered them."""
+    log = sinks.read_published(spark, f"{out_dir.rstrip('/')}/months", MONTH_LOG)
+    log = spark.createDataFrame([], MONTH_LOG) if log is None else log
+    return log.groupBy("period").agg(F.max_by("has_lines", "run_at").alias("has_lines")).where("has_lines").select("period")
+
+
+def read_monthly_run(spark: SparkSession, out_dir: str, dataset: str = "headline") -> DataFrame:
+    """A published dataset (line_margins, summaries, headline or fx_rates) of every published month.
+
+    A month whose lines were all withdrawn before a rerun is left out; its old files stay in place.
+    """
+    stored = spark.read.parquet(f"{out_dir.rstrip('/')}/{dataset}")
+    return stored.join(checked_broadcast(published_months(spark, out_dir)), "period", "left_semi")
+
+
 def publish_monthly_run(spark: SparkSession, deliveries: DataFrame, ledger: DataFrame, overrides: DataFrame,
                         out_dir: str, first_month: str | None = None, last_month: str | None = None,
                         snapshot: str | None = None) -> DataFrame:
@@ -134,27 +149,34 @@ def publish_monthly_run(spark: SparkSession, deliveries: DataFrame, ledger: Data
     written once and every other dataset is computed from that written table,
     which also cuts the lineage.  Dynamic partition overwrite makes a rerun
     replace only its own months, and a restart after a failure rewrites the
-    same partitions.  The uncovered-revenue report of the run is published
-    once per run, replacing the previous one.  Returns the headline figures.
+    same partitions.  A log of months records which of them still have lines,
+    for ``read_monthly_run``.  The uncovered-revenue report of the run is
+    published once per run, replacing the previous one.  Returns the headline
+    figures.
     """
     check_schema(deliveries, DELIVERIES, "deliveries")
     check_schema(ledger, STOCK_LEDGER, "stock_ledger")
     check_schema(overrides, COST_OVERRIDES, "cost_overrides")
     out = out_dir.rstrip("/")
-    lines = run_lines(deliveries, ledger, overrides, first_month, last_month, snapshot)
+    cost = materialize(costing.cost_table_build(ledger, overrides, snapshot))
+    dated = coverage.dated_lines_in_months(deliveries, first_month, last_month)
+    periods = checked_broadcast(dated.select(period_of("delivery_ts").alias("period")).distinct())
+    lines = margins.costed_lines(dated, cost)
     sinks.publish(lines, f"{out}/line_margins", ["period", "currency"])
     written = spark.read.schema(lines.schema).parquet(f"{out}/line_margins")
-    periods = lines.select("period").distinct()
-    written = written.join(F.broadcast(periods), "period", "left_semi")
+    written = written.join(periods, "period", "left_semi")
     sinks.publish(summaries.report_summaries(written), f"{out}/summaries", ["period", "currency"])
     headline = monthly_run_figures(written)
     sinks.publish(headline, f"{out}/headline", ["period", "currency"])
     fx_cov = (coverage.with_month_figures(coverage.period_totals(written)).where(F.col("currency") == "IDR")
               .select("period", "sales_rate", "cost_rate", "month_coverage"))
     sinks.publish(fx_cov, f"{out}/fx_rates", ["period"])
-    cost = costing.cost_table_build(ledger, overrides, snapshot)
+    covered = F.col("period").between(first_month or "", last_month or "9999-12")
+    emptied = published_months(spark, out).where(covered).join(periods, "period", "left_anti")
+    months = periods.withColumn("has_lines", F.lit(True)).union(emptied.withColumn("has_lines", F.lit(False)))
+    materialize(months.withColumn("run_at", F.current_timestamp())).write.mode("append").parquet(f"{out}/months")
     publish_uncovered_report(coverage.flag_uncovered(deliveries, cost, first_month, last_month), f"{out}/uncovered")
-    return spark.read.schema(headline.schema).parquet(f"{out}/headline").join(F.broadcast(periods), "period", "left_semi").select(
+    return spark.read.schema(headline.schema).parquet(f"{out}/headline").join(periods, "period", "left_semi").select(
         "period", "currency", "sales", "margin", "margin_pct", "price_coverage", "month_coverage",
         "sales_rate", "cost_rate")
 

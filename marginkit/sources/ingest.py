@@ -1,19 +1,22 @@
 """Typed loads of the raw exports, with schema checks, quarantine and restartable writes.
 
 Each loader is a pure ``DataFrame -> DataFrame`` function plus a ``load_*``
-job that writes the result.  Writes use dynamic partition overwrite keyed by
-the unit a source delivers (export file and month, snapshot and currency,
-invoice month), so loading a unit again replaces it instead of adding to
-it, and a restart after a failure cannot duplicate rows.
+job that writes the result.  Loading a unit again (an export file, a snapshot
+and currency, an invoice month) replaces it instead of adding to it, and a
+restart after a failure cannot duplicate rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marginkit.functions import clean_code, is_unparsable, parse_decimal, period_of
 from marginkit.operators.costing import override_prices
+from marginkit.plans.sizing import checked_broadcast, materialize
 from marginkit.sources import sinks
 from marginkit.sources.tables import AP_INVOICES, DELIVERIES, LEDGER_MEASURES, STOCK_LEDGER, check_schema
 
@@ -35,29 +38,40 @@ def load_delivery_exports(spark: SparkSession, exports: DataFrame, out_dir: str,
                           reload_files: list[str] | None = None) -> DataFrame:
     """Load export lines not loaded before (or named in ``reload_files``) and commit their files.
 
-    Usable lines go to ``lines`` partitioned by (period, source_file);
-    quarantined lines to ``quarantine`` partitioned by source_file.  The
-    commit log is appended only after both writes, so a stopped load is
-    redone on restart and its partitions are overwritten, not duplicated.
+    Each call adds a load of its own: usable lines to ``lines`` by (period, load), quarantined
+    lines to ``quarantine`` by load.  The commit log, appended after both writes, names the load
+    that holds each file, and ``loaded_deliveries`` reads only that one.  So a reload replaces
+    all earlier lines of a file, in whichever month or table they were, and a stopped load
+    leaves nothing that is read.  A reloaded file without lines in ``exports`` is withdrawn.
     Returns the files loaded by this call.
     """
     check_schema(exports, DELIVERIES, "deliveries export")
     out = out_dir.rstrip("/")
-    done = sinks.committed_units(spark, f"{out}/_commits").select(F.col("unit").alias("source_file"))
-    if reload_files:
-        done = done.where(~F.col("source_file").isin(list(reload_files)))
-    pending = exports.join(F.broadcast(done.distinct()), "source_file", "left_anti").select(
-        *[f.name for f in DELIVERIES.fields])
-    typed = delivery_export_ingest(pending)
-    ckpt = typed.checkpoint(eager=True)
-    sinks.publish(ckpt.where(~F.col("quarantined")).drop("quarantined"), f"{out}/lines", ["period", "source_file"])
-    sinks.publish(ckpt.where(F.col("quarantined")).drop("quarantined", "period"), f"{out}/quarantine",
-                  ["source_file"])
-    files = ckpt.select(F.col("source_file").alias("unit")).distinct()
-    sinks.commit_units(files, f"{out}/_commits")
+    done = sinks.committed_units(spark, f"{out}/_commits").select("unit").distinct()
+    again = spark.createDataFrame([(f,) for f in reload_files or []], "unit string")
+    done = checked_broadcast(done.join(again, "unit", "left_anti"))
+    pending = exports.join(done, F.col("source_file").eqNullSafe(F.col("unit")), "left_anti")
+    load = f"load-{uuid.uuid4().hex}"
+    typed = delivery_export_ingest(pending).withColumn("load", F.lit(load))
+    sinks.publish(typed.where(~F.col("quarantined")).drop("quarantined"), f"{out}/lines", ["period", "load"], "append")
+    sinks.publish(typed.where("quarantined").drop("quarantined", "period"), f"{out}/quarantine", ["load"], "append")
+    files = materialize(pending.select(F.col("source_file").alias("unit")).union(again).distinct())
+    sinks.commit_units(files, f"{out}/_commits", load)
     return files
 
 
+def loaded_deliveries(spark: SparkSession, out_dir: str, quarantined: bool = False) -> DataFrame:
+    """Lines (or quarantined lines) of every loaded export file, each as its latest load left it."""
+    out = out_dir.rstrip("/")
+    latest = (sinks.committed_units(spark, f"{out}/_commits").groupBy("unit")
+              .agg(F.max_by("load", "committed_at").alias("latest")))
+    schema = T.StructType(DELIVERIES.fields + [T.StructField(c, T.StringType()) for c in ("period", "load")
+                                               if c == "load" or not quarantined])
+    stored = spark.read.schema(schema).parquet(f"{out}/{'quarantine' if quarantined else 'lines'}")
+    current = F.col("source_file").eqNullSafe(F.col("unit")) & (F.col("load") == F.col("latest"))
+    return stored.join(checked_broadcast(latest), current, "left_semi").drop("load")
+
+
 def ledger_snapshot_ingest(ledger: DataFrame) -> DataFrame:
     """Ledger rows with every measure cell parsed to a decimal and a count of bad cells.
 

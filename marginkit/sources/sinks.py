@@ -38,6 +38,7 @@ def read_published(spark: SparkSession, path: str, schema: T.StructType | None =
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("unit", T.StringType()),
+    T.StructField("load", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
 
@@ -48,7 +49,8 @@ def committed_units(spark: SparkSession, log_path: str) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], COMMIT_SCHEMA)
 
 
-def commit_units(units: DataFrame, log_path: str) -> None:
-    """Append finished units (a one-column frame named ``unit``) to the commit log."""
-    (units.select(F.col("unit").cast("string"), F.current_timestamp().alias("committed_at"))
+def commit_units(units: DataFrame, log_path: str, load: str | None = None) -> None:
+    """Append finished units (a one-column frame named ``unit``) and the load that wrote them to the commit log."""
+    (units.select(F.col("unit").cast("string"), F.lit(load).cast("string").alias("load"),
+                  F.current_timestamp().alias("committed_at"))
      .write.mode("append").parquet(log_path))

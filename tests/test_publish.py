@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from marginkit.plans import reports
+from marginkit.plans import closing, reports
 from marginkit.sources import ingest
 from marginkit.sources.tables import SchemaMismatch, read_table
 from tests.helpers import deliveries_df, ledger_df, overrides_df, ts
@@ -58,16 +58,71 @@ def test_delivery_load_resumes_by_file(spark, inputs, tmp_out):
     # the next load sees every file but only loads the new one
     loaded = {r.unit for r in ingest.load_delivery_exports(spark, dlv, tmp_out).collect()}
     assert loaded == {"exp-2026-06"}
-    assert spark.read.parquet(f"{tmp_out}/lines").count() == 3
-    assert spark.read.parquet(f"{tmp_out}/quarantine").count() == 1
+    assert ingest.loaded_deliveries(spark, tmp_out).count() == 3
+    assert ingest.loaded_deliveries(spark, tmp_out, quarantined=True).count() == 1
     # reloading a file replaces its lines instead of adding to them
     ingest.load_delivery_exports(spark, dlv, tmp_out, reload_files=["exp-2026-05"])
-    assert spark.read.parquet(f"{tmp_out}/lines").count() == 3
-    got = spark.read.parquet(f"{tmp_out}/lines").select(*[c for c in dlv.columns]).exceptAll(
+    assert ingest.loaded_deliveries(spark, tmp_out).count() == 3
+    got = ingest.loaded_deliveries(spark, tmp_out).select(*[c for c in dlv.columns]).exceptAll(
         dlv.where(F.col("delivery_ts").isNotNull()))
     assert got.count() == 0
 
 
+def test_reload_replaces_every_earlier_line_of_a_file(spark, tmp_out):
+    def export(*lines):
+        return deliveries_df(spark, [{"delivery_no": no, "delivery_ts": at, "source_file": file} for no, at, file in lines])
+
+    may, june = ts("2026-05-03"), ts("2026-06-03")
+    ingest.load_delivery_exports(spark, export(("a", may, "f"), ("b", None, "f"), ("c", may, "f"), ("d", may, "g"), ("e", may, None)), tmp_out)
+    # a moves to another month, b leaves quarantine, c is withdrawn; the line without a file stays single
+    corrected = export(("a", june, "f"), ("b", may, "f"), ("d", june, "g"), ("e", may, None))
+    # a reload that stopped before its commit leaves lines that nobody reads
+    stopped = ingest.delivery_export_ingest(corrected).withColumn("load", F.lit("load-stopped")).drop("quarantined")
+    stopped.write.mode("append").partitionBy("period", "load").parquet(f"{tmp_out}/lines")
+    ingest.load_delivery_exports(spark, corrected, tmp_out, reload_files=["f"])
+    got = sorted((r.delivery_no, r.period) for r in ingest.loaded_deliveries(spark, tmp_out).collect())
+    assert got == [("a", "2026-06"), ("b", "2026-05"), ("d", "2026-05"), ("e", "2026-05")]
+    assert ingest.loaded_deliveries(spark, tmp_out, quarantined=True).count() == 0
+
+
+def test_rerun_leaves_out_a_month_whose_lines_were_withdrawn(spark, inputs, tmp_out):
+    dlv, led, ovr = inputs
+    reports.publish_monthly_run(spark, dlv, led, ovr, tmp_out)
+    reports.publish_monthly_run(spark, dlv.where(F.col("delivery_ts") < ts("2026-05-01")), led, ovr, tmp_out, "2026-05", "2026-05")
+    for dataset in ("headline", "line_margins", "summaries", "fx_rates"):
+        months = {r.period for r in reports.read_monthly_run(spark, tmp_out, dataset).collect()}
+        assert months == {"2026-04", "2026-06"}
+    reports.publish_monthly_run(spark, dlv, led, ovr, tmp_out, "2026-05", "2026-05")
+    assert reports.read_monthly_run(spark, tmp_out).count() == 6
+
+
+def test_closed_months_never_change(spark, tmp_out):
+    led = ledger_df(spark, [{"row_no": i, "item_code": code, "unit_cost": cost, "snapshot": month} for i, (code, cost, month) in
+                            enumerate([("A", "4", "2026-05"), ("B", "1", "2026-05"), ("A", "5", "2026-06"), ("B", "1", "2026-06")])])
+    ovr = overrides_df(spark, [])
+
+    def line(day, exported, amount, code="A"):
+        return {"delivery_ts": ts(day), "exported_at": ts(exported), "item_code": code, "qty": 1, "amount_idr": amount, "amount_usd": 1}
+
+    rows = [line("2026-05-02", "2026-06-08", 10), line("2026-05-03", "2026-06-08", 5), line("2026-05-03", "2026-06-09", 100),
+            line("2026-04-03", "2026-04-04", 7), line("2026-05-31", "2026-06-01", 3, "Z")]
+    first = closing.close_months(spark, deliveries_df(spark, rows), led.where("snapshot = '2026-05'"), ovr, tmp_out)
+    may = {r.currency: r for r in first.collect()}
+    assert set(may) == {"IDR", "USD"}
+    # 10 and 5 at a cost of 4 each, 3 without a cost; the line exported on the ninth is late
+    assert tuple(may["IDR"]) == ("2026-05", "IDR", 2, 2, 3, 18.0, 7.0, 7 / 15, 15 / 18, 1)
+    assert tuple(may["USD"]) == ("2026-05", "USD", 0, 0, 3, 3.0, 0.0, None, 0.0, 0)
+
+    rows += [line("2026-05-04", "2026-06-01", 50), line("2026-06-04", "2026-07-01", 20)]
+    for _ in range(2):
+        again = closing.close_months(spark, deliveries_df(spark, rows), led, ovr, tmp_out).where("currency = 'IDR'")
+        got = {r.period: r for r in again.collect()}
+        assert got["2026-05"] == may["IDR"]
+        assert tuple(got["2026-06"]) == ("2026-06", "IDR", 2, 1, 1, 20.0, 15.0, 0.75, 1.0, 1)
+        assert spark.read.parquet(f"{tmp_out}/line_margins").where("currency = 'IDR'").count() == 4
+        assert spark.read.parquet(f"{tmp_out}/cost_history").count() == 3
+
+
 def test_ledger_and_invoice_loads_replace_partitions(spark, tmp_out, sf0001):
     led = read_table(spark, sf0001, "stock_ledger")
     ingest.load_ledger_snapshots(led, f"{tmp_out}/ledger")
