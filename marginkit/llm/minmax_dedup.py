@@ -8,6 +8,7 @@ signature are compared by their full shingle sets.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ SHINGLE = 5
 BANDS, PER_BAND = 24, 2
 #: Two bits of each extreme under these many permutations estimate a pair's similarity.
 PERMUTATIONS = 256
+#: Documents in buckets that hold several groups are described by this many more.
+FINE = 1024
 SIMILAR = 75
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,25 +68,72 @@ class Shingler:
         return out
 
 
-def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """For each non-empty set one key per band, from its smallest and largest values under the
-    band's permutations, then two bits of the extremes under every permutation."""
-    rng = np.random.default_rng(75)
+def extremes(sets: list[np.ndarray], permutations: int, seed: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The smallest (side 0) and largest (side 1) value of each non-empty set under each permutation."""
+    rng = np.random.default_rng(seed)
     flat = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
-    bits = np.zeros((len(sets), PERMUTATIONS // 16), np.uint64)
-    for turn in range(PERMUTATIONS):
+    for turn in range(permutations):
         salt, factor = rng.integers(0, 2**63, 2, np.uint64)
         dealt = (flat ^ salt) * (factor * np.uint64(2) + np.uint64(1))
         for side, extreme in enumerate((np.minimum, np.maximum)):
-            value = mix(extreme.reduceat(dealt, starts))
-            bits[:, turn // 16] |= (value & np.uint64(3)) << np.uint64(turn % 16 * 4 + 2 * side)
-            if turn < BANDS * PER_BAND:
-                keys[:, turn // PER_BAND] = mix(keys[:, turn // PER_BAND] * PRIME + value)
+            yield turn, side, mix(extreme.reduceat(dealt, starts))
+
+
+def note(bits: np.ndarray, turn: int, side: int, value: np.ndarray) -> None:
+    """Put two bits of the values of one permutation in their place, 32 pairs of bits to a number."""
+    bits[:, turn // 16] |= (value & np.uint64(3)) << np.uint64(turn % 16 * 4 + 2 * side)
+
+
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """For each non-empty set one key per band, from its smallest and largest values under the
+    band's permutations, then two bits of the extremes under every permutation."""
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
+    bits = np.zeros((len(sets), PERMUTATIONS // 16), np.uint64)
+    for turn, side, value in extremes(sets, PERMUTATIONS, seed=75):
+        note(bits, turn, side, value)
+        if turn < BANDS * PER_BAND:
+            keys[:, turn // PER_BAND] = mix(keys[:, turn // PER_BAND] * PRIME + value)
     return np.hstack([keys, bits])
 
 
+def fine_bits(docs: DataFrame) -> DataFrame:
+    """doc_id and two bits of the extremes under FINE further permutations; null for an empty set."""
+
+    def start():
+        shingler = Shingler()
+
+        def describe(texts: pa.Array) -> list[pa.Array]:
+            sets = shingler.sets(texts)
+            full = [s for s in sets if len(s)]
+            bits = np.zeros((len(full), FINE // 16), np.uint64)
+            for turn, side, value in extremes(full, FINE, seed=76) if full else ():
+                note(bits, turn, side, value)
+            made = iter(bits)
+            return [pa.array([next(made).tobytes() if len(s) else None for s in sets], pa.binary())]
+
+        return describe
+
+    return annotate(docs, start, "fine binary", ["doc_id"])
+
+
+def finely_alike(pairs: DataFrame) -> DataFrame:
+    """The pairs a, b that can be similar enough by their fine bits, fine_a and fine_b.
+
+    Of 2048 two-bit values 384 differ at similarity 0.75, and more than 450 do once in some ten
+    thousand such pairs. Most pairs with a similarity under 0.7 are turned away.
+    """
+
+    def run(batches):
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, FINE // 16) for c in ("fine_a", "fine_b"))
+            differ = x ^ y
+            differ = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=1, dtype=np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(differ <= 450))
+
+    return pairs.select("a", "b", "fine_a", "fine_b").mapInArrow(run, "a long, b long")
+
+
 def sketch(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, digest of the whole set, and signature (null for an empty set)."""
 
@@ -181,9 +231,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     before = F.slice("keys", F.lit(1), F.col("band")).alias("before")
     open_buckets = open_buckets.join(described, F.col("doc_id") == F.col("owner"))
     open_buckets = materialize(open_buckets.select("key", "doc_id", "n", "root", "main", "bits", before))
-    outside = open_buckets.where("root != main").selectExpr("key as own_key", "doc_id as other", "n as own_n", "root as own_root", "bits as own_bits", "before as own_before")
+    involved = checked_broadcast(open_buckets.select("doc_id").distinct())
+    fine = fine_bits(docs.join(involved, "doc_id", "left_semi")).where("fine is not null").distinct()
+    open_buckets = materialize(open_buckets.join(fine, "doc_id"))
+    outside = open_buckets.where("root != main").selectExpr("key as own_key", "doc_id as other", "n as own_n", "root as own_root", "bits as own_bits", "before as own_before", "fine as own_fine")
     rest = outside.join(open_buckets, F.expr("own_key = key and own_root != root and " + close_in_size("own_n", "n") + " and " + alike("own_bits", "bits") + " and not arrays_overlap(own_before, before)"))
-    late = confirm(rest.selectExpr("least(doc_id, other) as a", "greatest(doc_id, other) as b").distinct(), docs)
+    rest = finely_alike(rest.selectExpr("doc_id as a", "other as b", "fine as fine_a", "own_fine as fine_b"))
+    late = confirm(rest.selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct(), docs)
     groups = components(groups.toDF("a", "b").union(late))
 
     roots = same.join(groups, same["rep"] == groups["node"], "left").select("digest", F.coalesce("root", "rep").alias("root"))

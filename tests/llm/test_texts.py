@@ -98,6 +98,25 @@ def test_near_duplicates_equal_a_full_comparison(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_stragglers_of_a_large_group_join_it_only_by_a_true_link(spark):
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(120)]
+    texts = []
+    for changes in [1, 2, 3, 4, 5, 6] * 12:
+        copy = list(words)
+        for at in rng.sample(range(120), changes):
+            copy[at] = f"new{len(texts)}"
+        texts.append(" ".join(copy))
+    docs = documents(spark, texts)
+    groups = near_duplicates_by_hand(texts)
+    assert len({root for _, root in groups}) > 3
+    found = minmax_dedup.near_duplicates(docs).orderBy("doc_id").collect()
+    assert [(r["n_shingles"], r["component_id"]) for r in found] == groups
+    # rows that repeat an id without a text change no group
+    again = minmax_dedup.near_duplicates(docs.select("doc_id", "text").union(docs.selectExpr("doc_id", "cast(null as string)")))
+    assert {(r["doc_id"], r["component_id"]) for r in again.where("n_shingles > 0").collect()} == {(r["doc_id"], r["component_id"]) for r in found}
+
+
 def test_languages(spark):
     rng = random.Random(1)
     speak = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(20))
