@@ -28,8 +28,10 @@ SHINGLE = 5
 BANDS, PER_BAND = 24, 2
 #: Two bits of each extreme under these many permutations estimate a pair's similarity.
 PERMUTATIONS = 256
-#: Documents in buckets that hold several groups are described by this many more.
+#: Documents that may link two groups are described by this many more.
 FINE = 1024
+#: Half a kilobyte a document: up to this many descriptions are sent to where the pairs are.
+FINE_BROADCAST_ROWS = 100_000
 SIMILAR = 75
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -117,12 +119,21 @@ def fine_bits(docs: DataFrame) -> DataFrame:
     return annotate(docs, start, "fine binary", ["doc_id"])
 
 
-def finely_alike(pairs: DataFrame) -> DataFrame:
-    """The pairs a, b that can be similar enough by their fine bits, fine_a and fine_b.
+def members_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of docs whose doc_id is in a pair; up to a bound the ids are sent to where docs is read."""
+    paired = checked_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    return docs.join(paired, "doc_id", "left_semi")
+
+
+def finely_alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs a, b that can be similar enough by the fine bits of their texts.
 
     Of 2048 two-bit values 384 differ at similarity 0.75, and more than 450 do once in some ten
     thousand such pairs. Most pairs with a similarity under 0.7 are turned away.
     """
+    pairs = materialize(pairs)
+    fine = checked_broadcast(fine_bits(members_of(pairs, docs)).where("fine is not null").distinct(), FINE_BROADCAST_ROWS)
+    both = pairs.join(fine.toDF("b", "fine_b"), "b").join(fine.toDF("a", "fine_a"), "a")
 
     def run(batches):
         for batch in batches:
@@ -131,7 +142,7 @@ def finely_alike(pairs: DataFrame) -> DataFrame:
             differ = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=1, dtype=np.int64)
             yield batch.select(["a", "b"]).filter(pa.array(differ <= 450))
 
-    return pairs.select("a", "b", "fine_a", "fine_b").mapInArrow(run, "a long, b long")
+    return both.select("a", "b", "fine_a", "fine_b").mapInArrow(run, "a long, b long").distinct()
 
 
 def sketch(docs: DataFrame) -> DataFrame:
@@ -156,14 +167,9 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def confirm(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs a, b whose full shingle sets are similar enough.
-
-    Only texts that are in a pair are moved: up to a bound the ids in pairs are sent to where the
-    texts are read.
-    """
+    """The pairs a, b whose full shingle sets are similar enough; only texts that are in a pair are moved."""
     pairs = materialize(pairs)
-    paired = checked_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    texts = docs.join(paired, "doc_id", "left_semi").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = members_of(pairs, docs).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     both = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text"), "a")
 
     def run(batches):
@@ -231,13 +237,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     before = F.slice("keys", F.lit(1), F.col("band")).alias("before")
     open_buckets = open_buckets.join(described, F.col("doc_id") == F.col("owner"))
     open_buckets = materialize(open_buckets.select("key", "doc_id", "n", "root", "main", "bits", before))
-    involved = checked_broadcast(open_buckets.select("doc_id").distinct())
-    fine = fine_bits(docs.join(involved, "doc_id", "left_semi")).where("fine is not null").distinct()
-    open_buckets = materialize(open_buckets.join(fine, "doc_id"))
-    outside = open_buckets.where("root != main").selectExpr("key as own_key", "doc_id as other", "n as own_n", "root as own_root", "bits as own_bits", "before as own_before", "fine as own_fine")
+    outside = open_buckets.where("root != main").selectExpr("key as own_key", "doc_id as other", "n as own_n", "root as own_root", "bits as own_bits", "before as own_before")
     rest = outside.join(open_buckets, F.expr("own_key = key and own_root != root and " + close_in_size("own_n", "n") + " and " + alike("own_bits", "bits") + " and not arrays_overlap(own_before, before)"))
-    rest = finely_alike(rest.selectExpr("doc_id as a", "other as b", "fine as fine_a", "own_fine as fine_b"))
-    late = confirm(rest.selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct(), docs)
+    rest = rest.selectExpr("least(doc_id, other) as a", "greatest(doc_id, other) as b").distinct()
+    late = confirm(finely_alike(rest, docs), docs)
     groups = components(groups.toDF("a", "b").union(late))
 
     roots = same.join(groups, same["rep"] == groups["node"], "left").select("digest", F.coalesce("root", "rep").alias("root"))
