@@ -1,14 +1,20 @@
-"""Masked pseudo-likelihood: how well each word of a text is predicted from both its sides.
-
-Words are mapped to a small vocabulary: the most frequent words of the corpus, and classes of
-spelling for all others. A network with one hidden layer predicts a masked word from its left
-and right neighbour. It is trained on counts of all windows of the corpus, by workers that
-train side by side and average their weights. A text's score is the sum of the log-probabilities
-of its words.
+"""Masked pseudo-likelihood: how well each token of a text is predicted from both its sides.
+
+Words are cut into the tokens of a fixed public byte-level vocabulary, so every text has tokens
+of its own and none stands for a class. A network with one hidden layer predicts a masked token
+from its left and right neighbour. Its output is a tree of yes-or-no choices with a token at each
+leaf and frequent tokens near the root: the chances of all tokens sum to one, and one token costs
+as many steps as it lies deep. It is trained on all windows of the corpus, weighted by their
+counts, by workers that train side by side and average their weights. A text's score is the sum
+of the log-probabilities of its tokens.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,162 +23,279 @@ from pyspark.sql import functions as F
 
 from marginkit.plans.sizing import materialize
 
-from .words import WordMemo, annotate, slices, split, sums
+from .bpe import tokenizer_file
+from .token_counts import PieceCounter
+from .words import WordMemo, annotate, slices, sums
 
-#: Entries of the vocabulary: the edge of a text, frequent words, then classes of spelling.
-SIZE, CLASSES = 256, 32
-FREQUENT = SIZE - CLASSES - 1
+#: Width of the hidden layer; its last unit is always 1, which gives every choice a bias.
 HIDDEN = 24
-#: Tasks that train side by side, rounds of averaging, and windows each task draws in a round.
-WORKERS, ROUNDS, DRAWS, BATCH = 12, 3, 60_000, 512
-
-
-def spelling(word: str) -> int:
-    """Class of a word outside the vocabulary: short, medium or long; upper case; digits; marks."""
-    size = 0 if len(word) < 5 else 1 if len(word) < 12 else 2 if len(word) < 30 else 3
-    return size * 8 + word[0].isupper() * 4 + any(c.isdigit() for c in word) * 2 + (not word.strip(".,;:!?").isalnum())
-
-
-def frequent_words(docs: DataFrame) -> list[str]:
-    """The most frequent words over all texts, ties in alphabetical order."""
-
-    def count(batches):
-        for batch in batches:
-            found = split(batch["text"])[1].value_counts()
-            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
-
-    words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r["word"] for r in words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-
-
-def numbering(words: list[str]) -> WordMemo:
-    known = {w: k for k, w in enumerate(words, 1)}
-    return WordMemo(lambda new: (np.array([known.get(w) or 1 + FREQUENT + spelling(w) for w in new], np.int32),))
-
-
-def neighbours(offsets: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Left and right neighbour of every word; 0 is the edge of a text."""
-    left, right = np.zeros_like(tokens), np.zeros_like(tokens)
+#: Passes over all windows, each followed by an average; different windows a worker takes at least.
+ROUNDS, SHARE = 2, 1_000_000
+#: A window that occurs more often is trained in several steps of at most this weight.
+HEAVY = 16
+BATCH = 2048
+#: Rows of weights that are averaged together.
+BLOCK = 256
+
+
+class Subwords:
+    """Token ids of white-space words; the number after the last id is the edge of a text."""
+
+    def __init__(self, ranks: str):
+        self.encoding = PieceCounter(ranks).encoding
+        self.edge = self.encoding.n_vocab
+        self.size = self.edge + 1
+        self.opens = np.array([t.startswith(b" ") for _, t in sorted((self.encoding.encode_single_token(t), t) for t in self.encoding.token_byte_values())])
+        self.memo = WordMemo(self.encode)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's ids as 32-bit integers, and how many there are; a space goes before every word."""
+        ids = np.empty(len(words), object)
+        plain = [k for k, w in enumerate(words) if w.isascii()]
+        # only a token at the start of an ASCII word can open with a space, so these words go together
+        tokens = self.encoding.encode_to_numpy("".join([" " + words[k] for k in plain])).astype(np.int32)
+        cuts = [*(4 * np.flatnonzero(self.opens[tokens])).tolist(), 4 * len(tokens)]
+        packed = tokens.tobytes()
+        for k, start, stop in zip(plain, cuts, cuts[1:], strict=False):
+            ids[k] = packed[start:stop]
+        for k, word in enumerate(words):
+            if ids[k] is None:
+                ids[k] = np.array(self.encoding.encode_ordinary(" " + word), np.int32).tobytes()
+        return ids, np.fromiter((len(i) // 4 for i in ids), np.int64, len(words))
+
+    def windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Words per text, token offsets per text, and each token's left neighbour, right neighbour and id."""
+        offsets, rows, (ids, sizes) = self.memo.look_up(texts)
+        tokens = np.frombuffer(b"".join(ids[rows].tolist()), np.int32).astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(sizes[rows])])[offsets]
+        return np.diff(offsets), ends, *neighbours(ends, tokens, self.edge), tokens
+
+    def keys(self, left: np.ndarray, right: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """One number for each window."""
+        return (left * self.size + right) * self.size + tokens
+
+
+def unpacked(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Left neighbour, right neighbour and token of windows given as one number."""
+    return keys // size // size, keys // size % size, keys % size
+
+
+def neighbours(offsets: np.ndarray, tokens: np.ndarray, edge: int) -> tuple[np.ndarray, np.ndarray]:
+    """Left and right neighbour of every token."""
+    left, right = np.full_like(tokens, edge), np.full_like(tokens, edge)
     left[1:], right[:-1] = tokens[:-1], tokens[1:]
     full = np.diff(offsets) > 0
-    left[offsets[:-1][full]], right[offsets[1:][full] - 1] = 0, 0
+    left[offsets[:-1][full]], right[offsets[1:][full] - 1] = edge, edge
     return left, right
 
 
-def window_counts(docs: DataFrame, words: list[str]) -> DataFrame:
-    """How often each word stands between each two neighbours, over all texts: window, n."""
+def window_counts(docs: DataFrame, ranks) -> DataFrame:
+    """How often each token stands between each two neighbours, over all texts: window, n."""
 
     def count(batches):
-        memo = numbering(words)
+        subwords = Subwords(ranks.value)
         for batch in batches:
             for part in slices(batch):
-                offsets, rows, (numbers,) = memo.look_up(part["text"])
-                tokens = numbers[rows]
-                left, right = neighbours(offsets, tokens)
-                keys, n = np.unique((left * SIZE + right) * SIZE + tokens, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array(n, pa.int64())], ["window", "n"])
+                _, _, left, right, tokens = subwords.windows(part["text"])
+                keys, n = np.unique(subwords.keys(left, right, tokens), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n, pa.int64())], ["window", "n"])
+
+    return docs.select("text").mapInArrow(count, "window long, n long").groupBy("window").agg(F.sum("n").alias("n"))
 
-    return docs.select("text").mapInArrow(count, "window int, n long").groupBy("window").agg(F.sum("n").alias("n"))
 
+@dataclass
+class ChoiceTree:
+    """The choices on the way from the root to each token: numbers of inner nodes, and 1 or -1 for the side taken."""
 
+    first: np.ndarray
+    depth: np.ndarray
+    nodes: np.ndarray
+    sides: np.ndarray
+    bias: np.ndarray
+
+    @classmethod
+    def grow(cls, counts: np.ndarray) -> ChoiceTree:
+        """A Huffman tree; with the bias alone, every token has its share of the counts."""
+        size = len(counts)
+        weight = [*counts.tolist(), *[0] * (size - 1)]
+        parent, side = np.zeros(2 * size - 1, np.int64), np.zeros(2 * size - 1, np.float32)
+        bias = np.zeros(size - 1, np.float32)
+        heap = [(n, k) for k, n in enumerate(weight[:size])]
+        heapq.heapify(heap)
+        for node in range(size, 2 * size - 1):
+            (n, a), (m, b) = heapq.heappop(heap), heapq.heappop(heap)
+            parent[[a, b]], side[[a, b]] = node, (-1, 1)
+            bias[node - size] = np.log(m / n)
+            heapq.heappush(heap, (n + m, node))
+        at, tokens, steps = np.arange(size), np.arange(size), []
+        while len(at):
+            going = at != 2 * size - 2
+            at, tokens = at[going], tokens[going]
+            steps.append((tokens, parent[at] - size, side[at]))
+            at = parent[at]
+        tokens, nodes, sides = map(np.concatenate, zip(*steps))
+        order = np.argsort(tokens, kind="stable")
+        depth = np.bincount(tokens, minlength=size)
+        return cls(np.cumsum(depth) - depth, depth, nodes[order], sides[order], bias)
+
+    def ways(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All choices for these tokens: where each token's begin, whose they are, nodes and sides."""
+        depth = self.depth[tokens]
+        starts = np.cumsum(depth) - depth
+        own = np.repeat(np.arange(len(tokens)), depth)
+        at = np.arange(len(own)) + (self.first[tokens] - starts)[own]
+        return starts, own, self.nodes[at], self.sides[at]
+
+
+def summed(index: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different numbers in `index`, how often each occurs, and the sum of its rows."""
+    order = np.argsort(index)
+    ranked = index[order]
+    starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    return ranked[starts], np.diff(np.append(starts, len(index))), np.add.reduceat(values.take(order, axis=0), starts, axis=0)
+
+
+@dataclass
 class WindowNetwork:
-    """Weights: left and right embedding (added and squashed), output and its bias."""
+    """Weights by part (left neighbour, right neighbour, choice), number and hidden unit."""
 
-    def __init__(self, weights: list[np.ndarray]):
-        self.weights = weights
+    tree: ChoiceTree
+    weights: np.ndarray
 
     @classmethod
-    def fresh(cls, seed: int = 5) -> WindowNetwork:
-        rng = np.random.default_rng(seed)
-        return cls([rng.normal(0, 0.3, (SIZE, HIDDEN)).astype(np.float32) for _ in range(3)] + [np.zeros(SIZE, np.float32)])
-
-    def log_chances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Log-probability of every vocabulary entry between these neighbours."""
-        a, b, out, bias = self.weights
-        logits = np.tanh(a[left] + b[right]) @ out.T + bias
-        logits -= logits.max(axis=1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-    def table(self) -> np.ndarray:
-        """The log-probability of each window number: all there is to look up while scoring."""
-        right = np.arange(SIZE)
-        return np.concatenate([self.log_chances(np.full(SIZE, k), right).ravel() for k in range(SIZE)])
-
-    def train(self, windows: np.ndarray, n: np.ndarray, draws: int, seed: int, rate: float = 0.01) -> None:
-        """Adam on windows drawn as often as they occur."""
-        rng = np.random.default_rng(seed)
-        drawn = np.searchsorted(np.cumsum(n), rng.integers(0, n.sum(), draws), side="right")
-        mean, square = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
-        for step, first in enumerate(range(0, draws, BATCH), 1):
-            key = windows[drawn[first : first + BATCH]]
-            left, right, token = key // SIZE // SIZE, key // SIZE % SIZE, key % SIZE
-            a, b, out, _ = self.weights
-            error = np.exp(self.log_chances(left, right))
-            error[np.arange(len(key)), token] -= 1
-            error /= len(key)
-            hidden = np.tanh(a[left] + b[right])
-            back = (error @ out) * (1 - hidden * hidden)
-            grads = [np.zeros_like(a), np.zeros_like(b), error.T @ hidden, error.sum(axis=0)]
-            np.add.at(grads[0], left, back)
-            np.add.at(grads[1], right, back)
-            for k, g in enumerate(grads):
-                mean[k] = 0.9 * mean[k] + 0.1 * g
-                square[k] = 0.99 * square[k] + 0.01 * g * g
-                self.weights[k] = self.weights[k] - rate * (mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
-
-
-def train_network(windows: DataFrame) -> WindowNetwork:
-    """Rounds of training in parallel, each followed by an average weighted by words seen.
-
-    There are at most SIZE**3 different windows, so a worker's share is bounded however large
-    the corpus is.
+    def fresh(cls, counts: np.ndarray, seed: int = 5) -> WindowNetwork:
+        tree = ChoiceTree.grow(counts)
+        weights = np.random.default_rng(seed).normal(0, 0.3, (3, len(counts) + 1, HIDDEN)).astype(np.float32)
+        weights[:, :, -1] = np.array([[20], [0], [0]])
+        weights[2] = 0
+        weights[2, : len(tree.bias), -1] = tree.bias
+        return cls(tree, weights)
+
+    def log_chances(self, left: np.ndarray, right: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Log-probability of each token between its neighbours."""
+        a, b, out = self.weights
+        found = np.zeros(len(tokens), np.float32)
+        for i in range(0, len(tokens), BATCH):
+            part = slice(i, i + BATCH)
+            hidden = np.tanh(a.take(left[part], axis=0) + b.take(right[part], axis=0))
+            starts, own, nodes, sides = self.tree.ways(tokens[part])
+            level = sides * np.einsum("nh,nh->n", hidden.take(own, axis=0), out.take(nodes, axis=0))
+            found[part] = np.add.reduceat(np.minimum(level, 0) - np.log(1 + np.exp(-np.abs(level))), starts)
+        return found
+
+    def train(self, left: np.ndarray, right: np.ndarray, tokens: np.ndarray, n: np.ndarray, rate: float, squares: np.ndarray, seen: np.ndarray) -> None:
+        """One pass over windows that occur n times; each row of weights has its own falling step size.
+
+        `squares` and `seen` collect, for each row, squared gradients and how often it was moved.
+        """
+        a, b, out = self.weights
+        for i in range(0, len(tokens), BATCH):
+            part = slice(i, i + BATCH)
+            hidden = np.tanh(a.take(left[part], axis=0) + b.take(right[part], axis=0))
+            starts, own, nodes, sides = self.tree.ways(tokens[part])
+            spread, chosen = hidden.take(own, axis=0), out.take(nodes, axis=0)
+            error = (sides * n[part][own] / (1 + np.exp(np.clip(sides * np.einsum("nh,nh->n", spread, chosen), -60, 60))))[:, None]
+            back = np.add.reduceat(error * chosen, starts, axis=0) * (1 - hidden * hidden)
+            for k, index, gradient in ((0, left[part], back), (1, right[part], back), (2, nodes, error * spread)):
+                rows, times, total = summed(index, gradient)
+                squares[k, rows] += (total * total).mean(axis=1)
+                seen[k, rows] += times
+                self.weights[k, rows] += rate * total / np.sqrt(squares[k, rows] + 1e-6)[:, None]
+
+
+def in_steps(windows: np.ndarray, n: np.ndarray, size: int, rng: np.random.Generator) -> tuple[np.ndarray, ...]:
+    """Left, right, token and weight of windows in random order, the heavy ones in several equal parts."""
+    times = -(-n // HEAVY)
+    order = rng.permutation(np.repeat(np.arange(len(n)), times))
+    return *unpacked(windows[order], size), (n / times).astype(np.float32)[order]
+
+
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows and counts in runs of about SHARE, so that a worker's memory does not grow with its share."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append((batch["window"].to_numpy(), batch["n"].to_numpy()))
+        rows += batch.num_rows
+        if rows >= SHARE:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, rows = [], 0
+    if rows:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
+def train_network(windows: DataFrame, size: int) -> WindowNetwork:
+    """Rounds of training in parallel on all windows, each followed by an average.
+
+    The number of workers follows the number of different windows. A row of weights is averaged
+    over the workers that moved it, by how often they did, so rare tokens keep what few workers
+    learned. Only the averages come to the driver (vocabulary size x hidden units).
     """
-    dealt = materialize(windows.repartition(WORKERS, "window"))
-    network = WindowNetwork.fresh()
+    # in order of a hash, so that training does not depend on how rows arrived
+    windows = materialize(windows.sortWithinPartitions(F.xxhash64("window"), "window"))
+    counts, different = np.ones(size - 1, np.int64), 0
+    for row in windows.groupBy((F.col("window") % size).alias("token")).agg(F.sum("n").alias("n"), F.count("*").alias("windows")).collect():
+        counts[row["token"]] += row["n"]
+        different += row["windows"]
+    network = WindowNetwork.fresh(counts)
+    if not different:
+        return network
+    dealt = windows.coalesce(-(-different // SHARE))
     for turn in range(ROUNDS):
-        given = network.weights
+        given = windows.sparkSession.sparkContext.broadcast(network)
 
         def work(batches, given=given, turn=turn):
-            parts = [(b["window"].to_numpy(), b["n"].to_numpy()) for b in batches]
-            if not parts:
-                return
-            keys, n = (np.concatenate(c) for c in zip(*parts))
-            order = np.argsort(keys)  # the same draw if the task runs again
-            own = WindowNetwork([w.copy() for w in given])
-            own.train(keys[order], n[order], DRAWS, seed=turn, rate=0.01 / (turn + 1))
-            flat = np.concatenate([w.ravel() for w in own.weights]).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([int(keys[order[0]])]), pa.array([int(n.sum())]), pa.array([flat.tobytes()])], ["first", "n", "weights"])
-
-        found = dealt.mapInArrow(work, "first long, n long, weights binary").orderBy("first").collect()
-        if not found:
-            break
-        mean = np.average([np.frombuffer(r["weights"], np.float32) for r in found], axis=0, weights=[r["n"] for r in found]).astype(np.float32)
-        cuts = np.cumsum([w.size for w in given])[:-1]
-        network = WindowNetwork([p.reshape(w.shape) for p, w in zip(np.split(mean, cuts), given)])
+            own = WindowNetwork(given.value.tree, given.value.weights.copy())
+            squares, seen = np.zeros(own.weights.shape[:2], np.float32), np.zeros(own.weights.shape[:2], np.float32)
+            rng, first = np.random.default_rng(turn), None
+            for keys, n in gathered(batches):
+                first = int(keys[0]) if first is None else first
+                own.train(*in_steps(keys, n, size, rng), 0.3 / (turn + 1), squares, seen)
+            rows, moved = own.weights.reshape(-1, HIDDEN), seen.ravel()
+            blocks = [k for k in range(0, len(rows), BLOCK) if moved[k : k + BLOCK].any()]
+            columns = [[k // BLOCK for k in blocks], [first] * len(blocks), [rows[k : k + BLOCK].tobytes() for k in blocks], [moved[k : k + BLOCK].tobytes() for k in blocks]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int64(), pa.binary(), pa.binary()))], ["block", "first", "rows", "moved"])
+
+        def average(table: pa.Table) -> pa.Table:
+            table = table.sort_by("first")
+            total, moved = 0.0, 0.0
+            for rows, times in zip(table["rows"].to_pylist(), table["moved"].to_pylist()):
+                times = np.frombuffer(times, np.float32).astype(float)[:, None]
+                total, moved = total + times * np.frombuffer(rows, np.float32).reshape(-1, HIDDEN), moved + times
+            mean = (total / np.maximum(moved, 1)).astype(np.float32)
+            return pa.table({"block": table["block"][:1], "rows": pa.array([mean.tobytes()], pa.binary()), "moved": pa.array([(moved > 0).tobytes()], pa.binary())})
+
+        found = dealt.mapInArrow(work, "block int, first long, rows binary, moved binary").groupBy("block").applyInArrow(average, "block int, rows binary, moved binary")
+        weights = network.weights.copy()
+        rows = weights.reshape(-1, HIDDEN)
+        for row in found.toLocalIterator():
+            moved = np.frombuffer(row["moved"], bool)
+            rows[row["block"] * BLOCK :][: len(moved)][moved] = np.frombuffer(row["rows"], np.float32).reshape(-1, HIDDEN)[moved]
+        network = WindowNetwork(network.tree, weights)
     return network
 
 
-def score_documents(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def score_documents(docs: DataFrame, keep: list[str] | None = None, ranks_path: str | None = None) -> DataFrame:
     """Train on all texts of `docs` and score each of them.
 
-    Adds n_words, log_likelihood (the sum over all words, 0 without words) and mean_log_likelihood
-    (per word; null without words). Null texts have no words; repeated rows count as often as they
-    occur and give repeated results; existing columns with these names are replaced.
+    Adds n_words, log_likelihood (the sum over all tokens, 0 without words) and mean_log_likelihood
+    (per word; null without words). Any run of ASCII white space counts as one space. Null texts
+    have no words; repeated rows count as often as they occur and give repeated results; existing
+    columns with these names are replaced.
     """
-    words = frequent_words(docs)
-    network = train_network(window_counts(docs, words))
-    shared = docs.sparkSession.sparkContext.broadcast((words, network.weights))
+    context = docs.sparkSession.sparkContext
+    with open(ranks_path or tokenizer_file("byte_bpe_50k.tiktoken"), encoding="ascii") as f:
+        text = f.read()
+    ranks = context.broadcast(text)
+    shared = context.broadcast(train_network(window_counts(docs, ranks), Subwords(text).size))
 
     def start():
-        known, weights = shared.value
-        memo, table = numbering(known), WindowNetwork(weights).table()
+        subwords, network = Subwords(ranks.value), shared.value
 
         def score(texts: pa.Array) -> list[pa.Array]:
-            offsets, rows, (numbers,) = memo.look_up(texts)
-            tokens = numbers[rows]
-            left, right = neighbours(offsets, tokens)
-            total = sums(table[(left * SIZE + right) * SIZE + tokens].astype(float), offsets)
-            n = pa.array(np.diff(offsets))
+            words, offsets, left, right, tokens = subwords.windows(texts)
+            keys, place = np.unique(subwords.keys(left, right, tokens), return_inverse=True)
+            total = sums(network.log_chances(*unpacked(keys, subwords.size)).astype(float)[place], offsets)
+            n = pa.array(words)
             return [n, pa.array(total), pc.divide(pa.array(total), pc.if_else(pc.equal(n, 0), None, n).cast(pa.float64()))]
 
         return score

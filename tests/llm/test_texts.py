@@ -172,6 +172,24 @@ def test_pseudo_likelihood_prefers_known_order(spark):
     assert rows[61]["n_words"] == 0 and rows[61]["log_likelihood"] == 0 and rows[61]["mean_log_likelihood"] is None
 
 
+def test_pseudo_likelihood_tells_rare_words_of_like_spelling_apart(spark):
+    rng = random.Random(3)
+    common = [f"{a}{b}{c}" for a in "bcdfgklm" for b in "aeiou" for c in "nrstdlkp"]
+    texts = [" ".join(rng.choices(common, k=80)) + " the grey harbour sleeps" for _ in range(60)]
+    texts += ["the grey harbour sleeps", "the grey qxzvkwj sleeps", "the grey lantern sleeps"]
+    rows = pseudo_likelihood.score_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    known, nonsense, other = (r["log_likelihood"] for r in rows[60:])
+    assert known > other + 1 and other > nonsense + 1
+
+
+def test_chances_of_all_tokens_sum_to_one_and_start_at_their_share():
+    counts = np.array([1, 50, 7, 7, 900, 3])
+    network, tokens = pseudo_likelihood.WindowNetwork.fresh(counts), np.arange(6)
+    assert np.exp(network.log_chances(tokens * 0, tokens * 0, tokens)) == pytest.approx(counts / counts.sum(), rel=1e-4)
+    network.weights[2] = np.random.default_rng(0).normal(size=network.weights[2].shape)
+    assert np.exp(network.log_chances(tokens * 0 + 2, tokens * 0 + 5, tokens)).sum() == pytest.approx(1, rel=1e-4)
+
+
 def test_mix_meets_weights_and_repeats(spark):
     rows = [(i, "w " * 10, "big" if i % 10 else "small") for i in range(2000)] + [(9000, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
