@@ -190,6 +190,15 @@ def test_chances_of_all_tokens_sum_to_one_and_start_at_their_share():
     assert np.exp(network.log_chances(tokens * 0 + 2, tokens * 0 + 5, tokens)).sum() == pytest.approx(1, rel=1e-4)
 
 
+def test_training_reaches_every_window_with_more_workers_for_more_windows(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "SHARE", 1000)
+    size = 3001
+    windows = spark.range(3000).selectExpr(f"(id * {size} + (id + 1) % 3000) * {size} + (id + 2) % 3000 as window", "if(id = 0, 5000000, 1) as n").repartition(6)
+    network = pseudo_likelihood.train_network(windows, size)
+    fresh = pseudo_likelihood.WindowNetwork.fresh(np.array([1] * 2 + [5000001] + [2] * 2997))
+    assert (network.weights[:2, :3000] != fresh.weights[:2, :3000]).any(axis=2).all()
+
+
 def test_mix_meets_weights_and_repeats(spark):
     rows = [(i, "w " * 10, "big" if i % 10 else "small") for i in range(2000)] + [(9000, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
