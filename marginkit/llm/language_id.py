@@ -22,9 +22,11 @@ from .words import WordMemo, annotate, split, sums
 
 UNKNOWN = "und"
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
-#: Longer runs of letters are scored in parts of this length; longer pieces are not used.
-WORD_LETTERS, PIECE_LETTERS = 24, 6
+#: Longer runs of letters are scored in parts of this length.
+WORD_LETTERS = 24
 START = "▁"
+#: Pieces that end at the same place and are equally long: end, length, numbers of their words and of the pieces.
+Pieces = tuple[int, int, np.ndarray, np.ndarray]
 
 
 def letter_runs(chunk: str) -> list[str]:
@@ -46,10 +48,8 @@ class PieceModels:
         for piece in self.pieces:
             self.reach[piece[:2]] = max(self.reach.get(piece[:2], 1), len(piece))
 
-    def lattice(self, words: list[str]) -> np.ndarray:
-        """Piece number of each word's substring by its end and its length; -1 where there is none."""
-        size = max(map(len, words), default=1)
-        table = np.full((len(words), size + 1, PIECE_LETTERS + 1), -1, np.int32)
+    def lattice(self, words: list[str]) -> list[Pieces]:
+        """All pieces that the words hold, by their end and then by their length."""
         get, reach, found = self.pieces.get, self.reach, []
         for k, w in enumerate(words):
             size = len(w)
@@ -59,19 +59,17 @@ class PieceModels:
                     if (piece := get(w[at:stop])) is not None:
                         found += (k, stop, stop - at, piece)
         k, stop, length, piece = np.array(found, np.int32).reshape(-1, 4).T
-        table[k, stop, length] = piece
-        return table
+        place = stop * (WORD_LETTERS + 2) + length
+        order = np.argsort(place, kind="stable")
+        cuts = np.flatnonzero(np.diff(place[order])) + 1
+        return [(int(stop[own[0]]), int(length[own[0]]), k[own], piece[own]) for own in np.split(order, cuts) if len(own)]
 
-    def forward(self, table: np.ndarray) -> np.ndarray:
+    def forward(self, lattice: list[Pieces], words: list[str]) -> np.ndarray:
         """Probability of each word's first letters up to each end, summed over segmentations."""
-        chance = self.chance
-        alpha = np.zeros((table.shape[1], len(table), len(self.languages)))
+        alpha = np.zeros((max(map(len, words), default=0) + 1, len(words), len(self.languages)))
         alpha[0] = 1
-        for stop in range(1, table.shape[1]):
-            for length in range(1, min(stop, PIECE_LETTERS) + 1):
-                piece = table[:, stop, length]
-                own = np.flatnonzero(piece >= 0)
-                alpha[stop, own] += alpha[stop - length, own] * chance[piece[own]]
+        for stop, length, own, piece in lattice:
+            alpha[stop, own] += alpha[stop - length, own] * self.chance[piece]
         return alpha
 
     def log_words(self, words: list[str]) -> np.ndarray:
@@ -80,8 +78,9 @@ class PieceModels:
         order = sorted(range(len(words)), key=lambda k: len(words[k]))
         for first in range(0, len(order), 8192):
             own = order[first : first + 8192]
-            alpha = self.forward(self.lattice([words[k] for k in own]))
-            ends = [len(words[k]) for k in own]
+            part = [words[k] for k in own]
+            alpha = self.forward(self.lattice(part), part)
+            ends = list(map(len, part))
             out[own] = np.log(alpha[ends, np.arange(len(own))])
         return out
 
@@ -105,19 +104,16 @@ def fit_pieces(counts: dict[str, dict[str, int]], pieces: dict[str, int], rounds
     blocks = [(model.lattice(words[i : i + 8192]), words[i : i + 8192], weight[i : i + 8192]) for i in range(0, len(words), 8192)]
     for _ in range(rounds):
         expected = np.full_like(model.chance, smoothing)
-        chance = np.vstack([model.chance, np.zeros(len(languages))])
-        for table, own, count in blocks:
-            alpha, rows = model.forward(table), np.arange(len(own))
+        for lattice, own, count in blocks:
+            alpha, rows = model.forward(lattice, own), np.arange(len(own))
             ends = np.array([len(w) for w in own])
             beta = np.zeros_like(alpha)
             beta[ends, rows] = count / alpha[ends, rows]
-            for stop in range(table.shape[1] - 1, 0, -1):
-                for length in range(1, min(stop, PIECE_LETTERS) + 1):
-                    piece = table[:, stop, length]
-                    share = chance[piece] * beta[stop]
-                    for g in range(len(languages)):
-                        expected[:, g] += np.bincount(piece + 1, share[:, g] * alpha[stop - length][:, g], size + 1)[1:]
-                    beta[stop - length] += share
+            for stop, length, holders, piece in reversed(lattice):
+                share = model.chance[piece] * beta[stop, holders]
+                for g in range(len(languages)):
+                    expected[:, g] += np.bincount(piece, share[:, g] * alpha[stop - length, holders, g], size)
+                beta[stop - length, holders] += share
         model.chance = expected / expected.sum(axis=0)
     return model
 
@@ -126,7 +122,7 @@ def read_pieces(path: str) -> dict[str, int]:
     """Lower-case pieces of a SentencePiece vocabulary, numbered from 1."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     found = (model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i)))
-    return {p: i for i, p in enumerate(dict.fromkeys(p for p in found if p == p.lower() and len(p) <= PIECE_LETTERS), 1)}
+    return {p: i for i, p in enumerate(dict.fromkeys(p for p in found if p == p.lower()), 1)}
 
 
 def learn_languages(labelled: DataFrame, vocabulary: str | None = None, docs_per_language: int = 300, longest: int = 20_000) -> PieceModels:

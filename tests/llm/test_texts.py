@@ -136,6 +136,17 @@ def test_forward_algorithm_sums_all_segmentations():
     assert np.exp(models.log_words(["ab", "aab", "c"]))[:, 0] == pytest.approx([0.46, 0.2 * 0.46, 0.1])
 
 
+def test_long_pieces_take_part_in_the_sum():
+    long = "▁responsabilidad"
+    pieces = language_id.read_pieces(bpe.tokenizer_file("piece_bpe_32k.model"))
+    assert max(map(len, pieces)) == 16
+    letters = {c: i for i, c in enumerate(dict.fromkeys(long), 1)}
+    chance = np.full((len(letters) + 2, 1), 0.01)
+    chance[-1] = 0.5
+    models = language_id.PieceModels(["x"], {**letters, long: len(letters) + 1}, chance)
+    assert np.exp(models.log_words([long]))[0, 0] == pytest.approx(0.5)
+
+
 def test_toxicity_finds_one_word_in_a_long_text(spark):
     rng = random.Random(2)
     text = lambda n, word="": " ".join([*(f"{rng.choice('bcdfg')}{rng.choice('aeiou')}t" for _ in range(n)), word])
