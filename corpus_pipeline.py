@@ -7,11 +7,13 @@ documents; between stages the documents are written as Parquet and read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marginkit.llm import jobs
 from marginkit.llm.language_id import UNKNOWN
 from marginkit.llm.minmax_dedup import near_duplicates
 from marginkit.llm.mixing import mix_sources
+from marginkit.plans.sizing import checked_broadcast
 from marginkit.session import new_work_dir
 
 
@@ -28,9 +30,16 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest doc_id."""
+    """One document of each group of near-duplicates: the one with the smallest doc_id.
+
+    Of rows that repeat a doc_id, the first in the order of their columns stays.
+    """
     dropped = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(checked_broadcast(dropped), "doc_id", "left_anti").select(*docs.columns)
+    # only the rows of repeated ids are moved
+    repeated = checked_broadcast(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    first = kept.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(first.select("row.*"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from marginkit.llm import bpe, language_id, minmax_dedup, mixing, pseudo_likelihood, token_counts, toxicity
 
 ODD = [None, "", " \n\t ", "12 %% 7", "word", "x" * 30_000, "a b " * 5_000, "Σίσυφος é\u0301 <|endoftext|>ok"]
@@ -98,6 +99,12 @@ def test_near_duplicates_equal_a_full_comparison(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_one_row_stays_of_rows_loaded_twice(spark):
+    docs = documents(spark, ["one two three four five six", "seven eight nine", "one two three four five six", None])
+    kept = corpus_pipeline.one_of_each_group(spark, docs.union(docs), "")
+    assert sorted(tuple(r) for r in kept.collect()) == sorted(tuple(r) for r in docs.where("doc_id != 2").collect())
+
+
 def test_stragglers_of_a_large_group_join_it_only_by_a_true_link(spark):
     rng = random.Random(9)
     words = [f"w{i}" for i in range(120)]
