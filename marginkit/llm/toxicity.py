@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from .words import WordMemo, annotate, split
 
-#: Words in a window, and how far apart windows start: neighbours share a third of their words.
-WINDOW, STEP = 24, 16
+#: Words in a window. A window starts at every word, so each passage of this length is read whole.
+WINDOW = 24
 FEATURES, UNITS = 4, 8
 
 
@@ -59,10 +59,10 @@ class WordEvidence:
 
 def windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All windows of all texts: each one's first word, the end of its text, and each text's first window."""
-    counts = np.maximum(1, -(-(np.diff(offsets) - (WINDOW - STEP)) // STEP))
+    counts = np.maximum(1, np.diff(offsets) - WINDOW + 1)
     first = np.concatenate([[0], np.cumsum(counts)[:-1]]).astype(np.int64)
     place = np.arange(counts.sum()) - np.repeat(first, counts)
-    return np.repeat(offsets[:-1], counts) + place * STEP, np.repeat(offsets[1:], counts), first
+    return np.repeat(offsets[:-1], counts) + place, np.repeat(offsets[1:], counts), first
 
 
 def gather(features: np.ndarray, rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -203,11 +203,12 @@ def fit_toxicity(texts: list[str | None], toxic: list[int], folds: int = 4) -> T
         start, end, first = windows(offsets)
         strongest = np.concatenate([gather(inputs, rows, start[i : i + 4096], end[i : i + 4096])[0][:, 0].max(axis=0) for i in range(0, len(start), 4096)])
         counts = np.diff(np.append(first, len(start)))
-        for epochs in (12, 8):
+        for turn, epochs in enumerate((12, 8)):
+            if turn:
+                strongest = np.concatenate([reader.logits(*gather(inputs, rows, start[i : i + 4096], end[i : i + 4096])) for i in range(0, len(start), 4096)])
             # the highest window of each text: sort by text, then by strength
             best = np.lexsort((strongest, np.repeat(np.arange(len(texts)), counts)))[first + counts - 1]
             reader.fit(*gather(inputs, rows, start[best], end[best]), label, epochs)
-            strongest = np.concatenate([reader.logits(*gather(inputs, rows, start[i : i + 4096], end[i : i + 4096])) for i in range(0, len(start), 4096)])
     return ToxicityModel(WordEvidence(sets, label), reader)
 
 

@@ -164,6 +164,12 @@ def test_toxicity_finds_one_word_in_a_long_text(spark):
     assert all(0 <= r["score"] <= 1 for r in rows)
 
 
+def test_every_passage_as_long_as_a_window_is_read_whole():
+    start, end, first = toxicity.windows(np.array([0, 60, 60, 65]))
+    assert start.tolist() == [*range(60 - toxicity.WINDOW + 1), 60, 60]
+    assert end.tolist() == [60] * 38 + [65] and first.tolist() == [0, 37, 38]
+
+
 def test_gradient_of_the_gated_network():
     rng = np.random.default_rng(0)
     reader = toxicity.GatedReader({k: v.astype(float) for k, v in toxicity.GatedReader.fresh().weights.items()})
