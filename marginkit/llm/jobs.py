@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, embedding_dedup, language_id, minmax_dedup, mixing, pseudo_likelihood, token_counts, topk, toxicity, url_filter
+from . import bpe, embedding_dedup, exact_dedup, language_id, minmax_dedup, mixing, pseudo_likelihood, token_counts, topk, toxicity, url_filter
 
 #: Which pages to block or allow: verdict, host and path.
 URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
@@ -88,3 +88,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of them is held out from training."""
     scored = toxicity_of(table(spark, folder, "documents"), table(spark, folder, "labels"), ["doc_id"])
     return scored.select("doc_id", F.coalesce(remainder(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def exact_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the same text, runs of white space counting as one space, and which one of them stays."""
+    return exact_dedup.exact_copies(table(spark, folder, "documents"))
