@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginkit.operators import audits, costing, coverage, display, fx, margins, summaries
-from marginkit.plans import closing, reports
+from marginkit.operators import audits, costing, coverage, display, fx, margins, override_draft as drafts, summaries
+from marginkit.plans import closing, reports, workbook_run
 from marginkit.plans.sizing import materialize
 from marginkit.session import new_work_dir
-from marginkit.sources import ingest, workbooks
+from marginkit.sources import ingest, sinks, workbook_loads, workbooks
 from marginkit.streaming import cost_upsert, deliveries as delivery_streams
 from marginkit.sources.tables import Inputs
 
@@ -175,6 +175,12 @@ def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return closing.close_months(spark, inp.deliveries, inp.ledger, inp.overrides, new_work_dir(spark, "close"))
 
 
+def publish_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays published after some months ran again without the exports withdrawn meanwhile."""
+    inp = Inputs(spark, data_dir)
+    return reports.publish_and_rerun(spark, inp.deliveries, inp.ledger, inp.overrides, new_work_dir(spark, "monthly-run"))
+
+
 # Coverage and FX ------------------------------------------------------------
 
 def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,6 +329,14 @@ def override_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.override_candidates(inp.deliveries, _uncovered(inp), _cost(inp))
 
 
+def override_draft(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A purchase price for every uncosted code; the usable ones are also written as an override sheet."""
+    inp = Inputs(spark, data_dir)
+    draft = materialize(drafts.override_draft(inp.deliveries, _uncovered(inp), ingest.ap_invoice_ingest(inp.invoices)))
+    sinks.publish(drafts.draft_sheet(draft), f"{new_work_dir(spark, 'override-draft')}/cost_overrides.parquet")
+    return draft
+
+
 def ledger_unparsable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger measure cells that are not plain numbers, per snapshot, currency and column."""
     return audits.ledger_unparsable_cells(Inputs(spark, data_dir).ledger)
@@ -390,6 +404,22 @@ def workbook_ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.ledger_scan(Inputs(spark, data_dir).sheet_rows)
 
 
+def workbook_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All workbook rows loaded into the typed tables, with an account per file."""
+    return workbook_loads.load_workbooks(spark, Inputs(spark, data_dir).sheet_rows, new_work_dir(spark, "workbook-load"))
+
+
+def workbook_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell texts of every row of every readable workbook; the unreadable files are listed beside them."""
+    return workbook_run.decode_exports(spark, Inputs(spark, data_dir).workbooks, new_work_dir(spark, "workbook-decode"))
+
+
+def workbook_margin_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of every month, from the exported workbook files to the published reports."""
+    inp = Inputs(spark, data_dir)
+    return workbook_run.publish_workbook_run(spark, inp.workbooks, inp.overrides, new_work_dir(spark, "workbook-run"))
+
+
 # Streams ----------------------------------------------------------------------
 # Each run streams the folder's table from the start into a fresh folder under
 # the session's checkpoint folder and returns what it published.

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from marginkit.functions import period_of, ratio
+from marginkit.functions import ratio, sum0
 from marginkit.operators import costing, coverage, margins, summaries
 from marginkit.operators.sqlparts import LINES_CTE, summary_sql
 from marginkit.plans.sizing import checked_broadcast, materialize
@@ -101,7 +100,11 @@ def monthly_run_figures(lines: DataFrame) -> DataFrame:
     One aggregation over the lines; month coverage and rates come from a
     window over each period's two currency rows.
     """
-    figures = coverage.with_month_figures(coverage.period_totals(lines))
+    return headline_figures(coverage.with_month_figures(coverage.period_totals(lines)))
+
+
+def headline_figures(figures: DataFrame) -> DataFrame:
+    """Headline figures out of the monthly totals of ``coverage.with_month_figures``."""
     return figures.select(
         "period", "currency", "sales", "margin", ratio("margin", "costed").alias("margin_pct"),
         F.when(F.col("sales") == 0, F.lit(1.0)).otherwise(ratio("costed", "sales")).alias("price_coverage"),
@@ -115,27 +118,33 @@ def monthly_margin_run(deliveries: DataFrame, ledger: DataFrame, overrides: Data
     return monthly_run_figures(run_lines(deliveries, ledger, overrides, first_month, last_month, snapshot))
 
 
-MONTH_LOG = T.StructType([
-    T.StructField("period", T.StringType()),
-    T.StructField("has_lines", T.BooleanType()),
-    T.StructField("run_at", T.TimestampType()),
-])
+#: Datasets of a monthly run; all of them switch to a new run together.
+RUN_DATASETS = ("line_margins", "summaries", "headline", "fx_rates")
+UNCOVERED_DATASETS = ("lines", "summary", "by_code", "detail", "stats")
+#: The uncovered-revenue report belongs to a run as a whole, not to a month.
+UNCOVERED_UNIT = "uncovered"
 
 
 def published_months(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Months that had lines when a run last covered them."""
-    log = sinks.read_published(spark, f"{out_dir.rstrip('/')}/months", MONTH_LOG)
-    log = spark.createDataFrame([], MONTH_LOG) if log is None else log
-    return log.groupBy("period").agg(F.max_by("has_lines", "run_at").alias("has_lines")).where("has_lines").select("period")
+    """Every published month with lines and the run that holds it: period, load."""
+    held = sinks.unit_holders(spark, f"{out_dir.rstrip('/')}/_runs")
+    return held.where(F.col("unit") != UNCOVERED_UNIT).withColumnRenamed("unit", "period")
 
 
 def read_monthly_run(spark: SparkSession, out_dir: str, dataset: str = "headline") -> DataFrame:
-    """A published dataset (line_margins, summaries, headline or fx_rates) of every published month.
+    """A published dataset (one of ``RUN_DATASETS``) of every month, each as its latest run left it.
 
-    A month whose lines were all withdrawn before a rerun is left out; its old files stay in place.
+    Only folders of runs that still hold a month are read.
     """
-    stored = spark.read.parquet(f"{out_dir.rstrip('/')}/{dataset}")
-    return stored.join(checked_broadcast(published_months(spark, out_dir)), "period", "left_semi")
+    months = checked_broadcast(published_months(spark, out_dir))
+    loads = [r["load"] for r in months.select("load").distinct().collect()]  # one run a month at most
+    return sinks.read_loads(spark, out_dir, dataset, loads).join(months, ["period", "load"], "left_semi").drop("load")
+
+
+def read_uncovered_report(spark: SparkSession, out_dir: str, dataset: str = "summary") -> DataFrame:
+    """A dataset of the latest uncovered-revenue report (one of ``UNCOVERED_DATASETS``)."""
+    load = sinks.unit_holders(spark, f"{out_dir.rstrip('/')}/_runs").where(F.col("unit") == UNCOVERED_UNIT).first()["load"]
+    return spark.read.parquet(f"{sinks.load_path(out_dir, 'uncovered', load)}/{dataset}")
 
 
 def publish_monthly_run(spark: SparkSession, deliveries: DataFrame, ledger: DataFrame, overrides: DataFrame,
@@ -144,41 +153,70 @@ def publish_monthly_run(spark: SparkSession, deliveries: DataFrame, ledger: Data
     """Run the monthly reports and publish every dataset of them under ``out_dir``.
 
     Inputs are checked against their declared schemas first.  Line margins,
-    the four summaries (stacked) and the headline figures are partitioned by
-    (period, currency); FX and coverage by period.  The costed lines are
+    the four summaries (stacked), headline figures, rates and coverage and the
+    uncovered-revenue report go to folders of this run.  The costed lines are
     written once and every other dataset is computed from that written table,
-    which also cuts the lineage.  Dynamic partition overwrite makes a rerun
-    replace only its own months, and a restart after a failure rewrites the
-    same partitions.  A log of months records which of them still have lines,
-    for ``read_monthly_run``.  The uncovered-revenue report of the run is
-    published once per run, replacing the previous one.  Returns the headline
-    figures.
+    which also cuts the lineage.  At last one small record names the months
+    that the run holds, and those of its range that have no lines any more:
+    only then do readers (``read_monthly_run``, ``read_uncovered_report``) turn
+    to the new figures, for all datasets at once.  A run that stopped before
+    has changed nothing and can be repeated; other months keep their run.
+    Returns the headline figures of this run.
     """
     check_schema(deliveries, DELIVERIES, "deliveries")
     check_schema(ledger, STOCK_LEDGER, "stock_ledger")
     check_schema(overrides, COST_OVERRIDES, "cost_overrides")
-    out = out_dir.rstrip("/")
+    run = sinks.new_load("run")
     cost = materialize(costing.cost_table_build(ledger, overrides, snapshot))
-    dated = coverage.dated_lines_in_months(deliveries, first_month, last_month)
-    periods = checked_broadcast(dated.select(period_of("delivery_ts").alias("period")).distinct())
-    lines = margins.costed_lines(dated, cost)
-    sinks.publish(lines, f"{out}/line_margins", ["period", "currency"])
-    written = spark.read.schema(lines.schema).parquet(f"{out}/line_margins")
-    written = written.join(periods, "period", "left_semi")
-    sinks.publish(summaries.report_summaries(written), f"{out}/summaries", ["period", "currency"])
-    headline = monthly_run_figures(written)
-    sinks.publish(headline, f"{out}/headline", ["period", "currency"])
-    fx_cov = (coverage.with_month_figures(coverage.period_totals(written)).where(F.col("currency") == "IDR")
-              .select("period", "sales_rate", "cost_rate", "month_coverage"))
-    sinks.publish(fx_cov, f"{out}/fx_rates", ["period"])
+    lines = margins.costed_lines(coverage.dated_lines_in_months(deliveries, first_month, last_month), cost)
+
+    def publish(df: DataFrame, dataset: str, partition_by: list[str]) -> DataFrame:
+        path = sinks.load_path(out_dir, dataset, run)
+        sinks.publish(df, path, partition_by)
+        return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+    written = publish(lines, "line_margins", ["period", "currency"])
+    publish(summaries.report_summaries(written), "summaries", ["period", "currency"])
+    totals = materialize(coverage.with_month_figures(coverage.period_totals(written)))
+    headline = publish(headline_figures(totals), "headline", ["period", "currency"])
+    publish(totals.where(F.col("currency") == "IDR").select("period", "sales_rate", "cost_rate", "month_coverage"), "fx_rates", ["period"])
+    publish_uncovered_report(coverage.flag_uncovered(deliveries, cost, first_month, last_month), sinks.load_path(out_dir, "uncovered", run))
+
+    months = totals.select("period").distinct()
     covered = F.col("period").between(first_month or "", last_month or "9999-12")
-    emptied = published_months(spark, out).where(covered).join(periods, "period", "left_anti")
-    months = periods.withColumn("has_lines", F.lit(True)).union(emptied.withColumn("has_lines", F.lit(False)))
-    materialize(months.withColumn("run_at", F.current_timestamp())).write.mode("append").parquet(f"{out}/months")
-    publish_uncovered_report(coverage.flag_uncovered(deliveries, cost, first_month, last_month), f"{out}/uncovered")
-    return spark.read.schema(headline.schema).parquet(f"{out}/headline").join(periods, "period", "left_semi").select(
-        "period", "currency", "sales", "margin", "margin_pct", "price_coverage", "month_coverage",
-        "sales_rate", "cost_rate")
+    emptied = published_months(spark, out_dir).where(covered).join(months, "period", "left_anti").select("period")
+    held = months.union(spark.createDataFrame([(UNCOVERED_UNIT,)], "unit string")).withColumn("load", F.lit(run))
+    record = held.union(emptied.withColumn("load", F.lit(None).cast("string"))).withColumnRenamed("period", "unit")
+    sinks.commit_units(materialize(record), f"{out_dir.rstrip('/')}/_runs")
+    return headline
+
+
+def published_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What is published per dataset, month and currency, read back: rows, sales and margin.
+
+    The datasets are the line margins ('lines') and the four summaries without their TOTAL rows.
+    """
+    lines = read_monthly_run(spark, out_dir, "line_margins").select(
+        F.lit("lines").alias("dataset"), "period", "currency", F.col("amount").alias("sales"), F.col("margin_amount").alias("margin"))
+    groups = read_monthly_run(spark, out_dir, "summaries").where("not is_total").select(
+        F.col("summary").alias("dataset"), "period", "currency", "sales", "margin")
+    return lines.groupBy("dataset", "period", "currency").agg(
+        F.count(F.lit(1)).alias("rows"), sum0("sales").alias("sales"), sum0("margin").alias("margin")).unionByName(
+        groups.groupBy("dataset", "period", "currency").agg(
+            F.count(F.lit(1)).alias("rows"), sum0("sales").alias("sales"), sum0("margin").alias("margin")))
+
+
+def publish_and_rerun(spark: SparkSession, deliveries: DataFrame, ledger: DataFrame, overrides: DataFrame, out_dir: str,
+                      withdrawn_from: str = "2026-07-01 00:00:00", first_month: str = "2026-04", last_month: str = "2026-06") -> DataFrame:
+    """Publish every month, withdraw late exports, rerun some months and read back what is published then.
+
+    A reconciliation for operators: the months of the rerun hold only what the remaining lines
+    give, every other month keeps the figures of the first run.
+    """
+    publish_monthly_run(spark, deliveries, ledger, overrides, out_dir)
+    remaining = deliveries.where(F.col("exported_at") < F.to_timestamp_ntz(F.lit(withdrawn_from)))
+    publish_monthly_run(spark, remaining, ledger, overrides, out_dir, first_month, last_month)
+    return published_totals(spark, out_dir)
 
 
 def uncovered_revenue_report(deliveries: DataFrame, cost_table: DataFrame,
@@ -225,3 +263,20 @@ SELECT per.period, currency, sales, margin,
        CASE WHEN c_usd <> 0 THEN c_idr / c_usd END AS cost_rate
 FROM per JOIN pi USING (period)"""
 
+
+
+# What is published after the months of April to June 2026 ran again without the exports taken from July on.
+PUBLISHED_AFTER_RERUN_SQL = "WITH " + LINES_CTE + """,
+held AS (SELECT * FROM line_margins
+         WHERE NOT (period BETWEEN '2026-04' AND '2026-06' AND exported_at >= TIMESTAMP '2026-07-01 00:00:00')),
+groups AS (
+  SELECT 'customer' AS dataset, period, currency, amount, margin_amount, buyer AS k1, '' AS k2 FROM held WHERE buyer IS NOT NULL
+  UNION ALL SELECT 'product', period, currency, amount, margin_amount, type3, type2 FROM held
+            WHERE type3 IS NOT NULL AND type2 IS NOT NULL
+  UNION ALL SELECT 'item', period, currency, amount, margin_amount, description, '' FROM held WHERE description IS NOT NULL
+  UNION ALL SELECT 'brand', period, currency, amount, margin_amount, brand, '' FROM held WHERE brand IS NOT NULL)
+SELECT 'lines' AS dataset, period, currency, count(*) AS rows, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS sales,
+       CAST(coalesce(sum(margin_amount), 0) AS DOUBLE) AS margin FROM held GROUP BY ALL
+UNION ALL
+SELECT dataset, period, currency, count(DISTINCT (k1, k2)), CAST(coalesce(sum(amount), 0) AS DOUBLE),
+       CAST(coalesce(sum(margin_amount), 0) AS DOUBLE) FROM groups GROUP BY ALL"""

@@ -8,8 +8,6 @@ restart after a failure cannot duplicate rows.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,7 +49,7 @@ def load_delivery_exports(spark: SparkSession, exports: DataFrame, out_dir: str,
     again = spark.createDataFrame([(f,) for f in reload_files or []], "unit string")
     done = checked_broadcast(done.join(again, "unit", "left_anti"))
     pending = exports.join(done, F.col("source_file").eqNullSafe(F.col("unit")), "left_anti")
-    load = f"load-{uuid.uuid4().hex}"
+    load = sinks.new_load()
     typed = delivery_export_ingest(pending).withColumn("load", F.lit(load))
     sinks.publish(typed.where(~F.col("quarantined")).drop("quarantined"), f"{out}/lines", ["period", "load"], "append")
     sinks.publish(typed.where("quarantined").drop("quarantined", "period"), f"{out}/quarantine", ["load"], "append")

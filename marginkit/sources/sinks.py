@@ -5,11 +5,16 @@ currency) columns with dynamic partition overwrite: a rerun replaces exactly
 the partitions it produces and leaves every other month untouched.  Writes
 are idempotent, so a job restarted after a failure simply writes again.
 A small commit log records which units of work (export files, snapshots,
-runs) are complete, so restarts skip them.
+months) are complete and which load holds them.  Datasets that must change
+together are written to folders named after their load, and one record in the
+log then switches readers to all of them at once; what a stopped load left
+behind is never read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +55,36 @@ def committed_units(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def commit_units(units: DataFrame, log_path: str, load: str | None = None) -> None:
-    """Append finished units (a one-column frame named ``unit``) and the load that wrote them to the commit log."""
-    (units.select(F.col("unit").cast("string"), F.lit(load).cast("string").alias("load"),
-                  F.current_timestamp().alias("committed_at"))
-     .write.mode("append").parquet(log_path))
+    """Append finished units and the load that holds them to the commit log, as one file.
+
+    ``units`` has the column ``unit``, and ``load`` where units differ in it; a null load says that
+    nothing holds the unit any more.
+    """
+    holder = F.col("load") if "load" in units.columns else F.lit(load)
+    (units.select(F.col("unit").cast("string"), holder.cast("string").alias("load"), F.current_timestamp().alias("committed_at"))
+     .coalesce(1).write.mode("append").parquet(log_path))
+
+
+def new_load(label: str = "load") -> str:
+    """A name for the folders of one load."""
+    return f"{label}-{uuid.uuid4().hex}"
+
+
+def unit_holders(spark: SparkSession, log_path: str) -> DataFrame:
+    """For every unit that is held, the load of its latest commit: unit, load."""
+    latest = committed_units(spark, log_path).groupBy("unit").agg(F.max_by("load", "committed_at").alias("load"))
+    return latest.where("load is not null")
+
+
+def load_path(root: str, dataset: str, load: str) -> str:
+    """Where a load keeps its share of a dataset."""
+    return f"{root.rstrip('/')}/{dataset}/load={load}"
+
+
+def read_loads(spark: SparkSession, root: str, dataset: str, loads: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """The shares of the given loads in a dataset, with the column ``load``; without loads, no rows."""
+    reader = spark.read.option("basePath", f"{root.rstrip('/')}/{dataset}")
+    if schema is not None:
+        reader = reader.schema(schema)
+    found = reader.parquet(*[load_path(root, dataset, load) for load in loads]) if loads else reader.parquet(f"{root.rstrip('/')}/{dataset}")
+    return found if loads else found.limit(0)

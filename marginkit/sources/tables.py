@@ -67,12 +67,21 @@ SHEET_ROWS = T.StructType([
     T.StructField("cells", T.ArrayType(T.StringType())),
 ])
 
+EXPORT_WORKBOOKS = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+DELIVERY_RELOADS = T.StructType([*DELIVERIES.fields, T.StructField("load_no", T.IntegerType())])
+
 SCHEMAS = {
     "deliveries": DELIVERIES,
     "stock_ledger": STOCK_LEDGER,
     "cost_overrides": COST_OVERRIDES,
     "ap_invoices": AP_INVOICES,
     "sheet_rows": SHEET_ROWS,
+    "export_workbooks": EXPORT_WORKBOOKS,
+    "delivery_reloads": DELIVERY_RELOADS,
 }
 
 
@@ -187,3 +196,11 @@ class Inputs:
     @property
     def sheet_rows(self) -> DataFrame:
         return self._get("sheet_rows")
+
+    @property
+    def workbooks(self) -> DataFrame:
+        return self._get("export_workbooks")
+
+    @property
+    def reloads(self) -> DataFrame:
+        return self._get("delivery_reloads")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marginkit.functions import parse_decimal
 from marginkit.plans.sizing import checked_broadcast
+from marginkit.sources.tables import DELIVERIES, STOCK_LEDGER
 
 SALES_PREFIX = "6.2.1"
 LEDGER_PREFIX = "9.2"
@@ -40,6 +41,11 @@ SALES_FIELDS = ["planned_date", "delivery_ts"] + [f for f, _ in SALES_HEADINGS]
 LEDGER_POSITIONS = [("begin_qty", 3), ("begin_amt", 4), ("receipt_qty", 5), ("receipt_amt", 6),
                     ("landed_amt", 7), ("unit_cost", 10), ("end_qty", 19), ("end_amt", 20)]
 
+# A ledger workbook carries its month in its name.
+SNAPSHOT = r"([0-9]{4}-[0-9]{2})"
+# A sheet has at most 2^20 rows.
+ROW_BITS = 21
+
 # Excel day serials count from this day.
 SERIAL_EPOCH = "1899-12-30"
 # The last day that a timestamp can hold, as a serial.
@@ -116,13 +122,22 @@ def header_map(sheet_rows: DataFrame) -> DataFrame:
     return dates.unionByName(others).select("file_name", "field", F.col("position").cast("int"))
 
 
-def parse_sheet_timestamp(text: Column) -> Column:
-    """'yyyy-MM-dd', 'yyyy-MM-dd HH:mm:ss' or a day serial after 1899-12-30; else null."""
+def parse_sheet_timestamp(text: Column, day_fractions: bool = False) -> Column:
+    """'yyyy-MM-dd', 'yyyy-MM-dd HH:mm:ss' or a day serial after 1899-12-30; else null.
+
+    With ``day_fractions`` a serial may carry the time of day as a fraction,
+    as workbooks store it; it is rounded to the second within its day.
+    """
     stamp = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"),
                    text.try_cast("timestamp_ntz"))
-    n = text.try_cast("int")
-    serial = F.when(text.rlike(r"^[0-9]+\z") & (n <= MAX_SERIAL),
+    pattern = r"^[0-9]+(\.[0-9]+)?\z" if day_fractions else r"^[0-9]+\z"
+    n = F.split_part(text, F.lit("."), F.lit(1)).try_cast("int")
+    serial = F.when(text.rlike(pattern) & (n <= MAX_SERIAL),
                     F.date_add(F.to_date(F.lit(SERIAL_EPOCH)), n).cast("timestamp_ntz"))
+    if day_fractions:
+        part = F.concat(F.lit("0."), F.split_part(text, F.lit("."), F.lit(2))).try_cast("double")
+        seconds = F.least(F.round(F.coalesce(part, F.lit(0.0)) * 86_400), F.lit(86_399.0))
+        serial = serial + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
     return F.coalesce(stamp, serial)
 
 
@@ -130,11 +145,12 @@ def _non_empty_row() -> Column:
     return F.exists("cells", lambda x: x.isNotNull())
 
 
-def sales_scan(sheet_rows: DataFrame) -> DataFrame:
+def sales_scan(sheet_rows: DataFrame, day_fractions: bool = False) -> DataFrame:
     """Typed delivery lines out of sales workbooks, columns bound by heading.
 
     Returns file_name, row_no, the delivery columns, ``date_ok`` and the raw
-    delivery-date text (``raw_delivery``) for quarantine.
+    delivery-date text (``raw_delivery``) for quarantine.  ``day_fractions``
+    accepts dates as workbooks store them (see ``parse_sheet_timestamp``).
     """
     rows = _chosen_rows(sheet_rows, "sales")
     positions = checked_broadcast(header_map(sheet_rows).groupBy("file_name")
@@ -145,11 +161,11 @@ def sales_scan(sheet_rows: DataFrame) -> DataFrame:
         return F.get(F.col("cells"), F.col(field))
 
     raw_delivery = cell("delivery_ts")
-    delivery_ts = parse_sheet_timestamp(raw_delivery)
+    delivery_ts = parse_sheet_timestamp(raw_delivery, day_fractions)
     empty = raw_delivery.isNull() | (raw_delivery == "")
     return data.select(
         "file_name", "row_no",
-        parse_sheet_timestamp(cell("planned_date")).cast("date").alias("planned_date"),
+        parse_sheet_timestamp(cell("planned_date"), day_fractions).cast("date").alias("planned_date"),
         delivery_ts.alias("delivery_ts"),
         *[cell(f).alias(f) for f in ("buyer", "brand", "item_code", "description", "type2", "type3")],
         parse_decimal(cell("qty"), "decimal(12,3)").alias("qty"),
@@ -175,7 +191,7 @@ def ledger_scan(sheet_rows: DataFrame) -> DataFrame:
                                  .groupBy("file_name").agg(F.min("position").alias("code_pos")))
     data = rows.where((F.col("row_no") > LEDGER_HEADER_ROW) & _non_empty_row()).join(code_pos, "file_name", "left")
     b = base_name()
-    snapshot = F.regexp_extract(b, r"([0-9]{4}-[0-9]{2})", 1)
+    snapshot = F.regexp_extract(b, SNAPSHOT, 1)
     return data.select(
         "file_name", "row_no",
         F.when(snapshot != "", snapshot).alias("snapshot"),
@@ -184,6 +200,36 @@ def ledger_scan(sheet_rows: DataFrame) -> DataFrame:
         *[parse_decimal(F.get(F.col("cells"), F.lit(pos))).alias(name) for name, pos in LEDGER_POSITIONS])
 
 
+def as_deliveries(scanned: DataFrame) -> DataFrame:
+    """Scanned sales rows in the form of the delivery table, so that every report can take them.
+
+    A line is found again by its file and row: ``source_file`` and ``line_no``.
+    """
+    own = {"delivery_no": F.lit(None), "line_no": F.col("row_no"), "source_file": F.col("file_name"),
+           "exported_at": F.lit(None)}
+    return scanned.select(*[own.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in DELIVERIES.fields])
+
+
+def as_ledger(scanned: DataFrame) -> DataFrame:
+    """Scanned ledger rows in the form of the ledger table.
+
+    ``row_no`` numbers rows across files, in order of file name, then row, so
+    that "the last usable row wins" also holds between files.  The numbering
+    of files needs one row per file.
+    """
+    files = scanned.select("file_name").distinct()
+    numbered = checked_broadcast(files.select("file_name", F.row_number().over(Window.orderBy("file_name")).alias("file_no")))
+    own = {"row_no": F.shiftleft(F.col("file_no").cast("long"), ROW_BITS) + F.col("row_no")}
+    columns = {f.name: own.get(f.name, F.col(f.name) if f.name in scanned.columns else F.lit(None)) for f in STOCK_LEDGER.fields}
+    return scanned.join(numbered, "file_name").select(*[columns[f.name].cast(f.dataType).alias(f.name) for f in STOCK_LEDGER.fields])
+
+
+def latest_snapshot(file_names: DataFrame) -> str | None:
+    """The latest month among the names of ledger workbooks."""
+    month = F.regexp_extract(base_name(), SNAPSHOT, 1)
+    return file_names.where((file_kind() == "ledger") & (month != "")).agg(F.max(month)).first()[0]
+
+
 # Reference SQL (DuckDB) for the workbook scans, on the raw sheet rows.
 _CHOICE = """
 rows AS (SELECT DISTINCT ON (file_name, sheet_no, row_no) * FROM sheet_rows),

@@ -32,44 +32,54 @@ PUBLISHED = T.StructType([
 ])
 
 
+#: The one unit of the commit log: the published table and the ledger rows it was built from.
+UNIT = "cost table"
+
+
+def _current(spark: SparkSession, out_dir: str) -> str | None:
+    held = sinks.unit_holders(spark, f"{out_dir.rstrip('/')}/_merges").where(F.col("unit") == UNIT).first()
+    return held and held["load"]
+
+
 def merge_snapshot(spark: SparkSession, batch: DataFrame, overrides: DataFrame, out_dir: str) -> None:
     """Bring the published cost table up to the newest snapshot seen, whatever part of it ``batch`` holds.
 
-    The ledger rows of the newest snapshot are kept under ``out_dir/ledger``, so rows that
+    The ledger rows of the newest snapshot are kept beside the table, so rows that
     land later for the same snapshot, in any currency, join those already there; a batch that
-    arrives twice changes nothing.  Rows of older snapshots are ignored.  The table is replaced
-    as a whole, which also clears a currency that has no cost left.
+    arrives twice changes nothing.  Rows of older snapshots are ignored.  Every merge writes
+    table, ledger rows and counts to folders of its own and then switches to them with one
+    record: a merge that stops halfway leaves the earlier rows and table as they were.
     """
-    out = out_dir.rstrip("/")
-    table_dir, ledger_dir = f"{out}/table", f"{out}/ledger"
-    stored = sinks.read_published(spark, ledger_dir, STOCK_LEDGER)
+    current = _current(spark, out_dir)
     columns = [f.name for f in STOCK_LEDGER.fields]
-    rows = batch.select(*columns) if stored is None else stored.unionByName(batch.select(*columns))
+    rows = batch.select(*columns)
+    if current:
+        rows = spark.read.schema(STOCK_LEDGER).parquet(sinks.load_path(out_dir, "ledger", current)).unionByName(rows)
     newest = rows.agg(F.max("snapshot")).first()[0]
     if newest is None or batch.where(F.col("snapshot") == newest).isEmpty():
         return
     rows = rows.where(F.col("snapshot") == newest).dropDuplicates(["currency", "row_no"]).checkpoint(eager=True)
     new = (cost_table_build(rows, overrides, newest).withColumn("snapshot", F.lit(newest))
            .select(*[f.name for f in PUBLISHED.fields]).checkpoint(eager=True))
-    published = sinks.read_published(spark, table_dir, PUBLISHED)
-    old = published if published is not None else new.limit(0)
+    old = spark.read.schema(PUBLISHED).parquet(sinks.load_path(out_dir, "table", current)) if current else new.limit(0)
     j = old.alias("o").join(new.alias("n"), ["currency", "item_code"], "full")
     action = (F.when(F.col("o.unit_cost").isNull(), "insert")
               .when(F.col("n.unit_cost").isNull(), "delete")
               .when((F.col("o.unit_cost") != F.col("n.unit_cost"))
                     | (F.col("o.cost_source") != F.col("n.cost_source")), "update")
               .otherwise("keep"))
-    # Materialised before the table that it reads is replaced.
-    changes = j.groupBy("currency", action.alias("action")).agg(F.count(F.lit(1)).alias("items")).checkpoint(eager=True)
-    sinks.publish(rows, ledger_dir)
-    sinks.publish(new, table_dir)
-    (changes.select("currency", F.lit(newest).alias("snapshot"), "action", "items", F.current_timestamp().alias("merged_at"))
-     .write.mode("append").parquet(f"{out}/merge_log"))
+    changes = j.groupBy("currency", action.alias("action")).agg(F.count(F.lit(1)).alias("items"))
+    merge = sinks.new_load("merge")
+    sinks.publish(rows, sinks.load_path(out_dir, "ledger", merge))
+    sinks.publish(new, sinks.load_path(out_dir, "table", merge))
+    sinks.publish(changes.select("currency", F.lit(newest).alias("snapshot"), "action", "items", F.current_timestamp().alias("merged_at")),
+                  sinks.load_path(out_dir, "merge_log", merge))
+    sinks.commit_units(spark.createDataFrame([(UNIT,)], "unit string"), f"{out_dir.rstrip('/')}/_merges", merge)
 
 
 def run_cost_table_upsert(spark: SparkSession, ledger_stream: DataFrame, overrides: DataFrame, out_dir: str,
                           checkpoint_dir: str, once: bool = True, shuffle_partitions: int | None = None):
-    """Merge every landing ledger snapshot into ``out_dir/table``."""
+    """Merge every landing ledger snapshot into the table published under ``out_dir``."""
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_snapshot(spark, batch, overrides, out_dir)
 
@@ -90,8 +100,11 @@ def ledger_stream(spark: SparkSession, source_dir: str, file_glob: str | None =
 
 
 def read_cost_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(PUBLISHED).parquet(f"{out_dir.rstrip('/')}/table").select(
-        *[f.name for f in PUBLISHED.fields])
+    """The published cost table; no rows before the first merge."""
+    current = _current(spark, out_dir)
+    if current is None:
+        return spark.createDataFrame([], PUBLISHED)
+    return spark.read.schema(PUBLISHED).parquet(sinks.load_path(out_dir, "table", current))
 
 
 # Reference SQL (DuckDB): after every snapshot has landed, the published table

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marginkit.plans import closing, reports
-from marginkit.sources import ingest
+from marginkit.sources import ingest, sinks
 from marginkit.sources.tables import SchemaMismatch, read_table
 from tests.helpers import deliveries_df, ledger_df, overrides_df, ts
 
@@ -23,7 +23,7 @@ def inputs(spark):
 def test_rerun_replaces_only_its_month(spark, inputs, tmp_out):
     dlv, led, ovr = inputs
     reports.publish_monthly_run(spark, dlv, led, ovr, tmp_out)
-    first = {(r.period, r.currency): r.sales for r in spark.read.parquet(f"{tmp_out}/headline").collect()}
+    first = {(r.period, r.currency): r.sales for r in reports.read_monthly_run(spark, tmp_out).collect()}
     assert len(first) == 6
     more = dlv.unionByName(deliveries_df(spark, [{"delivery_ts": ts("2026-05-09"), "item_code": "A", "qty": 1,
                                                   "amount_idr": 7, "amount_usd": 0.7, "brand": "X"}]))
@@ -34,13 +34,13 @@ def test_rerun_replaces_only_its_month(spark, inputs, tmp_out):
                                  .otherwise(F.col("amount_idr")).cast("decimal(24,6)"))
     out = reports.publish_monthly_run(spark, altered, led, ovr, tmp_out, "2026-05", "2026-05")
     assert {(r.period, r.currency) for r in out.collect()} == {("2026-05", "IDR"), ("2026-05", "USD")}
-    after = {(r.period, r.currency): r.sales for r in spark.read.parquet(f"{tmp_out}/headline").collect()}
+    after = {(r.period, r.currency): r.sales for r in reports.read_monthly_run(spark, tmp_out).collect()}
     assert after[("2026-05", "IDR")] == 27.0
     assert after[("2026-04", "IDR")] == first[("2026-04", "IDR")] == 10.0
     assert after[("2026-06", "IDR")] == 30.0
-    lines = spark.read.parquet(f"{tmp_out}/line_margins").where("period = '2026-05' AND currency = 'IDR'")
+    lines = reports.read_monthly_run(spark, tmp_out, "line_margins").where("period = '2026-05' AND currency = 'IDR'")
     assert lines.count() == 2
-    summ = spark.read.parquet(f"{tmp_out}/summaries").where("summary = 'brand' AND is_total AND period='2026-05'")
+    summ = reports.read_monthly_run(spark, tmp_out, "summaries").where("summary = 'brand' AND is_total AND period='2026-05'")
     assert sorted(r.sales for r in summ.collect()) == [2.7, 27.0]
 
 
@@ -96,6 +96,62 @@ def test_rerun_leaves_out_a_month_whose_lines_were_withdrawn(spark, inputs, tmp_
     assert reports.read_monthly_run(spark, tmp_out).count() == 6
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@pytest.mark.parametrize("step", ["summaries", "headline", "fx_rates", "uncovered", "_runs"])
+def test_a_rerun_that_stops_leaves_the_old_figures(spark, inputs, tmp_out, monkeypatch, step):
+    dlv, led, ovr = inputs
+
+    def published():
+        found = {d: reports.read_monthly_run(spark, tmp_out, d) for d in reports.RUN_DATASETS}
+        return {d: sorted(map(str, df.select(*sorted(df.columns)).collect())) for d, df in found.items()}
+
+    reports.publish_monthly_run(spark, dlv, led, ovr, tmp_out)
+    before = published()
+    doubled = dlv.withColumn("amount_idr", (F.col("amount_idr") * 2).cast("decimal(24,6)")).where(F.col("delivery_ts") < ts("2026-06-01"))
+    publish, commit = sinks.publish, sinks.commit_units
+
+    def stop_at(real, place):
+        def write(df, path, *args):
+            if f"/{step}" in path:
+                raise Stopped
+            return real(df, path, *args)
+        return write
+
+    monkeypatch.setattr(sinks, "publish", stop_at(publish, step))
+    monkeypatch.setattr(sinks, "commit_units", stop_at(commit, step))
+    with pytest.raises(Stopped):
+        reports.publish_monthly_run(spark, doubled, led, ovr, tmp_out, "2026-05", "2026-06")
+    assert published() == before
+    monkeypatch.undo()
+    reports.publish_monthly_run(spark, doubled, led, ovr, tmp_out, "2026-05", "2026-06")
+    sales = {(r.period, r.currency): r.sales for r in reports.read_monthly_run(spark, tmp_out).collect()}
+    assert sales == {("2026-04", "IDR"): 10.0, ("2026-04", "USD"): 1.0, ("2026-05", "IDR"): 40.0, ("2026-05", "USD"): 2.0}
+
+
+def test_months_close_when_their_time_has_come(spark, tmp_out):
+    """A run in mid-May leaves May open; later closes keep the history of earlier ones."""
+    ovr = overrides_df(spark, [])
+
+    def ledger(month, cost):
+        return ledger_df(spark, [{"row_no": 1, "item_code": "A", "unit_cost": cost, "snapshot": month}])
+
+    def close(rows, ledger, as_of):
+        lines = [{"delivery_ts": ts(day), "exported_at": ts(exported), "item_code": "A", "qty": 1, "amount_idr": 10, "amount_usd": 1} for day, exported in rows]
+        found = closing.close_months(spark, deliveries_df(spark, lines), ledger, ovr, tmp_out, as_of=as_of)
+        return {r.period: r.lines for r in found.where("currency = 'IDR'").collect()}
+
+    april = [("2026-04-03", "2026-05-01"), ("2026-05-04", "2026-05-10")]
+    assert close(april, ledger("2026-04", "4").union(ledger("2026-05", "5")), "2026-05-15 08:00:00") == {"2026-04": 1}
+    may = [*april, ("2026-05-20", "2026-06-01")]
+    assert close(may, ledger("2026-05", "5"), "2026-06-08 00:00:00") == {"2026-04": 1, "2026-05": 2}
+    assert close([*may, ("2026-06-02", "2026-06-03")], ledger("2026-06", "5"), "2026-07-08 00:00:00") == {"2026-04": 1, "2026-05": 2, "2026-06": 1}
+    history = closing.published_cost_history(spark, tmp_out).select("valid_from", "valid_to", "cost").collect()
+    assert sorted(map(tuple, history)) == [("2026-04", "2026-04", 4.0), ("2026-05", "2026-06", 5.0)]
+
+
 def test_closed_months_never_change(spark, tmp_out):
     led = ledger_df(spark, [{"row_no": i, "item_code": code, "unit_cost": cost, "snapshot": month} for i, (code, cost, month) in
                             enumerate([("A", "4", "2026-05"), ("B", "1", "2026-05"), ("A", "5", "2026-06"), ("B", "1", "2026-06")])])
@@ -120,7 +176,7 @@ def test_closed_months_never_change(spark, tmp_out):
         assert got["2026-05"] == may["IDR"]
         assert tuple(got["2026-06"]) == ("2026-06", "IDR", 2, 1, 1, 20.0, 15.0, 0.75, 1.0, 1)
         assert spark.read.parquet(f"{tmp_out}/line_margins").where("currency = 'IDR'").count() == 4
-        assert spark.read.parquet(f"{tmp_out}/cost_history").count() == 3
+        assert closing.published_cost_history(spark, tmp_out).count() == 3
 
 
 def test_ledger_and_invoice_loads_replace_partitions(spark, tmp_out, sf0001):

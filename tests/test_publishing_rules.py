@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginkit.operators import costing
 from marginkit.plans import reports
-from marginkit.sources import workbooks
+from marginkit.sources import sinks, workbooks
 from marginkit.sources.tables import COST_OVERRIDES, DELIVERIES, STOCK_LEDGER
 from marginkit.streaming.cost_upsert import merge_snapshot, read_cost_table
 
@@ -39,6 +39,27 @@ def test_cost_table_follows_a_snapshot_that_lands_in_parts(spark, tmp_out):
         assert sorted(map(tuple, read_cost_table(spark, tmp_out).select("currency", "item_code", "unit_cost").collect())) == sorted(map(tuple, whole.collect()))
 
 
+def test_a_merge_that_stops_loses_no_item(spark, tmp_out, monkeypatch):
+    overrides = table(spark, COST_OVERRIDES, [])
+    land = lambda item: table(spark, STOCK_LEDGER, [ledger_row(ord(item), "2026-06", "IDR", item, "10")])
+    items = lambda: sorted(r["item_code"] for r in read_cost_table(spark, tmp_out).collect())
+    merge_snapshot(spark, land("A"), overrides, tmp_out)
+    publish = sinks.publish
+
+    def stop(df, path, *args):
+        publish(df, path, *args)
+        if "/table" in path:
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(sinks, "publish", stop)
+    with pytest.raises(KeyboardInterrupt):
+        merge_snapshot(spark, land("B"), overrides, tmp_out)
+    assert items() == ["A"]
+    monkeypatch.undo()
+    merge_snapshot(spark, land("B"), overrides, tmp_out)
+    assert items() == ["A", "B"]
+
+
 def test_overrides_count_in_a_snapshot_without_usable_costs(spark):
     ledger = table(spark, STOCK_LEDGER, [ledger_row(1, "2026-05", "IDR", "A", "10"), ledger_row(1, "2026-05", "USD", "A", "-")])
     found = costing.cost_tables_by_snapshot(ledger, table(spark, COST_OVERRIDES, OVERRIDES))
