@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginkit.operators import audits, costing, coverage, display, fx, margins, override_draft as drafts, summaries
-from marginkit.plans import closing, reports, workbook_run
+from marginkit.operators import audits, concentration, costing, coverage, display, fx, margins, override_draft as drafts, summaries
+from marginkit.plans import closing, load_watch as watching, reports, restatement, workbook_run
 from marginkit.plans.sizing import materialize
 from marginkit.session import new_work_dir
 from marginkit.sources import ingest, sinks, workbook_loads, workbooks
@@ -181,6 +181,13 @@ def publish_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.publish_and_rerun(spark, inp.deliveries, inp.ledger, inp.overrides, new_work_dir(spark, "monthly-run"))
 
 
+def margin_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All customer and item pairs ranked by margin, with their running share and an A, B or C class."""
+    inp = Inputs(spark, data_dir)
+    costs = costing.cost_tables_by_snapshot(inp.ledger, inp.overrides)
+    return concentration.margin_concentration(margins.costed_lines(inp.deliveries, costs, match_period=True))
+
+
 # Coverage and FX ------------------------------------------------------------
 
 def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,6 +267,12 @@ def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.approx_margin_quantiles(_lines(Inputs(spark, data_dir)))
 
 
+def load_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncosted codes and margin shares of each month as they developed with every day of exports."""
+    inp = Inputs(spark, data_dir)
+    return watching.watch_loads(spark, inp.deliveries, _cost(inp), new_work_dir(spark, "load-watch"))
+
+
 # Display --------------------------------------------------------------------
 
 def summary_display(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,6 +377,19 @@ def delivery_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.delivery_export_ingest(Inputs(spark, data_dir).deliveries)
 
 
+def delivery_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All delivery lines after corrected export files were loaded again, each file as its latest load left it."""
+    inp = Inputs(spark, data_dir)
+    return ingest.reloaded_deliveries(spark, inp.deliveries, inp.reloads, new_work_dir(spark, "delivery-reload"))
+
+
+def reload_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures before and after of the months that corrected export files touch."""
+    inp, work = Inputs(spark, data_dir), new_work_dir(spark, "restatement")
+    restatement.load_file_totals(spark, inp.deliveries, _cost(inp), work)
+    return restatement.restate_months(spark, inp.reloads, _cost(inp), work)
+
+
 def ledger_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows with measure cells parsed and bad cells counted."""
     return ingest.ledger_snapshot_ingest(Inputs(spark, data_dir).ledger)

@@ -196,7 +196,8 @@ c AS (SELECT strftime(delivery_ts, '%Y-%m') AS period, count(*) AS lines
 SELECT m.period, coalesce(c.lines, 0) AS lines, coalesce(c.lines, 0) > 0 AS has_report
 FROM m LEFT JOIN c USING (period)"""
 
-PERIOD_MATCHED_COST_SQL = "WITH " + KEEP_LAST_CTE + f""",
+# Every dated line once per currency, costed with the ledger snapshot of its own month.
+MATCHED_LINES_CTE = KEEP_LAST_CTE + f""",
 ovr AS (
   SELECT * FROM (
     SELECT row_no, 'IDR' AS currency, {trim_ws('item_code')} AS item_code, {num('price_idr')} AS price FROM cost_overrides
@@ -215,16 +216,20 @@ costs AS (
                     AND {trim_ws('k.item_code')} = o.item_code)),
 l AS (
   SELECT strftime(d.delivery_ts, '%Y-%m') AS period, c.currency,
-         CASE WHEN c.currency = 'IDR' THEN d.amount_idr ELSE d.amount_usd END AS amount, d.qty, k.unit_cost
+         CASE WHEN c.currency = 'IDR' THEN d.amount_idr ELSE d.amount_usd END AS amount, d.qty, k.unit_cost,
+         CAST(CAST(CASE WHEN c.currency = 'IDR' THEN d.amount_idr ELSE d.amount_usd END AS DOUBLE)
+              - k.unit_cost * CAST(d.qty AS DOUBLE) AS DECIMAL(38,6)) AS margin_amount,
+         d.buyer, d.description, coalesce(d.brand, 'ETC') AS brand, d.item_code
   FROM deliveries d CROSS JOIN (VALUES ('IDR'), ('USD')) AS c(currency)
   LEFT JOIN costs k ON k.snapshot = strftime(d.delivery_ts, '%Y-%m') AND k.currency = c.currency
                    AND k.item_code = d.item_code
-  WHERE d.delivery_ts IS NOT NULL),
+  WHERE d.delivery_ts IS NOT NULL)"""
+
+PERIOD_MATCHED_COST_SQL = "WITH " + MATCHED_LINES_CTE + """,
 a AS (
   SELECT period, currency, CAST(coalesce(sum(amount), 0) AS DOUBLE) AS sales,
          CAST(coalesce(sum(CASE WHEN unit_cost IS NOT NULL THEN amount END), 0) AS DOUBLE) AS costed_sales,
-         CAST(coalesce(sum(CAST(CAST(amount AS DOUBLE) - unit_cost * CAST(qty AS DOUBLE) AS DECIMAL(38,6))), 0) AS DOUBLE)
-           AS margin
+         CAST(coalesce(sum(margin_amount), 0) AS DOUBLE) AS margin
   FROM l GROUP BY 1, 2)
 SELECT period, currency, sales, costed_sales, margin,
        CASE WHEN costed_sales <> 0 THEN margin / costed_sales END AS margin_pct,

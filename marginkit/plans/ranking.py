@@ -1,4 +1,4 @@
-"""Consecutive row numbers over a whole result without a single-task window.
+"""Consecutive row numbers over a whole result, or over large groups of it, without a single-task window.
 
 A window with no partition sends every row to one task.  Instead the rows
 are range-partitioned and sorted by Spark (a distributed sort), written once
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marginkit.plans.sizing import materialize, within_broadcast
 from marginkit.session import checkpoint_root
 
 
@@ -37,3 +38,30 @@ def rank_globally(df: DataFrame, order: list[Column], name: str = "row_rank", as
         name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx") + 1))
     numbered = numbered.withColumn(name, F.col(name).cast("long" if as_long else "int"))
     return numbered.drop("_pid", "_pos", "_idx", "_off")
+
+
+def rank_in_groups(df: DataFrame, group: list[str], order: list[Column], name: str = "row_rank",
+                   running: dict[str, str] | None = None) -> DataFrame:
+    """``df`` with ``name`` = 1..n in each group, and running sums (output name to column) up to each row.
+
+    ``order`` must tell all rows of a group apart; group columns are not null.  A small result is
+    numbered by one window per group.  A larger one is dealt by ranges of group and order, so that a
+    group of any size spreads over many tasks; each share is numbered alone and moved on by what the
+    shares before it hold, which takes one row per group and task.
+    """
+    sums = running or {}
+    rows = materialize(df)
+
+    def numbered(frame: DataFrame, keys: list[str]) -> DataFrame:
+        own = Window.partitionBy(*keys).orderBy(*order)
+        return frame.select("*", F.row_number().over(own).cast("long").alias(name),
+                            *[F.sum(c).over(own.rowsBetween(Window.unboundedPreceding, 0)).alias(n) for n, c in sums.items()])
+
+    if within_broadcast(rows):
+        return numbered(rows, group)
+    dealt = materialize(rows.repartitionByRange(*group, *order).withColumn("_share", F.spark_partition_id()))
+    sizes = dealt.groupBy(*group, "_share").agg(F.count(F.lit(1)).alias(f"_{name}"), *[F.sum(c).alias(f"_{n}") for n, c in sums.items()])
+    before = Window.partitionBy(*group).orderBy("_share").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_share", *[F.sum(f"_{n}").over(before).alias(f"_{n}") for n in [name, *sums]])
+    moved = numbered(dealt, [*group, "_share"]).join(F.broadcast(offsets), [*group, "_share"])
+    return moved.select(*df.columns, *[(F.col(n) + F.coalesce(F.col(f"_{n}"), F.lit(0))).alias(n) for n in [name, *sums]])

@@ -128,7 +128,7 @@ UNCOVERED_UNIT = "uncovered"
 def published_months(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every published month with lines and the run that holds it: period, load."""
     held = sinks.unit_holders(spark, f"{out_dir.rstrip('/')}/_runs")
-    return held.where(F.col("unit") != UNCOVERED_UNIT).withColumnRenamed("unit", "period")
+    return held.where(F.col("unit") != UNCOVERED_UNIT).select(F.col("unit").alias("period"), "load")
 
 
 def read_monthly_run(spark: SparkSession, out_dir: str, dataset: str = "headline") -> DataFrame:

@@ -27,13 +27,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def within_broadcast(fixed: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether a materialised frame is small enough to be sent to every task."""
+    if max_rows is None:
+        max_rows = int(fixed.sparkSession.conf.get(MAX_ROWS_SETTING, str(BROADCAST_MAX_ROWS)))
+    return fixed.count() <= max_rows
+
+
 def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` materialised; marked for broadcast only when it has at most ``max_rows`` rows."""
     if df.isStreaming:
         return df
-    spark = df.sparkSession
-    if max_rows is None:
-        max_rows = int(spark.conf.get(MAX_ROWS_SETTING, str(BROADCAST_MAX_ROWS)))
-    checkpoint_root(spark)
-    fixed = df.checkpoint(eager=True)
-    return F.broadcast(fixed) if fixed.count() <= max_rows else fixed
+    fixed = materialize(df)
+    return F.broadcast(fixed) if within_broadcast(fixed, max_rows) else fixed

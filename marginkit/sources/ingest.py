@@ -33,7 +33,7 @@ def delivery_export_ingest(deliveries: DataFrame) -> DataFrame:
 
 
 def load_delivery_exports(spark: SparkSession, exports: DataFrame, out_dir: str,
-                          reload_files: list[str] | None = None) -> DataFrame:
+                          reload_files: list[str] | None = None, load_numbers: DataFrame | None = None) -> DataFrame:
     """Load export lines not loaded before (or named in ``reload_files``) and commit their files.
 
     Each call adds a load of its own: usable lines to ``lines`` by (period, load), quarantined
@@ -41,7 +41,8 @@ def load_delivery_exports(spark: SparkSession, exports: DataFrame, out_dir: str,
     that holds each file, and ``loaded_deliveries`` reads only that one.  So a reload replaces
     all earlier lines of a file, in whichever month or table they were, and a stopped load
     leaves nothing that is read.  A reloaded file without lines in ``exports`` is withdrawn.
-    Returns the files loaded by this call.
+    ``load_numbers`` (unit, load_no) notes which delivery of a file this is (see
+    ``load_corrected_exports``).  Returns the files loaded by this call.
     """
     check_schema(exports, DELIVERIES, "deliveries export")
     out = out_dir.rstrip("/")
@@ -54,20 +55,54 @@ def load_delivery_exports(spark: SparkSession, exports: DataFrame, out_dir: str,
     sinks.publish(typed.where(~F.col("quarantined")).drop("quarantined"), f"{out}/lines", ["period", "load"], "append")
     sinks.publish(typed.where("quarantined").drop("quarantined", "period"), f"{out}/quarantine", ["load"], "append")
     files = materialize(pending.select(F.col("source_file").alias("unit")).union(again).distinct())
-    sinks.commit_units(files, f"{out}/_commits", load)
+    sinks.commit_units(files if load_numbers is None else files.join(load_numbers, "unit", "left"), f"{out}/_commits", load)
     return files
 
 
-def loaded_deliveries(spark: SparkSession, out_dir: str, quarantined: bool = False) -> DataFrame:
-    """Lines (or quarantined lines) of every loaded export file, each as its latest load left it."""
+def newest_loads(reloads: DataFrame) -> DataFrame:
+    """Of export files delivered again, the lines of each file's latest delivery (highest ``load_no``)."""
+    newest = checked_broadcast(reloads.groupBy("source_file").agg(F.max("load_no").alias("load_no")))
+    return reloads.join(newest, ["source_file", "load_no"], "left_semi").select(*reloads.columns)
+
+
+def load_corrected_exports(spark: SparkSession, reloads: DataFrame, out_dir: str) -> DataFrame:
+    """Load files that were exported again as a whole; each replaces all lines it had.
+
+    Only the latest delivery of a file in ``reloads`` counts, and only if it is later than the one
+    loaded: the same reload twice, or an older one late, changes nothing.  Returns the files loaded.
+    """
+    held = sinks.unit_holders(spark, f"{out_dir.rstrip('/')}/_commits").select(F.col("unit").alias("source_file"), F.coalesce("load_no", F.lit(1)).alias("held"))
+    newest = newest_loads(reloads)
+    files = materialize(newest.select("source_file", "load_no").distinct().join(held, "source_file", "left")
+                        .where("held is null or load_no > held").select(F.col("source_file").alias("unit"), "load_no"))
+    names = [r["unit"] for r in files.collect()]  # one row per export file
+    lines = newest.join(checked_broadcast(files), F.col("source_file") == F.col("unit"), "left_semi").drop("load_no")
+    return load_delivery_exports(spark, lines, out_dir, names, files)
+
+
+def loaded_deliveries(spark: SparkSession, out_dir: str, quarantined: bool = False, with_load_no: bool = False) -> DataFrame:
+    """Lines (or quarantined lines) of every loaded export file, each as its latest load left it.
+
+    ``with_load_no`` adds which delivery of its file a line comes from, 1 for the first.
+    """
     out = out_dir.rstrip("/")
-    latest = (sinks.committed_units(spark, f"{out}/_commits").groupBy("unit")
-              .agg(F.max_by("load", "committed_at").alias("latest")))
+    latest = sinks.unit_holders(spark, f"{out}/_commits").select("unit", F.col("load").alias("latest"), F.coalesce("load_no", F.lit(1)).alias("load_no"))
     schema = T.StructType(DELIVERIES.fields + [T.StructField(c, T.StringType()) for c in ("period", "load")
                                                if c == "load" or not quarantined])
     stored = spark.read.schema(schema).parquet(f"{out}/{'quarantine' if quarantined else 'lines'}")
     current = F.col("source_file").eqNullSafe(F.col("unit")) & (F.col("load") == F.col("latest"))
-    return stored.join(checked_broadcast(latest), current, "left_semi").drop("load")
+    found = stored.join(checked_broadcast(latest), current).drop("load", "unit", "latest")
+    return found if with_load_no else found.drop("load_no")
+
+
+def reloaded_deliveries(spark: SparkSession, deliveries: DataFrame, reloads: DataFrame, out_dir: str) -> DataFrame:
+    """Load all exports, then their corrected deliveries; return every line that is loaded then, with its flag."""
+    load_delivery_exports(spark, deliveries, out_dir)
+    load_corrected_exports(spark, reloads, out_dir)
+    columns = [*[f.name for f in DELIVERIES.fields], "load_no", "period"]
+    usable = loaded_deliveries(spark, out_dir, with_load_no=True).select(*columns, F.lit(False).alias("quarantined"))
+    undated = loaded_deliveries(spark, out_dir, quarantined=True, with_load_no=True).withColumn("period", F.lit(None).cast("string"))
+    return usable.union(undated.select(*columns, F.lit(True).alias("quarantined")))
 
 
 def ledger_snapshot_ingest(ledger: DataFrame) -> DataFrame:
@@ -136,6 +171,16 @@ def _trim(c: str) -> str:
 DELIVERY_EXPORT_INGEST_SQL = """
 SELECT *, strftime(delivery_ts, '%Y-%m') AS period, delivery_ts IS NULL AS quarantined FROM deliveries"""
 
+RELOADED_CTE = """
+newest AS (SELECT source_file, max(load_no) AS load_no FROM delivery_reloads GROUP BY 1),
+reloaded AS (
+  SELECT *, 1 AS load_no FROM deliveries WHERE source_file NOT IN (SELECT source_file FROM newest)
+  UNION ALL
+  SELECT * FROM delivery_reloads r SEMI JOIN newest n ON n.source_file = r.source_file AND n.load_no = r.load_no)"""
+
+DELIVERY_RELOAD_SQL = "WITH " + RELOADED_CTE + """
+SELECT *, strftime(delivery_ts, '%Y-%m') AS period, delivery_ts IS NULL AS quarantined FROM reloaded"""
+
 LEDGER_SNAPSHOT_INGEST_SQL = (
     "SELECT row_no, snapshot, currency, item_code, item_name, "
     + ", ".join(f"{_dec(m)} AS {m}" for m in LEDGER_MEASURES)

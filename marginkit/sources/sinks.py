@@ -45,6 +45,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("unit", T.StringType()),
     T.StructField("load", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("load_no", T.IntegerType()),
 ])
 
 
@@ -58,10 +59,12 @@ def commit_units(units: DataFrame, log_path: str, load: str | None = None) -> No
     """Append finished units and the load that holds them to the commit log, as one file.
 
     ``units`` has the column ``unit``, and ``load`` where units differ in it; a null load says that
-    nothing holds the unit any more.
+    nothing holds the unit any more.  ``load_no`` may say which delivery of the unit it was.
     """
     holder = F.col("load") if "load" in units.columns else F.lit(load)
-    (units.select(F.col("unit").cast("string"), holder.cast("string").alias("load"), F.current_timestamp().alias("committed_at"))
+    number = F.col("load_no") if "load_no" in units.columns else F.lit(None)
+    (units.select(F.col("unit").cast("string"), holder.cast("string").alias("load"), F.current_timestamp().alias("committed_at"),
+                  number.cast("int").alias("load_no"))
      .coalesce(1).write.mode("append").parquet(log_path))
 
 
@@ -71,8 +74,9 @@ def new_load(label: str = "load") -> str:
 
 
 def unit_holders(spark: SparkSession, log_path: str) -> DataFrame:
-    """For every unit that is held, the load of its latest commit: unit, load."""
-    latest = committed_units(spark, log_path).groupBy("unit").agg(F.max_by("load", "committed_at").alias("load"))
+    """For every unit that is held, the load of its latest commit: unit, load, load_no."""
+    latest = committed_units(spark, log_path).groupBy("unit").agg(
+        F.max_by("load", "committed_at").alias("load"), F.max_by("load_no", "committed_at").alias("load_no"))
     return latest.where("load is not null")
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from marginkit.session import build_session
 
-TABLES = ["deliveries", "stock_ledger", "cost_overrides", "ap_invoices", "sheet_rows"]
+TABLES = ["deliveries", "stock_ledger", "cost_overrides", "ap_invoices", "sheet_rows", "delivery_reloads"]
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from marginkit.plans.ranking import rank_globally
+from marginkit.plans.ranking import rank_globally, rank_in_groups
+from marginkit.plans.sizing import MAX_ROWS_SETTING
 
 
 def test_rank_matches_python_sort(spark):
@@ -30,3 +31,23 @@ def test_block_of_equal_keys_is_numbered_consecutively(spark):
     ranks = sorted(r.row_rank for r in got.where("k = 'hot'").collect())
     assert ranks == list(range(2, 3002))
     assert [r.k for r in got.where("row_rank IN (1, 3002)").orderBy("row_rank").collect()] == ["a", "z"]
+
+
+def test_ranks_and_running_sums_within_large_groups(spark):
+    rows = [(g, i * 7919 % 1000, i) for g, n in (("a", 900), ("b", 3), ("c", 60)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, v int, id int").repartition(5)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    whole = sorted(map(tuple, rank_in_groups(df, ["g"], order, running={"so_far": "v"}).collect()))
+    spark.conf.set(MAX_ROWS_SETTING, "10")
+    try:
+        parts = rank_in_groups(df, ["g"], order, running={"so_far": "v"})
+        assert sorted(map(tuple, parts.collect())) == whole
+    finally:
+        spark.conf.unset(MAX_ROWS_SETTING)
+    expected = []
+    for g in "abc":
+        total = 0
+        for rank, (v, i) in enumerate(sorted(((v, i) for h, v, i in rows if h == g), key=lambda r: (-r[0], r[1])), 1):
+            total += v
+            expected.append((g, v, i, rank, total))
+    assert whole == sorted(expected)
