@@ -1,13 +1,16 @@
 """Toxicity scores from a bidirectional gated recurrent network over all overlapping windows.
 
 Each word enters the network with what its spelling (letter trigrams) and the word itself say
-about toxic texts. The network reads a window in both directions, pools the states by
-attention, and a text is as toxic as its most toxic window. All of it is trained in numpy.
+about toxic texts. The network reads stretches of a text in both directions, pools the states of
+every window in them by attention, and a text is as toxic as its most toxic window. Stretches
+overlap so that each window lies whole in one of them and words are read little more than once. All
+of it is trained in numpy.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +22,9 @@ from .words import WordMemo, annotate, split
 
 #: Words in a window. A window starts at every word, so each passage of this length is read whole.
 WINDOW = 24
+#: Windows that start in one stretch, and the words that these windows need.
+STARTS = 73
+STRETCH = STARTS + WINDOW - 1
 FEATURES, UNITS = 4, 8
 
 
@@ -57,22 +63,41 @@ class WordEvidence:
         return (out,)
 
 
-def windows(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All windows of all texts: each one's first word, the end of its text, and each text's first window."""
-    counts = np.maximum(1, np.diff(offsets) - WINDOW + 1)
-    first = np.concatenate([[0], np.cumsum(counts)[:-1]]).astype(np.int64)
-    place = np.arange(counts.sum()) - np.repeat(first, counts)
-    return np.repeat(offsets[:-1], counts) + place, np.repeat(offsets[1:], counts), first
+@dataclass
+class Stretches:
+    """All stretches of all texts: first word, end of the text, windows that start there, first stretch of each text."""
 
+    start: np.ndarray
+    end: np.ndarray
+    held: np.ndarray
+    first: np.ndarray
 
-def gather(features: np.ndarray, rows: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word inputs (word, feature, window) and which of them are real words."""
-    at = np.arange(WINDOW)[:, None] + start
-    real = at < end
-    if not len(rows):
-        return np.zeros((WINDOW, FEATURES, len(start)), np.float32), real.astype(np.float32)
-    x = features[rows[np.minimum(at, len(rows) - 1)]].transpose(0, 2, 1) * real[:, None]
-    return x, real.astype(np.float32)
+    @classmethod
+    def of(cls, offsets: np.ndarray) -> Stretches:
+        """A text with fewer words than a window is one window."""
+        windows = np.maximum(1, np.diff(offsets) - WINDOW + 1)
+        counts = -(-windows // STARTS)
+        first = np.concatenate([[0], np.cumsum(counts)[:-1]]).astype(np.int64)
+        skipped = (np.arange(counts.sum()) - np.repeat(first, counts)) * STARTS
+        return cls(np.repeat(offsets[:-1], counts) + skipped, np.repeat(offsets[1:], counts), np.minimum(STARTS, np.repeat(windows, counts) - skipped), first)
+
+    def batches(self, features: np.ndarray, rows: np.ndarray, size: int = 1024) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Word inputs (word, feature, stretch), which of them are real words, and which places start a window."""
+        for i in range(0, len(self.start), size):
+            at = np.arange(STRETCH)[:, None] + self.start[i : i + size]
+            real = (at < self.end[i : i + size]).astype(np.float32)
+            x = np.zeros((STRETCH, FEATURES, at.shape[1]), np.float32)
+            if len(rows):
+                x = features[rows[np.minimum(at, len(rows) - 1)]].transpose(0, 2, 1) * real[:, None]
+            yield x, real, np.arange(STARTS)[:, None] < self.held[i : i + size]
+
+
+def slide(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """Combine each WINDOW neighbours along the first axis."""
+    out = values[:STARTS].copy()
+    for k in range(1, WINDOW):
+        combine(out, values[k : k + STARTS], out=out)
+    return out
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -108,21 +133,28 @@ class GatedReader:
             states[t] = h
         return states
 
-    def pool(self, x: np.ndarray, real: np.ndarray, traces: tuple = (None, None)):
-        states = np.concatenate([self.read(x, real, "f", traces[0]), self.read(x, real, "b", traces[1])], axis=1)
-        level = np.tensordot(self.weights["a"], states, (0, 1)) - 1e4 * (1 - real)
-        share = np.exp(level - level.max(axis=0)) * real
+    def states(self, x: np.ndarray, real: np.ndarray, traces: tuple = (None, None)) -> np.ndarray:
+        return np.concatenate([self.read(x, real, "f", traces[0]), self.read(x, real, "b", traces[1])], axis=1)
+
+    def windows(self, x: np.ndarray, real: np.ndarray) -> np.ndarray:
+        """Score of the window at every start in each stretch: the states in it, weighted by attention."""
+        states = self.states(x, real)
+        attention = np.exp(np.tensordot(self.weights["a"], states, (0, 1))) * real
+        told = attention * np.tensordot(self.weights["o"], states, (0, 1))
+        return slide(np.add, told) / np.maximum(slide(np.add, attention), 1e-9) + self.weights["bias"]
+
+    def pool(self, x: np.ndarray, real: np.ndarray, inside: np.ndarray, traces: tuple = (None, None)):
+        states = self.states(x, real, traces)
+        level = np.tensordot(self.weights["a"], states, (0, 1)) - 1e4 * (1 - inside)
+        share = np.exp(level - level.max(axis=0)) * inside
         share /= np.maximum(share.sum(axis=0), 1e-9)
         pooled = (states * share[:, None]).sum(axis=0)
         return self.weights["o"] @ pooled + self.weights["bias"], states, share, pooled
 
-    def logits(self, x: np.ndarray, real: np.ndarray) -> np.ndarray:
-        return self.pool(x, real)[0]
-
-    def gradient(self, x: np.ndarray, real: np.ndarray, toxic: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradient of the mean cross-entropy by backpropagation through time."""
+    def gradient(self, x: np.ndarray, real: np.ndarray, inside: np.ndarray, toxic: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradient of the mean cross-entropy of one window a stretch, by backpropagation through time."""
         w, traces = self.weights, ([], [])
-        logit, states, share, pooled = self.pool(x, real, traces)
+        logit, states, share, pooled = self.pool(x, real, inside, traces)
         error = (sigmoid(logit) - toxic) / len(toxic)
         out = {"o": pooled @ error, "bias": error.sum(keepdims=True)}
         d_pooled = w["o"][:, None] * error
@@ -149,7 +181,7 @@ class GatedReader:
             out |= {"W" + way: dW, "c" + way: dc, "U" + way: dU}
         return out
 
-    def fit(self, x: np.ndarray, real: np.ndarray, toxic: np.ndarray, epochs: int, rate: float = 0.01, seed: int = 7) -> None:
+    def fit(self, x: np.ndarray, real: np.ndarray, inside: np.ndarray, toxic: np.ndarray, epochs: int, rate: float = 0.01, seed: int = 7) -> None:
         """Adam over shuffled batches of windows."""
         rng = np.random.default_rng(seed)
         mean, square, steps = {}, {}, 0
@@ -157,7 +189,7 @@ class GatedReader:
             order = rng.permutation(len(toxic))
             for first in range(0, len(order), 128):
                 own, steps = order[first : first + 128], steps + 1
-                for k, g in self.gradient(x[:, :, own], real[:, own], toxic[own]).items():
+                for k, g in self.gradient(x[:, :, own], real[:, own], inside[:, own], toxic[own]).items():
                     mean[k] = 0.9 * mean.get(k, 0) + 0.1 * g
                     square[k] = 0.99 * square.get(k, 0) + 0.01 * g * g
                     move = rate * (mean[k] / (1 - 0.9**steps)) / (np.sqrt(square[k] / (1 - 0.99**steps)) + 1e-8)
@@ -173,9 +205,9 @@ class ToxicityModel:
         """Each text's highest window probability; a text without words is one empty window."""
         if len(offsets) == 1:
             return np.zeros(0)
-        start, end, first = windows(offsets)
-        logits = [self.reader.logits(*gather(features, rows, start[i : i + 4096], end[i : i + 4096])) for i in range(0, len(start), 4096)]
-        return sigmoid(np.maximum.reduceat(np.concatenate(logits), first).astype(float))
+        stretches = Stretches.of(offsets)
+        best = [np.where(starts, self.reader.windows(x, real), -np.inf).max(axis=0) for x, real, starts in stretches.batches(features, rows)]
+        return sigmoid(np.maximum.reduceat(np.concatenate(best), stretches.first).astype(float))
 
 
 def fit_toxicity(texts: list[str | None], toxic: list[int], folds: int = 4) -> ToxicityModel:
@@ -200,15 +232,17 @@ def fit_toxicity(texts: list[str | None], toxic: list[int], folds: int = 4) -> T
             inputs[own] = evidence.features(coded.dictionary.to_pylist())[0][coded.indices.to_numpy()]
     reader, rows = GatedReader.fresh(), np.arange(len(words))
     if len(texts):
-        start, end, first = windows(offsets)
-        strongest = np.concatenate([gather(inputs, rows, start[i : i + 4096], end[i : i + 4096])[0][:, 0].max(axis=0) for i in range(0, len(start), 4096)])
-        counts = np.diff(np.append(first, len(start)))
+        stretches = Stretches.of(offsets)
+        x, real, starts = (np.concatenate(parts, axis=-1) for parts in zip(*stretches.batches(inputs, rows)))
+        text = np.repeat(np.arange(len(texts)), np.diff(np.append(stretches.first, x.shape[2])))
         for turn, epochs in enumerate((12, 8)):
-            if turn:
-                strongest = np.concatenate([reader.logits(*gather(inputs, rows, start[i : i + 4096], end[i : i + 4096])) for i in range(0, len(start), 4096)])
-            # the highest window of each text: sort by text, then by strength
-            best = np.lexsort((strongest, np.repeat(np.arange(len(texts)), counts)))[first + counts - 1]
-            reader.fit(*gather(inputs, rows, start[best], end[best]), label, epochs)
+            strength = np.concatenate([reader.windows(x[:, :, i : i + 1024], real[:, i : i + 1024]) for i in range(0, x.shape[2], 1024)], axis=1) if turn else slide(np.maximum, x[:, 0])
+            strength = np.where(starts, strength, -np.inf)
+            # the highest window of each text: sort its stretches by their highest one
+            own = np.lexsort((strength.max(axis=0), text))[np.append(stretches.first[1:], x.shape[2]) - 1]
+            place = np.arange(STRETCH)[:, None] - strength[:, own].argmax(axis=0)
+            inside = real[:, own] * ((place >= 0) & (place < WINDOW))
+            reader.fit(x[:, :, own], real[:, own], inside, label, epochs)
     return ToxicityModel(WordEvidence(sets, label), reader)
 
 

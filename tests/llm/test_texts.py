@@ -165,22 +165,39 @@ def test_toxicity_finds_one_word_in_a_long_text(spark):
 
 
 def test_every_passage_as_long_as_a_window_is_read_whole():
-    start, end, first = toxicity.windows(np.array([0, 60, 60, 65]))
-    assert start.tolist() == [*range(60 - toxicity.WINDOW + 1), 60, 60]
-    assert end.tolist() == [60] * 38 + [65] and first.tolist() == [0, 37, 38]
+    offsets = np.array([0, 260, 260, 265])
+    found = toxicity.Stretches.of(offsets)
+    windows = [int(start) + k for start, held in zip(found.start, found.held) for k in range(held)]
+    assert windows == [*range(260 - toxicity.WINDOW + 1), 260, 260]
+    assert found.end.tolist() == [260] * 5 + [265] and found.first.tolist() == [0, 4, 5]
+    assert toxicity.STARTS + toxicity.WINDOW - 1 == toxicity.STRETCH
+
+
+def test_shared_states_give_each_window_its_own_score():
+    """Attention over a window of a stretch equals pooling that window alone."""
+    rng = np.random.default_rng(1)
+    reader = toxicity.GatedReader.fresh()
+    real = (np.arange(toxicity.STRETCH)[:, None] < np.array([96, 40, 3, 0])).astype(np.float32)
+    x = rng.normal(size=(toxicity.STRETCH, toxicity.FEATURES, 4)).astype(np.float32) * real[:, None]
+    scores = reader.windows(x, real)
+    for start, stretch in ((0, 0), (72, 0), (30, 0), (16, 1), (0, 2), (0, 3)):
+        place = np.arange(toxicity.STRETCH)[:, None] - start
+        alone = reader.pool(x, real, real * ((place >= 0) & (place < toxicity.WINDOW)))[0][stretch]
+        assert scores[start, stretch] == pytest.approx(alone, abs=1e-4)
 
 
 def test_gradient_of_the_gated_network():
     rng = np.random.default_rng(0)
     reader = toxicity.GatedReader({k: v.astype(float) for k, v in toxicity.GatedReader.fresh().weights.items()})
     real = (np.arange(toxicity.WINDOW)[:, None] < np.array([24, 9, 3])).astype(float)
+    inside = real * (np.arange(toxicity.WINDOW)[:, None] >= np.array([7, 2, 0]))
     x, toxic = rng.normal(size=(toxicity.WINDOW, toxicity.FEATURES, 3)) * real[:, None], np.array([1.0, 0, 1])
 
     def loss():
-        logit = reader.logits(x, real)
+        logit = reader.pool(x, real, inside)[0]
         return float(np.mean(np.logaddexp(0, logit) - toxic * logit))
 
-    for name, gradient in reader.gradient(x, real, toxic).items():
+    for name, gradient in reader.gradient(x, real, inside, toxic).items():
         at, weights = np.unravel_index(np.abs(gradient).argmax(), gradient.shape), reader.weights[name]
         weights[at] += 1e-3
         high = loss()
