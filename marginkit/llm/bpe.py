@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import json
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -19,6 +21,8 @@ from tokenizers import Tokenizer
 from .words import WordMemo, annotate
 
 END = "</w>"
+#: Words in byte letters that are remembered while a task runs; longer ones are not.
+REMEMBERED, LONGEST = 100_000, 40
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -116,7 +120,7 @@ class WordBpe:
     def chunk_tokens(self, chunks: list[str]) -> list[list[int]]:
         """Token ids of chunks of text that hold no ASCII white space."""
         parts: list[list[str | int]] = []
-        if len(self.seen) > 400_000:
+        if len(self.seen) > REMEMBERED:
             self.seen = {}
         seen, fresh = self.seen, {}  # words in byte letters
         normalize, cut = self.library.normalizer.normalize_str, self.library.pre_tokenizer.pre_tokenize_str
@@ -137,15 +141,39 @@ class WordBpe:
                         fresh[word] = None
             parts.append(found)
         seen.update(zip(fresh, self.encode_words(list(fresh))))
-        return [seen[found[0]] if len(found) == 1 and found[0] in seen else [t for p in found for t in ([p] if isinstance(p, int) else seen[p])] for found in parts]
+        tokens = [seen[found[0]] if len(found) == 1 and found[0] in seen else [t for p in found for t in ([p] if isinstance(p, int) else seen[p])] for found in parts]
+        for word in fresh:
+            if len(word) > LONGEST:
+                del seen[word]
+        return tokens
 
-    def packed(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """For each chunk its ids as little-endian 32-bit integers, and its decoded text."""
-        ids, texts = np.empty(len(chunks), object), np.empty(len(chunks), object)
-        for k, tokens in enumerate(self.chunk_tokens(chunks)):
-            ids[k] = np.array(tokens, "<u4").tobytes()
-            texts[k] = " ".join([self.names[t] for t in tokens])
-        return ids, texts
+
+class ChunkTokens:
+    """The tokens of all chunks met so far, one after another in one array."""
+
+    def __init__(self, bpe: WordBpe):
+        self.bpe = bpe
+        self.forget()
+
+    def forget(self) -> None:
+        self.flat, self.used = np.empty(1 << 16, np.uint32), 0
+
+    def add(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the tokens of each new chunk begin, and how many there are."""
+        tokens = self.bpe.chunk_tokens(chunks)
+        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        ends = self.used + np.cumsum(sizes)
+        last = int(ends[-1]) if len(ends) else self.used
+        if last > len(self.flat):
+            self.flat = np.concatenate([self.flat[: self.used], np.empty(max(last - self.used, len(self.flat)), np.uint32)])
+        self.flat[self.used : last] = np.fromiter(chain.from_iterable(tokens), np.uint32, last - self.used)
+        self.used = last
+        return ends - sizes, sizes
+
+    def of(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The tokens of chunks in a row."""
+        before = np.cumsum(sizes) - sizes
+        return self.flat[np.arange(int(sizes.sum())) + np.repeat(starts - before, sizes)]
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, keep: list[str] | None = None) -> DataFrame:
@@ -161,16 +189,19 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, keep: l
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def start():
-        memo = WordMemo(WordBpe(spec.value).packed, limit=250_000)
+        bpe = WordBpe(spec.value)
+        held = ChunkTokens(bpe)
+        memo = WordMemo(held.add, limit=32 << 20, forget=held.forget)
+        names = pa.array([bpe.names.get(i) for i in range(bpe.width)], pa.string())
 
         def encode(texts: pa.Array) -> list[pa.Array]:
-            offsets, rows, (ids, words) = memo.look_up(texts)
-            packed, decoded = [], []
-            for first, stop in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                own = rows[first:stop]
-                packed.append(b"".join(ids[own].tolist()))
-                decoded.append(" ".join(filter(None, words[own].tolist())))
-            return [pa.array([len(x) // 4 for x in packed], pa.int64()), pa.array(packed, pa.binary()), pa.array(decoded, pa.string())]
+            offsets, rows, (starts, sizes) = memo.look_up(texts)
+            starts, sizes = starts[rows], sizes[rows]
+            ends = np.concatenate([[0], np.cumsum(sizes)])[offsets]
+            ids = held.of(starts, sizes)
+            words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), names.take(pa.array(ids)))
+            packed = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+            return [pa.array(np.diff(ends)), packed, pc.binary_join(words, " ")]
 
         return encode
 

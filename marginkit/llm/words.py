@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -43,24 +45,31 @@ class WordMemo:
     """Keeps what was computed for each distinct word while a task runs.
 
     `compute` takes a list of new words and returns a tuple of arrays with one row per word.
-    Past `limit` words the memory starts afresh; results do not depend on it.
+    Past `limit` bytes the memory starts afresh and `forget` is called; results do not depend on it.
     """
 
-    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, ...]], limit: int = 400_000):
-        self.compute, self.limit = compute, limit
+    #: What a word takes in the dictionary besides its letters.
+    ENTRY = 120
+
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, ...]], limit: int = 48 << 20, forget: Callable[[], None] | None = None):
+        self.compute, self.limit, self.forget = compute, limit, forget
         self.known: dict[str, int] = {}
         self.columns: tuple[np.ndarray, ...] = ()
+        self.size = 0
 
     def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
         """Word offsets per text, each word's row number, and the columns these rows are in."""
         offsets, flat = split(texts)
         coded = flat.dictionary_encode()
         words = coded.dictionary.to_pylist()
-        if len(self.known) > self.limit:
-            self.known, self.columns = {}, ()
+        if self.size > self.limit:
+            self.known, self.columns, self.size = {}, (), 0
+            if self.forget:
+                self.forget()
         fresh = [w for w in words if w not in self.known]
         if fresh or not self.columns:
             start = len(self.known)
+            self.size += sum(map(len, fresh)) + self.ENTRY * len(fresh)
             self.known.update(zip(fresh, range(start, start + len(fresh))))
             added = self.compute(fresh)
             self.columns = tuple(map(np.concatenate, zip(self.columns, added))) if self.columns else added
@@ -78,6 +87,15 @@ def sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def hand_back_memory() -> None:
+    """Return what a finished task has freed to the machine, since Python workers live on idle."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def annotate(docs: DataFrame, start: Callable[[], Callable[[pa.Array], list[pa.Array]]], added: str, keep: list[str] | None = None) -> DataFrame:
     """Add columns computed from the `text` column to the columns `keep` (default: all).
 
@@ -94,5 +112,7 @@ def annotate(docs: DataFrame, start: Callable[[], Callable[[pa.Array], list[pa.A
         for batch in batches:
             for part in slices(batch):
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), *compute(part["text"])], [*kept, *new.names])
+        del compute
+        hand_back_memory()
 
     return docs.select(*(docs[f"`{c}`"] for c in read)).mapInArrow(run, StructType([*(docs.schema[c] for c in kept), *new]))
