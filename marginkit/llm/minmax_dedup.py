@@ -28,10 +28,8 @@ SHINGLE = 5
 BANDS, PER_BAND = 24, 2
 #: Two bits of each extreme under these many permutations estimate a pair's similarity.
 PERMUTATIONS = 256
-#: Documents that may link two groups are described by this many more.
-FINE = 1024
-#: Half a kilobyte a document: up to this many descriptions are sent to where the pairs are.
-FINE_BROADCAST_ROWS = 100_000
+#: Documents and shingles in a block of a large bucket.
+BLOCK_DOCS, BLOCK_SHINGLES = 2048, 4_000_000
 SIMILAR = 75
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
@@ -99,24 +97,14 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return np.hstack([keys, bits])
 
 
-def fine_bits(docs: DataFrame) -> DataFrame:
-    """doc_id and two bits of the extremes under FINE further permutations; null for an empty set."""
+def shingle_sets(docs: DataFrame) -> DataFrame:
+    """doc_id and the whole shingle set of each text, as sorted 64-bit hashes."""
 
     def start():
         shingler = Shingler()
+        return lambda texts: [pa.array([own.tobytes() for own in shingler.sets(texts)], pa.binary())]
 
-        def describe(texts: pa.Array) -> list[pa.Array]:
-            sets = shingler.sets(texts)
-            full = [s for s in sets if len(s)]
-            bits = np.zeros((len(full), FINE // 16), np.uint64)
-            for turn, side, value in extremes(full, FINE, seed=76) if full else ():
-                note(bits, turn, side, value)
-            made = iter(bits)
-            return [pa.array([next(made).tobytes() if len(s) else None for s in sets], pa.binary())]
-
-        return describe
-
-    return annotate(docs, start, "fine binary", ["doc_id"])
+    return annotate(docs, start, "shingles binary", ["doc_id"])
 
 
 def members_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -125,24 +113,44 @@ def members_of(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return docs.join(paired, "doc_id", "left_semi")
 
 
-def finely_alike(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs a, b that can be similar enough by the fine bits of their texts.
+def linked_groups(members: pa.Table) -> pa.Table:
+    """Links a, b between groups of one bucket (or of two blocks of it), by the whole shingle sets.
 
-    Of 2048 two-bit values 384 differ at similarity 0.75, and more than 450 do once in some ten
-    thousand such pairs. Most pairs with a similarity under 0.7 are turned away.
+    Each document outside the bucket's main group is compared with all others at once. Two groups
+    are linked by one row, however many of their documents are alike.
     """
-    pairs = materialize(pairs)
-    fine = checked_broadcast(fine_bits(members_of(pairs, docs)).where("fine is not null").distinct(), FINE_BROADCAST_ROWS)
-    both = pairs.join(fine.toDF("b", "fine_b"), "b").join(fine.toDF("a", "fine_a"), "a")
-
-    def run(batches):
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, FINE // 16) for c in ("fine_a", "fine_b"))
-            differ = x ^ y
-            differ = np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)).sum(axis=1, dtype=np.int64)
-            yield batch.select(["a", "b"]).filter(pa.array(differ <= 450))
-
-    return both.select("a", "b", "fine_a", "fine_b").mapInArrow(run, "a long, b long").distinct()
+    sets = [np.frombuffer(s, np.uint64) for s in members["shingles"].to_pylist()]
+    sizes = np.array([len(s) for s in sets])
+    values, place = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    root, outside = members["root"].to_numpy().copy(), members["outside"].to_numpy()
+    marked, links = np.zeros(len(values), np.int32), []
+    for k in np.flatnonzero(outside).tolist():
+        own = place[starts[k] : starts[k] + sizes[k]]
+        marked[own] = 1
+        shared = np.add.reduceat(marked[place], starts)
+        marked[own] = 0
+        alike = 100 * shared >= SIMILAR * (sizes[k] + sizes - shared)
+        for other in np.unique(root[alike & (root != root[k])]).tolist():
+            links.append((int(root[k]), other))
+            root[root == other] = root[k]
+    return pa.table([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], ["a", "b"])
+
+
+def links_between_groups(open_buckets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between groups that share a bucket (key, doc_id, n, root, outside).
+
+    A large bucket is dealt into blocks and every two blocks meet in a task, so a task holds two
+    blocks of sets at most.
+    """
+    totals = open_buckets.groupBy("key").agg(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    ids = checked_broadcast(open_buckets.select("doc_id").distinct())
+    sets = shingle_sets(docs.join(ids, "doc_id", "left_semi")).where("length(shingles) > 0").dropDuplicates(["doc_id"])
+    blocks = F.ceil("blocks").cast("int")
+    placed = open_buckets.join(totals, "key").select("key", "doc_id", "root", "outside", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("own"))
+    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "root", "outside")
+    return dealt.join(sets, "doc_id").groupBy("key", "i", "j").applyInArrow(linked_groups, "a long, b long").distinct()
 
 
 def sketch(docs: DataFrame) -> DataFrame:
@@ -193,12 +201,12 @@ def close_in_size(n: str, m: str) -> str:
 def alike(x: str, y: str) -> str:
     """Whether two sets can be similar enough by their signature bits.
 
-    Of 512 two-bit values about 96 differ at similarity 0.75, and more than 127 do once in some
-    four thousand such pairs. Most pairs with a similarity under 0.6 are turned away here, and
-    most of those by the first quarter of the values.
+    Of 512 two-bit values about 96 differ at similarity 0.75; more than 145 differ, or more than 48
+    of the first quarter, in fewer than one of ten million such pairs. Most pairs with a similarity
+    under 0.55 are turned away.
     """
     differ = [f"bit_count(({x}[{i}] ^ {y}[{i}] | shiftright({x}[{i}] ^ {y}[{i}], 1)) & {0x5555555555555555}L)" for i in range(PERMUTATIONS // 16)]
-    return f"{' + '.join(differ[:4])} <= 42 and {' + '.join(differ)} <= 127"
+    return f"{' + '.join(differ[:4])} <= 48 and {' + '.join(differ)} <= 145"
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -208,8 +216,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     reachable) and kept (whether that is the document itself). Texts that are null, empty or
     without words link with nothing. Documents with equal sets are first taken together, so
     exact copies cost one row. In each bucket every member is compared with its first member;
-    then only members outside the bucket's largest group are compared with the rest, which
-    leaves no candidate pair between different groups unseen. Rows that repeat a doc_id are
+    then only members outside the bucket's largest group are compared with the rest, all by their
+    whole sets, which leaves no pair between different groups unseen. Rows that repeat a doc_id are
     given the same group; doc_id must not be null.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -231,16 +239,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = members.join(groups, members["doc_id"] == groups["node"], "left").select("band", "key", "doc_id", "n", F.col("first.doc_id").alias("first"), F.coalesce("root", "doc_id").alias("root"))
     sizes = placed.groupBy("key", "root").agg(F.count("*").alias("size"))
     largest = sizes.groupBy("key").agg(F.max(F.struct("size", "root")).alias("largest"), F.count("*").alias("groups"), F.sum("size").alias("all")).where("groups > 1 and all > 2")
-    open_buckets = placed.where("doc_id != first").join(largest.selectExpr("key", "largest.root as main"), "key")
-    # the keys of the bands before this one tell whether two documents met there already
-    described = one.select(F.col("doc_id").alias("owner"), F.slice("signature", 1, BANDS).alias("keys"), F.slice("signature", BANDS + 1, PERMUTATIONS // 16).alias("bits"))
-    before = F.slice("keys", F.lit(1), F.col("band")).alias("before")
-    open_buckets = open_buckets.join(described, F.col("doc_id") == F.col("owner"))
-    open_buckets = materialize(open_buckets.select("key", "doc_id", "n", "root", "main", "bits", before))
-    outside = open_buckets.where("root != main").selectExpr("key as own_key", "doc_id as other", "n as own_n", "root as own_root", "bits as own_bits", "before as own_before")
-    rest = outside.join(open_buckets, F.expr("own_key = key and own_root != root and " + close_in_size("own_n", "n") + " and " + alike("own_bits", "bits") + " and not arrays_overlap(own_before, before)"))
-    rest = rest.selectExpr("least(doc_id, other) as a", "greatest(doc_id, other) as b").distinct()
-    late = confirm(finely_alike(rest, docs), docs)
+    open_buckets = materialize(placed.join(largest.selectExpr("key", "largest.root as main"), "key").selectExpr("key", "doc_id", "n", "root", "root != main as outside"))
+    late = links_between_groups(open_buckets, docs)
     groups = components(groups.toDF("a", "b").union(late))
 
     roots = same.join(groups, same["rep"] == groups["node"], "left").select("digest", F.coalesce("root", "rep").alias("root"))
