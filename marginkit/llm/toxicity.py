@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import WordMemo, annotate, split
+from .words import WordMemo, annotate, hand_back_memory, split
 
 #: Words in a window. A window starts at every word, so each passage of this length is read whole.
 WINDOW = 24
@@ -81,15 +81,19 @@ class Stretches:
         skipped = (np.arange(counts.sum()) - np.repeat(first, counts)) * STARTS
         return cls(np.repeat(offsets[:-1], counts) + skipped, np.repeat(offsets[1:], counts), np.minimum(STARTS, np.repeat(windows, counts) - skipped), first)
 
+    def inputs(self, features: np.ndarray, rows: np.ndarray, which: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of some stretches: word inputs (word, feature, stretch), which of them are real words, and which places start a window."""
+        at = np.arange(STRETCH)[:, None] + self.start[which]
+        real = (at < self.end[which]).astype(np.float32)
+        x = np.zeros((STRETCH, FEATURES, at.shape[1]), np.float32)
+        if len(rows):
+            x = features[rows[np.minimum(at, len(rows) - 1)]].transpose(0, 2, 1) * real[:, None]
+        return x, real, np.arange(STARTS)[:, None] < self.held[which]
+
     def batches(self, features: np.ndarray, rows: np.ndarray, size: int = 1024) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Word inputs (word, feature, stretch), which of them are real words, and which places start a window."""
+        """The inputs of all stretches, some at a time."""
         for i in range(0, len(self.start), size):
-            at = np.arange(STRETCH)[:, None] + self.start[i : i + size]
-            real = (at < self.end[i : i + size]).astype(np.float32)
-            x = np.zeros((STRETCH, FEATURES, at.shape[1]), np.float32)
-            if len(rows):
-                x = features[rows[np.minimum(at, len(rows) - 1)]].transpose(0, 2, 1) * real[:, None]
-            yield x, real, np.arange(STARTS)[:, None] < self.held[i : i + size]
+            yield self.inputs(features, rows, slice(i, i + size))
 
 
 def slide(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
@@ -219,30 +223,34 @@ def fit_toxicity(texts: list[str | None], toxic: list[int], folds: int = 4) -> T
     """
     label = np.array(toxic, np.float32)
     offsets, flat = split(pa.array(texts, pa.string()))
-    words = flat.to_pylist()
-    sets = [{plain(w) for w in words[a:b]} - {""} for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+    coded = flat.dictionary_encode()
+    chunks, codes = np.array(coded.dictionary.to_pylist(), object), coded.indices.to_numpy(zero_copy_only=False)
+    words = [plain(chunk) for chunk in chunks]
+    sets = [{words[k] for k in np.unique(codes[a:b]).tolist()} - {""} for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
     fold = np.random.default_rng(folds).permutation(len(texts)) % folds
-    inputs = np.zeros((len(words), FEATURES), np.float32)
+    inputs = np.zeros((len(codes), FEATURES), np.float32)
     for k in range(folds):
         others = np.flatnonzero(fold != k)
         evidence = WordEvidence([sets[i] for i in others.tolist()], label[others])
         own = np.flatnonzero(np.repeat(fold, np.diff(offsets)) == k)
-        coded = flat.take(pa.array(own)).dictionary_encode()
         if len(own):
-            inputs[own] = evidence.features(coded.dictionary.to_pylist())[0][coded.indices.to_numpy()]
-    reader, rows = GatedReader.fresh(), np.arange(len(words))
+            known, place = np.unique(codes[own], return_inverse=True)
+            inputs[own] = evidence.features(chunks[known].tolist())[0][place]
+    reader, rows = GatedReader.fresh(), np.arange(len(codes))
     if len(texts):
         stretches = Stretches.of(offsets)
-        x, real, starts = (np.concatenate(parts, axis=-1) for parts in zip(*stretches.batches(inputs, rows)))
-        text = np.repeat(np.arange(len(texts)), np.diff(np.append(stretches.first, x.shape[2])))
+        text = np.repeat(np.arange(len(texts)), np.diff(np.append(stretches.first, len(stretches.start))))
         for turn, epochs in enumerate((12, 8)):
-            strength = np.concatenate([reader.windows(x[:, :, i : i + 1024], real[:, i : i + 1024]) for i in range(0, x.shape[2], 1024)], axis=1) if turn else slide(np.maximum, x[:, 0])
-            strength = np.where(starts, strength, -np.inf)
+            found = []
+            for x, real, starts in stretches.batches(inputs, rows):
+                strength = np.where(starts, reader.windows(x, real) if turn else slide(np.maximum, x[:, 0]), -np.inf)
+                found.append((strength.max(axis=0), strength.argmax(axis=0)))
+            highest, begins = (np.concatenate(parts) for parts in zip(*found))
             # the highest window of each text: sort its stretches by their highest one
-            own = np.lexsort((strength.max(axis=0), text))[np.append(stretches.first[1:], x.shape[2]) - 1]
-            place = np.arange(STRETCH)[:, None] - strength[:, own].argmax(axis=0)
-            inside = real[:, own] * ((place >= 0) & (place < WINDOW))
-            reader.fit(x[:, :, own], real[:, own], inside, label, epochs)
+            own = np.lexsort((highest, text))[np.append(stretches.first[1:], len(text)) - 1]
+            x, real, _ = stretches.inputs(inputs, rows, own)
+            place = np.arange(STRETCH)[:, None] - begins[own]
+            reader.fit(x, real, real * ((place >= 0) & (place < WINDOW)), label, epochs)
     return ToxicityModel(WordEvidence(sets, label), reader)
 
 
@@ -257,7 +265,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 5000, longe
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = docs.select("doc_id", "text").where(F.coalesce(F.length("text"), F.lit(0)) <= longest)
     rows = sorted((r["doc_id"], r["text"] or "", r["toxic"]) for r in texts.join(F.broadcast(chosen), "doc_id").toLocalIterator())
-    return fit_toxicity([r[1] for r in rows], [r[2] for r in rows])
+    model = fit_toxicity([r[1] for r in rows], [r[2] for r in rows])
+    del rows
+    hand_back_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
