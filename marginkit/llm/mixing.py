@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from marginkit.plans.ranking import rank_in_groups
 from marginkit.plans.sizing import materialize
 
-#: Tokens of a block, and the most blocks a source is dealt into.
-BLOCK_TOKENS, MOST_BLOCKS = 100_000, 4096
+#: Tokens of a block.
+BLOCK_TOKENS = 100_000
 #: The search cuts its interval into this many parts each time.
 PARTS, SEARCHES = 16, 6
 
@@ -75,14 +76,14 @@ def mix_sources(docs: DataFrame, budget: float | None = None, evenness: float =
     weights = shares.where("p > 0").agg(F.sum(F.pow("p", F.lit(exponent)))).first()[0] or 1.0
 
     passes = F.when(F.col("p") > 0, F.pow("p", F.lit(exponent)) / weights * budget / F.col("tokens")).otherwise(1.0)
-    blocks = F.least(F.lit(MOST_BLOCKS), F.ceil(F.greatest(F.col("tokens"), F.lit(1)) / BLOCK_TOKENS)).cast("int")
+    blocks = F.ceil(F.greatest(F.col("tokens"), F.lit(1)) / BLOCK_TOKENS).cast("int")
     plan = materialize(shares.select("source", passes.alias("passes"), blocks.alias("blocks"), ((passes - F.floor(passes)) * F.col("tokens")).alias("rest")))
 
     # the last pass takes whole blocks in shuffled order, then the first documents of one more block
     block = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), "blocks").cast("int").alias("block")
     placed = materialize(sized.join(plan.select("source", "blocks"), "source").select("source", "tokens", block, order_of(seed).alias("place")))
-    shuffled = W.partitionBy("source").orderBy(F.xxhash64(F.lit(seed + 2), "block"), "block")
-    filled = placed.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")).withColumn("until", F.sum("tokens").over(shuffled))
+    shuffled = [F.xxhash64(F.lit(seed + 2), "block").asc(), F.col("block").asc()]
+    filled = rank_in_groups(placed.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), ["source"], shuffled, "turn", {"until": "tokens"})
     state = filled.join(plan, "source").select("source", "block", "passes", (F.col("rest") - F.col("until") + F.col("tokens")).alias("room"), "tokens")
     last = state.where("room > 0 and room < tokens").select("source", "block", "room")
     running = F.sum("tokens").over(W.partitionBy("source").orderBy("place"))
@@ -91,7 +92,8 @@ def mix_sources(docs: DataFrame, budget: float | None = None, evenness: float =
     drawn = materialize(state.join(ends, ["source", "block"], "left").select(F.col("source").alias("own"), F.col("block").alias("own_block"), F.floor("passes").cast("int").alias("whole"), end.alias("end")))
 
     kept = [c for c in docs.columns if c.lower() not in ("copy", "block", "position")]
-    dealt = docs.select(*(docs[f"`{c}`"] for c in kept), order_of(seed).alias("position"), source.alias("own")).join(plan.select(F.col("source").alias("own"), "blocks"), "own").withColumn("own_block", block)
+    row = F.struct(*(docs[f"`{c}`"] for c in kept)).alias("row")  # apart from the columns used here, whatever their names
+    dealt = docs.select(row, "doc_id", order_of(seed).alias("position"), source.alias("own")).join(plan.select(F.col("source").alias("own"), "blocks"), "own").withColumn("own_block", block)
     copies = F.col("whole") + F.coalesce(F.col("position") <= F.col("end"), F.lit(False)).cast("int")
     times = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    return dealt.join(drawn, ["own", "own_block"]).withColumn("copies", copies).where("copies > 0").select(*(F.col(f"`{c}`") for c in kept), times, F.col("own_block").alias("block"), "position")
+    return dealt.join(drawn, ["own", "own_block"]).withColumn("copies", copies).where("copies > 0").select("row.*", times, F.col("own_block").alias("block"), "position")

@@ -249,6 +249,22 @@ def test_mix_meets_weights_and_repeats(spark):
     assert {r[0]: r[1] for r in even.groupBy("source").count().collect() if r[0]} == {"small": pytest.approx(200, abs=1), "big": pytest.approx(200, abs=1)}
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ["own", "end", "whole", "blocks", "own_block", "copies", "row", "room", "position"]
+    docs = spark.createDataFrame([(i, "a b", "s", *range(9)) for i in range(20)], "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    drawn = mixing.mix_sources(docs)
+    assert drawn.columns == [*docs.columns[:-1], "copy", "block", "position"]
+    assert {tuple(r[n] for n in names[:-1]) for r in drawn.collect()} == {tuple(range(8))}
+
+
+def test_blocks_follow_the_tokens(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_TOKENS", 1)
+    docs = spark.range(20_000).selectExpr("id as doc_id", "'w' as text", "'s' as source")
+    drawn = mixing.mix_sources(docs, budget=15_000)
+    assert drawn.count() == pytest.approx(15_000, abs=1)
+    assert drawn.select("block").distinct().count() > 5000
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["a"]).limit(0)
     for run in (bpe.encode_documents, minmax_dedup.near_duplicates, mixing.mix_sources, token_counts.count_tokens, pseudo_likelihood.score_documents):
