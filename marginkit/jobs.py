@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginkit.operators import audits, concentration, costing, coverage, display, fx, margins, override_draft as drafts, summaries
+from marginkit.operators import audits, concentration, costing, coverage, display, fx, margins, registrations, summaries
+from marginkit.operators import margin_bridge as bridges, override_draft as drafts
 from marginkit.plans import closing, load_watch as watching, reports, restatement, workbook_run
 from marginkit.plans.sizing import materialize
 from marginkit.session import new_work_dir
@@ -181,6 +182,13 @@ def publish_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.publish_and_rerun(spark, inp.deliveries, inp.ledger, inp.overrides, new_work_dir(spark, "monthly-run"))
 
 
+def margin_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each brand's margin changed from one month to the next: volume, price, cost or range."""
+    inp = Inputs(spark, data_dir)
+    costs = costing.cost_tables_by_snapshot(inp.ledger, inp.overrides)
+    return bridges.margin_bridge(margins.costed_lines(inp.deliveries, costs, match_period=True))
+
+
 def margin_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customer and item pairs ranked by margin, with their running share and an A, B or C class."""
     inp = Inputs(spark, data_dir)
@@ -245,6 +253,12 @@ def uncovered_code_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.uncovered_code_months(_uncovered(Inputs(spark, data_dir)))
 
 
+def late_cost_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When codes that sold without a cost were costed at last, and the margin of those sales."""
+    inp = Inputs(spark, data_dir)
+    return registrations.late_cost_registration(inp.deliveries, inp.ledger, costing.cost_tables_by_snapshot(inp.ledger, inp.overrides))
+
+
 def uncovered_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly uncosted rupiah revenue and coverage %, with a TOTAL row."""
     inp = Inputs(spark, data_dir)
