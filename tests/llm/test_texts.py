@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -143,6 +144,34 @@ def test_forward_algorithm_sums_all_segmentations():
     assert np.exp(models.log_words(["ab", "aab", "c"]))[:, 0] == pytest.approx([0.46, 0.2 * 0.46, 0.1])
 
 
+def test_runs_without_spaces_are_summed_whole():
+    models = language_id.PieceModels(["x", "y"], {"a": 1, "b": 2, "ab": 3}, np.array([[0.1, 0.2], [0.2, 0.1], [0.3, 0.4], [0.4, 0.3]]))
+    # each "ab" is one piece or two, and no other piece crosses its bounds
+    whole = np.log([0.2 * 0.3 + 0.4, 0.1 * 0.4 + 0.3])
+    for pairs in (2, 12, 13, 2_000):
+        assert models.log_words(["ab" * pairs])[0] == pytest.approx(pairs * whole)
+
+
+def test_oddity_of_texts_in_other_scripts(spark):
+    """Texts in a language that was not learned leave the pipeline; own columns named like results stay as they are."""
+    rng = random.Random(5)
+    speak = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(60))
+    own, foreign = ["th", "ing", "and", "er"], ["ος", "και", "την", "ωφ"]
+    docs = documents(spark, [*(speak(own) for _ in range(40)), speak(foreign), "thing", None, "12 %"]).withColumnRenamed("source", "oddity")
+    kept = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.when(F.col("doc_id") < 40, "en")), "")
+    assert kept.columns == docs.columns
+    assert {(r["doc_id"], r["score"], r["oddity"]) for r in kept.collect()} == {(i, "old", f"s{i % 3}") for i in [*range(40), 41]}
+
+
+def test_the_sample_holds_different_texts(spark):
+    rows = [("one", "en")] * 50 + [("two", "en"), ("three", "en"), ("eins", "de"), (None, "de"), ("nix", None)]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    every, fewer = (language_id.learn_languages(labelled, docs_per_language=n) for n in (3, 2))
+    once = language_id.learn_languages(labelled.distinct(), docs_per_language=3)
+    assert every.languages == ["de", "en"] and np.array_equal(every.chance, once.chance)
+    assert not np.array_equal(every.chance, fewer.chance)
+
+
 def test_long_pieces_take_part_in_the_sum():
     long = "▁responsabilidad"
     pieces = language_id.read_pieces(bpe.tokenizer_file("piece_bpe_32k.model"))
