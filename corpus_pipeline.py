@@ -6,6 +6,8 @@ documents; between stages the documents are written as Parquet and read again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +19,27 @@ from marginkit.plans.sizing import checked_broadcast
 from marginkit.session import new_work_dir
 
 
+#: A text this many times less probable, letter by letter, than the texts of its language is in none of them.
+#: Texts of the learned languages are near 1, and up to 2 where they hold many codes; other scripts and random letters are near 3 and above.
+FOREIGN = 2.6
+
+
+def passing(docs: DataFrame, judge: Callable[[DataFrame, list[str]], DataFrame], condition: str) -> DataFrame:
+    """Rows whose results of a model fulfil a condition; own columns named like a result keep their values."""
+    inner = {c: c if c in ("doc_id", "text", "lang") else f"own_{i}" for i, c in enumerate(docs.columns)}
+    found = judge(docs.select(*(docs[f"`{c}`"].alias(name) for c, name in inner.items())), list(inner.values()))
+    return found.where(condition).select(*(found[name].alias(c) for c, name in inner.items()))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in one of the learned languages; texts that are null or hold no letter go."""
-    found = jobs.languages_of(docs, docs.columns)
-    return found.where(found["lang_pred"] != UNKNOWN).select(*docs.columns)
+    """Documents in one of the learned languages; texts in others go, as do those that are null or hold no letter."""
+    return passing(docs, jobs.languages_of, f"lang_pred != '{UNKNOWN}' and oddity < {FOREIGN}")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model does not call toxic."""
-    found = jobs.toxicity_of(docs, jobs.table(spark, sf_dir, "labels"), docs.columns)
-    return found.where("predicted = 0").select(*docs.columns)
+    labels = jobs.table(spark, sf_dir, "labels")
+    return passing(docs, lambda rows, keep: jobs.toxicity_of(rows, labels, keep), "predicted = 0")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
