@@ -23,6 +23,8 @@ from .words import WordMemo, annotate
 END = "</w>"
 #: Words in byte letters that are remembered while a task runs; longer ones are not.
 REMEMBERED, LONGEST = 100_000, 40
+#: Text encoded at once, in bytes: its tokens take many times the memory of the text.
+AT_ONCE = 1 << 20
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -205,4 +207,4 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None, keep: l
 
         return encode
 
-    return annotate(docs, start, "n_tokens long, ids binary, decoded string", keep)
+    return annotate(docs, start, "n_tokens long, ids binary, decoded string", keep, AT_ONCE)

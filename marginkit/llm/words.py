@@ -16,12 +16,12 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 8 << 20
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows holding about SLICE_BYTES of text each."""
+def slices(batch: pa.RecordBatch, column: str = "text", at_once: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows holding about `at_once` bytes of text each."""
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-    run = np.cumsum(sizes.astype(np.int64)) // SLICE_BYTES
+    run = np.cumsum(sizes.astype(np.int64)) // at_once
     cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
     for start, stop in zip(cuts, cuts[1:]):
         yield batch.slice(start, stop - start)
@@ -96,11 +96,12 @@ def hand_back_memory() -> None:
         trim(0)
 
 
-def annotate(docs: DataFrame, start: Callable[[], Callable[[pa.Array], list[pa.Array]]], added: str, keep: list[str] | None = None) -> DataFrame:
+def annotate(docs: DataFrame, start: Callable[[], Callable[[pa.Array], list[pa.Array]]], added: str, keep: list[str] | None = None, at_once: int = SLICE_BYTES) -> DataFrame:
     """Add columns computed from the `text` column to the columns `keep` (default: all).
 
     `start` runs once in each task and returns the function that turns texts into the added
-    columns. An existing column named like an added one is replaced.
+    columns, given about `at_once` bytes of text at a time. An existing column named like an
+    added one is replaced.
     """
     new = StructType.fromDDL(added)
     names = {f.name.lower() for f in new}
@@ -110,7 +111,7 @@ def annotate(docs: DataFrame, start: Callable[[], Callable[[pa.Array], list[pa.A
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, at_once=at_once):
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), *compute(part["text"])], [*kept, *new.names])
         del compute
         hand_back_memory()
