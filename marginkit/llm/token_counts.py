@@ -3,26 +3,33 @@
 A document keeps a segment tree over its pre-tokens (the pieces that are encoded one by one),
 with characters and tokens summed in every node. An edit cuts and encodes only the pieces that
 it touches and as many beside them as the cut depends on; then the sums above them are renewed.
+The leaves can be stored in a table, so that later edits start from there.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from .bpe import tokenizer_file
-from .words import annotate
+from .words import annotate, hand_back_memory, slices
 
 #: How the vocabulary cuts text into pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: No piece depends on more than this many characters after it.
 AHEAD = 3
+#: The leaves of a document's tree as they are stored.
+LEAVES = "tree struct<characters: array<int>, tokens: array<int>>"
+#: Text whose trees are held at once, in bytes.
+AT_ONCE = 1 << 20
 #: (first character, character after the last, new text)
 Edit = tuple[int, int, str]
 
@@ -47,15 +54,23 @@ class PieceCounter:
 
 
 class CountTree:
-    """Pieces of a text as leaves; node k has the children 2k and 2k + 1."""
+    """Pieces of a text as leaves; node k has the children 2k and 2k + 1.
 
-    def __init__(self, text: str, counter: PieceCounter):
-        self.counter, self.pieces = counter, counter.cut(text)
+    With the stored `leaves` (characters and tokens of each), the text is neither cut nor encoded.
+    """
+
+    def __init__(self, text: str, counter: PieceCounter, leaves: tuple[list[int], list[int]] | None = None):
+        self.counter = counter
+        if leaves is None:
+            self.pieces = counter.cut(text)
+            leaves = list(map(len, self.pieces)), counter.counts(self.pieces)
+        else:
+            ends = np.cumsum(leaves[0], dtype=np.int64).tolist()
+            self.pieces = [text[a:b] for a, b in zip([0, *ends], ends)]
         self.size = 1 << max(0, len(self.pieces) - 1).bit_length()
         self.sums = np.zeros((2 * self.size, 2), np.int64)  # characters, tokens
         own = slice(self.size, self.size + len(self.pieces))
-        self.sums[own, 0] = list(map(len, self.pieces))
-        self.sums[own, 1] = counter.counts(self.pieces)
+        self.sums[own, 0], self.sums[own, 1] = leaves
         level = self.size
         while level > 1:
             self.sums[level // 2 : level] = self.sums[level : 2 * level].reshape(-1, 2, 2).sum(axis=1)
@@ -65,6 +80,12 @@ class CountTree:
     def tokens(self) -> int:
         return int(self.sums[1, 1])
 
+    @property
+    def leaves(self) -> dict[str, list[int]]:
+        """Characters and tokens of all leaves that hold text."""
+        filled = self.sums[self.size :][self.sums[self.size :, 0] > 0]
+        return {"characters": filled[:, 0].tolist(), "tokens": filled[:, 1].tolist()}
+
     def find(self, at: int) -> tuple[int, int]:
         """The leaf that holds a character, and where the leaf starts."""
         node, start = 1, 0
@@ -123,6 +144,12 @@ def repeated_lines(text: str) -> list[Edit]:
     return edits[::-1]
 
 
+def shared_ranks(docs: DataFrame, path: str | None) -> Broadcast[str]:
+    """The vocabulary file (under 1 MB), sent to the tasks."""
+    with open(path or tokenizer_file("byte_bpe_50k.tiktoken"), encoding="ascii") as f:
+        return docs.sparkSession.sparkContext.broadcast(f.read())
+
+
 def count_tokens(docs: DataFrame, edits: Callable[[str], list[Edit]] = repeated_lines, ranks_path: str | None = None, keep: list[str] | None = None) -> DataFrame:
     """Count each document's tokens before and after its edits.
 
@@ -130,8 +157,7 @@ def count_tokens(docs: DataFrame, edits: Callable[[str], list[Edit]] = repeated_
     Adds n_tokens, n_edits and n_tokens_edited. Null and empty texts have no tokens; repeated
     rows give repeated results; existing columns with these names are replaced.
     """
-    with open(ranks_path or tokenizer_file("byte_bpe_50k.tiktoken"), encoding="ascii") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+    ranks = shared_ranks(docs, ranks_path)
 
     def start():
         counter = PieceCounter(ranks.value)
@@ -149,3 +175,62 @@ def count_tokens(docs: DataFrame, edits: Callable[[str], list[Edit]] = repeated_
         return count
 
     return annotate(docs, start, "n_tokens long, n_edits long, n_tokens_edited long", keep)
+
+
+def count_trees(docs: DataFrame, ranks_path: str | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Add n_tokens and `tree`, the leaves of each document's tree, to be stored for later edits.
+
+    Null and empty texts have no tokens and no leaves; existing columns with these names are replaced.
+    """
+    ranks = shared_ranks(docs, ranks_path)
+
+    def start():
+        counter = PieceCounter(ranks.value)
+
+        def count(texts: pa.Array) -> list[pa.Array]:
+            trees = [CountTree(text or "", counter) for text in texts.to_pylist()]
+            form = pa.struct({"characters": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
+            return [pa.array([t.tokens for t in trees], pa.int64()), pa.array([t.leaves for t in trees], form)]
+
+        return count
+
+    return annotate(docs, start, f"n_tokens long, {LEAVES}", keep, AT_ONCE)
+
+
+def apply_edits(stored: DataFrame, edits: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """Edit stored documents; only what the edits touch is encoded.
+
+    `stored` comes from `count_trees` with doc_id and text. `edits` has doc_id and `edits`, an
+    array<struct<first: int, stop: int, new: string>>, one row for each document; each edit
+    replaces the characters from `first` up to `stop` of what the edits before it left, and bounds
+    outside the text mean its start or end. The result has the columns of `stored` with text, tree and n_tokens
+    renewed. Documents without edits are passed on as they are, edits of unknown documents are
+    left out, and a null text is edited as an empty one.
+    """
+    ranks = shared_ranks(stored, ranks_path)
+    changes = edits.where("size(edits) > 0").select(F.col("doc_id").alias("edited_id"), F.col("edits").alias("edits to apply"))
+    joined = stored.join(changes, stored["doc_id"] == changes["edited_id"], "left").drop(changes["edited_id"])
+    names, schema = stored.columns, stored.schema
+    todo = joined["`edits to apply`"].isNotNull()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = PieceCounter(ranks.value)
+        for batch in batches:
+            for part in slices(batch, at_once=AT_ONCE):
+                texts, trees, counts = [], [], []
+                for text, leaves, own in zip(*(part[c].to_pylist() for c in ("text", "tree", "edits to apply"))):
+                    tree = CountTree(text or "", counter, (leaves["characters"], leaves["tokens"]))
+                    for one in own:
+                        size = int(tree.sums[1, 0])
+                        first = min(max(one["first"], 0), size)
+                        tree.edit(first, min(max(one["stop"], first), size), one["new"] or "")
+                    texts.append("".join(tree.pieces))
+                    trees.append(tree.leaves)
+                    counts.append(tree.tokens)
+                new = {"text": texts, "tree": trees, "n_tokens": counts}
+                columns = [pa.array(new[f.name], f.type) if f.name in new else part[f.name] for f in part.schema if f.name != "edits to apply"]
+                yield pa.RecordBatch.from_arrays(columns, names)
+        hand_back_memory()
+
+    edited = joined.where(todo).mapInArrow(run, schema)
+    return joined.where(~todo).select(*(joined[f"`{c}`"] for c in stored.columns)).union(edited)

@@ -70,6 +70,26 @@ def test_counts_without_repeated_lines(spark):
     assert rows[1]["n_tokens"] == rows[2]["n_tokens"] == 0
 
 
+def test_later_edits_start_from_the_stored_trees(spark, counter, tmp_path):
+    texts = ["one two\nthree don't", *ODD, "kept as it is", "one"]
+    token_counts.count_trees(documents(spark, texts)).write.parquet(f"{tmp_path}/0")
+    todo = [(0, [(4, 7, "2"), (0, 0, "so ")]), (1, [(0, 0, "new text")]), (2, [(5, 9, "x  y")]), (6, [(100, 29_000, " ")]), (7, [(-3, 10**6, "")]), (99, [(0, 1, "")])]
+    now = dict(enumerate(texts))
+    for load in range(2):  # the second load edits what the first one stored
+        edits = spark.createDataFrame(todo, "doc_id long, edits array<struct<first: int, stop: int, new: string>>")
+        stored = spark.read.parquet(f"{tmp_path}/{load}")
+        token_counts.apply_edits(stored, edits).write.parquet(f"{tmp_path}/{load + 1}")
+        for doc, own in todo[:-1]:
+            for first, stop, new in own:
+                text = now[doc] or ""
+                now[doc] = text[: max(first, 0)] + new + text[max(stop, 0) :]
+        rows = spark.read.parquet(f"{tmp_path}/{load + 1}").collect()
+        assert {r["doc_id"]: r["text"] for r in rows} == now and len(rows) == len(texts)
+        for r in rows:
+            assert r["n_tokens"] == sum(r["tree"]["tokens"]) == len(counter.encoding.encode_ordinary(r["text"] or ""))
+            assert sum(r["tree"]["characters"]) == len(r["text"] or "") and r["score"] == "old"
+
+
 def near_duplicates_by_hand(texts):
     sets = []
     for text in texts:
