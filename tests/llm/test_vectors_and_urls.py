@@ -34,6 +34,20 @@ def test_nearest_equals_scoring_all(spark, points):
     assert [tuple(r) for r in found] == expected
 
 
+@pytest.mark.parametrize("size", [3e4, 1e6, 1e12])
+def test_nearest_is_exact_for_large_components(spark, points, size):
+    values = np.floor(points * size) + np.arange(len(points))[:, None] / 1024
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(values)], "vec_id long, embedding array<double>")
+    found = topk.nearest(table.where("vec_id % 10 = 0"), table, k=12).orderBy("query_id", "rank").collect()
+    whole = [[int(x) for x in np.floor(1024 * p)] for p in values]
+    score = lambda a, b: max(-(2**63), min(2**63 - 1, sum(x * y for x, y in zip(whole[a], whole[b]))))
+    expected = []
+    for q in range(0, len(points), 10):
+        best = sorted((-score(q, i), i) for i in range(len(points)) if i != q)[:12]
+        expected += [(q, k, i, -s) for k, (s, i) in enumerate(best, 1)]
+    assert [tuple(r) for r in found] == expected
+
+
 def test_near_duplicate_vectors_equal_all_cosines(spark, points):
     found = embedding_dedup.near_duplicate_vectors(vectors(spark, points)).orderBy("vec_id").collect()
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)
