@@ -1,7 +1,7 @@
 """Plan shape: filters and column pruning reach the scans, no Python runs in the report plans."""
 
 from marginkit import jobs
-from marginkit.operators import margins
+from marginkit.operators import audits, margins
 from marginkit.sources.tables import Inputs
 
 
@@ -56,3 +56,11 @@ def test_cost_side_over_the_bound_is_not_broadcast(spark, sf0001):
         spark.conf.unset(MAX_ROWS_SETTING)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_only_lines_whose_hash_occurs_again_are_compared_as_a_whole(spark, sf0001):
+    lines = Inputs(spark, sf0001).deliveries.limit(3).withColumn("brand", margins.F.lit("x")).withColumn("buyer", margins.F.lit(None).cast("string"))
+    swapped = lines.withColumn("buyer", margins.F.lit("x")).withColumn("brand", margins.F.lit(None).cast("string"))  # hashes alike, but differs
+    found = audits.repeated_delivery_lines(lines.union(lines).union(swapped))
+    assert "LeftSemi" in _plan(found)
+    assert [(r["buyer"], r["copies"]) for r in found.collect()] == [(None, 2)] * 3
