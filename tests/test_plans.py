@@ -2,6 +2,7 @@
 
 from marginkit import jobs
 from marginkit.operators import audits, margins
+from marginkit.sources import sinks
 from marginkit.sources.tables import Inputs
 
 
@@ -58,6 +59,16 @@ def test_cost_side_over_the_bound_is_not_broadcast(spark, sf0001):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
+def test_partitioned_lines_are_written_without_sorting_them(spark, tmp_out, monkeypatch):
+    lines = spark.range(1000).selectExpr("id", "concat('2026-0', 1 + id % 9) as period")
+    during, write = [], type(lines.write).parquet
+    monkeypatch.setattr(type(lines.write), "parquet", lambda self, path: (during.append(int(spark.conf.get(sinks.OPEN_PARTITIONS_SETTING))), write(self, path)))
+    before = spark.conf.get(sinks.OPEN_PARTITIONS_SETTING)
+    sinks.publish(lines, f"{tmp_out}/lines", ["period"])
+    assert during[0] >= 24 and spark.conf.get(sinks.OPEN_PARTITIONS_SETTING) == before
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_out}/lines").collect())) == sorted(map(tuple, lines.collect()))
+
+
 def test_only_lines_whose_hash_occurs_again_are_compared_as_a_whole(spark, sf0001):
     lines = Inputs(spark, sf0001).deliveries.limit(3).withColumn("brand", margins.F.lit("x")).withColumn("buyer", margins.F.lit(None).cast("string"))
     swapped = lines.withColumn("buyer", margins.F.lit("x")).withColumn("brand", margins.F.lit(None).cast("string"))  # hashes alike, but differs
