@@ -1,7 +1,9 @@
 """Plan shape: filters and column pruning reach the scans, no Python runs in the report plans."""
 
+import pytest
+
 from marginkit import jobs
-from marginkit.operators import audits, margins
+from marginkit.operators import audits, margins, summaries
 from marginkit.sources import sinks
 from marginkit.sources.tables import Inputs
 
@@ -69,6 +71,16 @@ def test_partitioned_lines_are_written_without_sorting_them(spark, tmp_out, monk
     assert sorted(map(tuple, spark.read.parquet(f"{tmp_out}/lines").collect())) == sorted(map(tuple, lines.collect()))
 
 
+def test_report_summaries_sum_lines_before_fanning_them_out(spark, sf0001):
+    plan = _plan(summaries.report_summaries(jobs._lines(Inputs(spark, sf0001))))
+    assert "partial_sum" in plan[plan.index("Generate explode"):]
+
+
+@pytest.mark.parametrize("ts, period", [("2026-06-30 23:59:59", "2026-06"), ("0987-12-01 00:00:00", "0987-12"), ("+12026-01-02 00:00:00", "+12026-01"), (None, None)])
+def test_months_are_named_alike_in_every_year(spark, ts, period):
+    assert spark.range(1).select(margins.period_of(margins.F.lit(ts).cast("timestamp_ntz"))).first()[0] == period
+
+
 def test_only_lines_whose_hash_occurs_again_are_compared_as_a_whole(spark, sf0001):
     lines = Inputs(spark, sf0001).deliveries.limit(3).withColumn("brand", margins.F.lit("x")).withColumn("buyer", margins.F.lit(None).cast("string"))
     swapped = lines.withColumn("buyer", margins.F.lit("x")).withColumn("brand", margins.F.lit(None).cast("string"))  # hashes alike, but differs
