@@ -4,8 +4,11 @@ All texts here are made up for the tests.
 """
 
 import random
+import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -272,6 +275,37 @@ def test_pseudo_likelihood_tells_rare_words_of_like_spelling_apart(spark):
     assert known > other + 1 and other > nonsense + 1
 
 
+def subwords():
+    with open(bpe.tokenizer_file("byte_bpe_50k.tiktoken"), encoding="ascii") as f:
+        return pseudo_likelihood.Subwords(f.read())
+
+
+def test_windows_hold_the_tokens_of_each_word_on_its_own():
+    texts = ["it's  the\u00e9 \u00a0 a\u00a0 \u00a0b\t\u3000\u3000x caf\u00e9\u0085 \u4e2d\u6587 12ab\x1c \x1c '", None, " \n", "\u00a0", "caf\u00e9 it's"]
+    cutter = subwords()
+    words, ends, windows = cutter.windows(pa.array(texts))
+    expected = [[cutter.encoding.encode_ordinary(" " + w) for w in re.findall(r"[^ \t-\r]+", t or "")] for t in texts]
+    assert words.tolist() == [len(t) for t in expected]
+    left, right, tokens = pseudo_likelihood.unpacked(windows, cutter.size)
+    for k, text in enumerate(expected):
+        ids, own = [i for word in text for i in word], slice(ends[k], ends[k + 1])
+        assert tokens[own].tolist() == ids
+        assert left[own].tolist() == [cutter.edge, *ids][: len(ids)] and right[own].tolist() == [*ids, cutter.edge][1:][: len(ids)]
+
+
+def test_windows_keep_no_words_of_earlier_texts():
+    cutter = subwords()
+    cutter.windows(pa.array(["a b"]))
+    tracemalloc.start()
+    try:
+        for k in range(3):
+            cutter.windows(pa.array([" ".join(f"w{k}x{i}" for i in range(20_000))]))
+        held = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert held < 1_000_000
+
+
 def test_chances_of_all_tokens_sum_to_one_and_start_at_their_share():
     counts = np.array([1, 50, 7, 7, 900, 3])
     network, tokens = pseudo_likelihood.WindowNetwork.fresh(counts), np.arange(6)
